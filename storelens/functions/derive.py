@@ -91,7 +91,7 @@ def _every_store_every_day(days: DataFrame, dim_store: DataFrame) -> DataFrame:
 def staffing_plan(dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Planned labour hours per store and day: floor area / 500, x 1.3 at weekends, to 0.1 h."""
     days = dim_date.select("date_id", "is_weekend").distinct()
-    base = F.col("store_size_sqft") / F.lit(SQFT_PER_HOUR)
+    base = F.col("store_size_sqft").cast("decimal(10,0)") / F.lit(SQFT_PER_HOUR).cast("decimal(10,0)")
     hours = F.when(F.col("is_weekend"), base * F.lit(Decimal(WEEKEND_HOURS_FACTOR))).otherwise(base)
     return _every_store_every_day(days, dim_store).select(
         "date_id", "store_id", F.round(hours, 1).cast("decimal(10,1)").alias("planned_hours"))
@@ -102,7 +102,8 @@ def demand_plan(dim_date: DataFrame, dim_store: DataFrame,
                 day_factors: dict[int, str] = DAY_FACTORS) -> DataFrame:
     """Expected till lines per store and day from floor area, month and day-of-week factors."""
     days = dim_date.select("date_id", "month_number", "day_number").distinct()
-    base = F.floor(F.col("store_size_sqft") / F.lit(SQFT_PER_LINE))
+    base = F.floor(F.col("store_size_sqft").cast("decimal(10,0)")
+                   / F.lit(SQFT_PER_LINE).cast("decimal(10,0)"))
     expected = F.floor(base * _factor(F.col("month_number"), month_factors)
                        * _factor(F.col("day_number"), day_factors))
     return _every_store_every_day(days, dim_store).select(

@@ -48,3 +48,12 @@ def mean_of(total: Column, count: Column) -> Column:
 
 def as_double(col: Column) -> Column:
     return col.cast("double")
+
+
+def round_double(col: Column, places: int = 2) -> Column:
+    """Round a double half away from zero by its decimal value to 10 places.
+
+    A mean such as 531.805 is stored as a double a hair below the half; going
+    through ``decimal(38,10)`` first rounds it as the decimal it stands for.
+    """
+    return F.round(col.cast("decimal(38,10)"), places).cast("double")

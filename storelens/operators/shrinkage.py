@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import line_value, mean_of, money, ratio, rounded
+from storelens.numeric import line_value, mean_of, money, ratio, round_double, rounded
 from storelens.operators.sales import (daily_store_loss, daily_store_sales, store_names,
                                        to_fiscal_weeks)
 
@@ -76,10 +76,10 @@ def rolling_zscores(baseline: DataFrame, min_history: int = 4) -> DataFrame:
     return baseline.filter(F.col("weeks_of_history") >= min_history).select(
         "store_id", "year", "fiscal_week", "store_name", "region",
         rounded(F.col("shrinkage_value")).alias("shrinkage_value"),
-        F.round(avg, 2).alias("baseline_avg"),
-        F.round(sd, 2).alias("baseline_stddev"),
+        round_double(avg).alias("baseline_avg"),
+        round_double(sd).alias("baseline_stddev"),
         "weeks_of_history",
-        F.round(z, 2).alias("z_score"))
+        round_double(z).alias("z_score"))
 
 
 def shrinkage_alerts(scores: DataFrame, bands: tuple[float, float, float] = ALERT_BANDS) -> DataFrame:
@@ -93,7 +93,7 @@ def shrinkage_alerts(scores: DataFrame, bands: tuple[float, float, float] = ALER
         "store_id", "year", "fiscal_week", "store_name", "region",
         F.col("shrinkage_value").alias("this_week_gbp"),
         F.col("baseline_avg").alias("normal_gbp"),
-        F.round(F.col("shrinkage_value") - F.col("baseline_avg"), 2).alias("variance_vs_baseline_gbp"),
+        round_double(F.col("shrinkage_value") - F.col("baseline_avg")).alias("variance_vs_baseline_gbp"),
         "z_score",
         F.col("weeks_of_history").alias("baseline_weeks"),
         "alert_level")
@@ -118,10 +118,10 @@ def history_zscore_alerts(weekly: DataFrame, bands: tuple[float, float, float] =
              .otherwise("ELEVATED"))
     return flagged.select(
         "store_id", "year", "fiscal_week", "store_name", "region",
-        F.round("x", 2).alias("shrinkage_gbp"),
-        F.round("m", 2).alias("store_baseline_gbp"),
-        F.round(F.col("x") - F.col("m"), 2).alias("variance_gbp"),
-        F.round("z", 2).alias("z_score"),
+        round_double(F.col("x")).alias("shrinkage_gbp"),
+        round_double(F.col("m")).alias("store_baseline_gbp"),
+        round_double(F.col("x") - F.col("m")).alias("variance_gbp"),
+        round_double(F.col("z")).alias("z_score"),
         level.alias("alert_level"))
 
 
