@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options shared by reader and writer so text survives a round trip: an
-# unquoted empty field is NULL, an empty string is written quoted, quotes are
-# escaped by doubling, and leading or trailing spaces are kept.
+# Shared by reader and writer so text survives a round trip: quotes are
+# escaped by doubling, leading and trailing spaces are kept, and fields may
+# hold line breaks.
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -23,10 +21,16 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# NULL is written as an empty unquoted field and an empty string as "".  The
+# CSV parser hands back its null marker for the first and its empty marker for
+# the second, so reading uses a marker no text contains to tell them apart.
+_WRITE_NULLS = {"nullValue": ""}
+_READ_NULLS = {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV; with ``schema`` the types are declared, otherwise inferred."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS, **_READ_NULLS)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
@@ -36,4 +40,4 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write headed CSV with no row-number column, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, **_WRITE_NULLS).csv(path)
