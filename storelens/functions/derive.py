@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import line_value
+from storelens.numeric import from_cents, line_cents
 
 # Demand factors by calendar month (1-12) and by day number (Monday = 1).
 MONTH_FACTORS = {12: "1.4", 11: "1.1", 1: "1.1", 6: "0.9", 7: "0.9", 8: "0.9"}
@@ -26,7 +26,7 @@ def line_values(tx: DataFrame) -> DataFrame:
     tid = F.col("transaction_id")
     return tx.select(
         "*",
-        F.round(line_value(), 2).cast("decimal(18,2)").alias("net_sales_value"),
+        from_cents(line_cents()).cast("decimal(18,2)").alias("net_sales_value"),
         F.when(tid.isNotNull(), F.format_string("T%08d", tid)).alias("transaction_code"),
         F.lit("SALE").alias("transaction_type"))
 

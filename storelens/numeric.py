@@ -1,6 +1,10 @@
 """Exact money arithmetic.
 
-Money stays in decimals until the final projection, so sums are exact and
+Money is summed as whole pence in 64-bit integers: a till line's value
+(quantity times a two-place price) needs 19 digits as a decimal, past the
+18 that Spark keeps in a primitive long, so decimal sums would box every
+value.  Sums of pence stay primitive inside whole-stage code generation and
+are exact; they turn back into ``decimal(38,2)`` after aggregation, and
 rounding is half away from zero (Spark's decimal rounding).  Ratios divide
 decimals cast to ``decimal(18,2)``, which leaves at least 16 fractional
 digits, so rounding the quotient to pence or tenths is exact for any group
@@ -9,6 +13,8 @@ total below 10^14 pounds.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +27,31 @@ def line_value(quantity: str = "quantity", price: str = "unit_price") -> Column:
     return F.col(quantity) * F.col(price)
 
 
+def cents(col: Column) -> Column:
+    """A two-place decimal as a whole number of pence (a long), exactly."""
+    return (col * F.lit(100).cast("decimal(3,0)")).cast("long")
+
+
+def line_cents(quantity: str = "quantity", price: str = "unit_price") -> Column:
+    """A line's value in pence: quantity times price (NULL if either is NULL)."""
+    return F.col(quantity).cast("long") * cents(F.col(price))
+
+
+def from_cents(col: Column) -> Column:
+    """A number of pence as ``decimal(38,2)`` pounds."""
+    return (col.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
+def sum_money(col: Column) -> Column:
+    """Exact sum of a two-place decimal column, as ``decimal(38,2)``."""
+    return from_cents(F.sum(cents(col)))
+
+
+def sum_line_values() -> Column:
+    """Exact sum of quantity times price over the group, as ``decimal(38,2)``."""
+    return from_cents(F.sum(line_cents()))
+
+
 def money(col: Column) -> Column:
     """A decimal sum as ``decimal(38,2)``."""
     return col.cast(MONEY)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
-from storelens.numeric import line_value, mean_of, money, ratio, rounded
+from storelens.numeric import (from_cents, line_cents, mean_of, money, ratio, rounded,
+                               sum_line_values)
 from storelens.operators.sales import (daily_store_labour, daily_store_sales, store_names,
                                        to_fiscal_weeks)
 
@@ -123,12 +124,12 @@ def category_region_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFra
     """Monthly net sales, units, distinct transactions and basket value by region and category."""
     months = dim_date.select("date_id", "month_name", "year").distinct()
     lines = (tx.select("date_id", "store_id", "product_id", "transaction_id", "quantity",
-                       line_value().alias("v"))
+                       line_cents().alias("v"))
              .join(months, "date_id")
              .join(dim_store.select("store_id", "region"), "store_id")
              .join(dim_product.select("product_id", "category"), "product_id"))
     grouped = lines.groupBy("region", "category", "month_name", "year").agg(
-        money(F.sum("v")).alias("net_sales"),
+        from_cents(F.sum("v")).alias("net_sales"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.count_distinct("transaction_id").alias("transactions"))
     return grouped.select(
@@ -143,12 +144,12 @@ def top_products(tx: DataFrame, dim_product: DataFrame, n: int = 20) -> DataFram
     before a returned row, so ranks on the cut equal ranks over all groups.
     The share's denominator is all lines, unknown products included.
     """
-    total = tx.agg(F.sum(line_value())).scalar()
-    groups = (tx.select("product_id", "quantity", line_value().alias("v"))
+    total = tx.agg(sum_line_values()).scalar()
+    groups = (tx.select("product_id", "quantity", line_cents().alias("v"))
               .join(dim_product.select("product_id", "product_name", "category", "subcategory"),
                     "product_id")
               .groupBy("product_name", "category", "subcategory")
-              .agg(F.sum("quantity").cast("bigint").alias("total_units"), F.sum("v").alias("T")))
+              .agg(F.sum("quantity").cast("bigint").alias("total_units"), from_cents(F.sum("v")).alias("T")))
     top = groups.orderBy(F.col("T").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
                          F.col("category").asc_nulls_last(),
                          F.col("subcategory").asc_nulls_last()).limit(n)
@@ -166,7 +167,7 @@ def transaction_overview(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
-        rounded(F.sum(line_value())).alias("total_sales_gbp"),
+        rounded(sum_line_values()).alias("total_sales_gbp"),
         F.min("date_id").alias("from_date"),
         F.max("date_id").alias("to_date"))
 
@@ -182,7 +183,7 @@ def approx_transaction_overview(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("store_id", rsd).cast("double").alias("stores"),
         F.approx_count_distinct("product_id", rsd).cast("double").alias("products"),
         F.approx_count_distinct("date_id", rsd).cast("double").alias("dates"),
-        rounded(F.sum(line_value())).alias("total_sales_gbp"))
+        rounded(sum_line_values()).alias("total_sales_gbp"))
 
 
 def approx_weekly_product_reach(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
@@ -198,23 +199,21 @@ def approx_weekly_product_reach(tx: DataFrame, dim_date: DataFrame, dim_store: D
 
 def price_quantity_profile(tx: DataFrame) -> DataFrame:
     """One row: price range and mean, quantity range and mean line value."""
-    v = line_value()
     return tx.agg(
         F.min("unit_price").cast("double").alias("min_price"),
         F.max("unit_price").cast("double").alias("max_price"),
         (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_price"),
         F.min("quantity").alias("min_qty"),
         F.max("quantity").alias("max_qty"),
-        rounded(mean_of(F.sum(v), F.count(v))).alias("avg_transaction_value"))
+        rounded(mean_of(sum_line_values(), F.count(line_cents()))).alias("avg_transaction_value"))
 
 
 def sales_totals(tx: DataFrame) -> DataFrame:
     """One row: line count, total sales, mean line value and total sales in millions."""
-    v = line_value()
-    total = F.sum(v)
+    total = sum_line_values()
     return tx.agg(
         F.count(F.lit(1)).alias("transactions"),
         rounded(total).alias("total_sales"),
-        rounded(mean_of(total, F.count(v))).alias("avg_basket"),
+        rounded(mean_of(total, F.count(line_cents()))).alias("avg_basket"),
         rounded(F.try_divide(total.cast("decimal(18,2)"), F.lit(1000000).cast("decimal(7,0)")),
                 3).alias("total_sales_millions"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import line_value, mean_of, ratio, rounded
+from storelens.numeric import line_cents, mean_of, ratio, rounded, sum_line_values, sum_money
 
 SANITY_LOW = 0.03
 SANITY_HIGH = 0.25
@@ -107,7 +107,7 @@ def impossible_values(tx: DataFrame, labour: DataFrame, dim_date: DataFrame, as_
         F.count_if(F.col("unit_price") <= 0).alias("price"),
         F.count_if(F.col("quantity") <= 0).alias("qty"),
         F.count_if(F.col("full_date") > today).alias("future"),
-        F.count_if(line_value() > F.lit(max_line)).alias("big")).withColumn("neg", negative_cost)
+        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big")).withColumn("neg", negative_cost)
     return _rows(counts, list(zip(VALUE_ISSUES, ["price", "qty", "neg", "future", "big"])),
                  "issue", "count")
 
@@ -167,9 +167,9 @@ def labour_sales_sanity(tx: DataFrame, labour: DataFrame, low: float = SANITY_LO
     """
     keyed = F.col("store_id").isNotNull() & F.col("date_id").isNotNull()
     sales = (tx.filter(keyed).groupBy("store_id", "date_id")
-             .agg(F.sum(line_value()).alias("S"), F.count(F.lit(1)).alias("N")))
+             .agg(sum_line_values().alias("S"), F.count(F.lit(1)).alias("N")))
     cost = (labour.filter(keyed).groupBy("store_id", "date_id")
-            .agg(F.sum("total_labour_cost").alias("C"), F.count(F.lit(1)).alias("k")))
+            .agg(sum_money(F.col("total_labour_cost")).alias("C"), F.count(F.lit(1)).alias("k")))
     if as_written:
         joined = sales.join(cost, ["store_id", "date_id"], "left")
         k = F.coalesce(F.col("k"), F.lit(0))
@@ -188,7 +188,7 @@ def labour_sales_sanity(tx: DataFrame, labour: DataFrame, low: float = SANITY_LO
 
 def quality_summary(tx: DataFrame, shrink: DataFrame, labour: DataFrame) -> DataFrame:
     """Eight headline load metrics as (metric, value) rows."""
-    daily = tx.groupBy("date_id").agg(F.sum(line_value()).alias("ds"), F.count(F.lit(1)).alias("n"))
+    daily = tx.groupBy("date_id").agg(sum_line_values().alias("ds"), F.count(F.lit(1)).alias("n"))
     one = daily.agg(F.sum("n").alias("rows"),
                     F.count("date_id").alias("dates"),
                     F.sum("ds").alias("total"),
@@ -196,8 +196,8 @@ def quality_summary(tx: DataFrame, shrink: DataFrame, labour: DataFrame) -> Data
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "dates", "total", "avg_daily",
         tx.agg(F.count_distinct("store_id")).scalar().alias("stores"),
         tx.agg(F.count_distinct("product_id")).scalar().alias("products"),
-        shrink.agg(F.sum("shrinkage_value")).scalar().alias("loss"),
-        labour.agg(F.sum("total_labour_cost")).scalar().alias("cost"))
+        shrink.agg(sum_money(F.col("shrinkage_value"))).scalar().alias("loss"),
+        labour.agg(sum_money(F.col("total_labour_cost"))).scalar().alias("cost"))
     metrics = [
         ("Total transactions loaded", F.col("rows").cast("double")),
         ("Distinct stores", F.col("stores").cast("double")),

@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
-from storelens.numeric import line_value
+from storelens.numeric import sum_line_values, sum_money
 
 
 def daily_store_sales(tx: DataFrame) -> DataFrame:
     """(store_id, date_id, sales, lines): exact sales and line count per store and day."""
     return tx.groupBy("store_id", "date_id").agg(
-        F.sum(line_value()).alias("sales"), F.count(F.lit(1)).alias("lines"))
+        sum_line_values().alias("sales"), F.count(F.lit(1)).alias("lines"))
 
 
 def daily_store_labour(labour: DataFrame) -> DataFrame:
     """(store_id, date_id, labour_cost, hours): labour per store and day, NULLs ignored."""
     return labour.groupBy("store_id", "date_id").agg(
-        F.sum("total_labour_cost").alias("labour_cost"), F.sum("hours_worked").alias("hours"))
+        sum_money(F.col("total_labour_cost")).alias("labour_cost"), F.sum("hours_worked").alias("hours"))
 
 
 def daily_store_loss(shrink: DataFrame) -> DataFrame:
     """(store_id, date_id, loss, units, incidents): stock loss per store and day."""
     return shrink.groupBy("store_id", "date_id").agg(
-        F.sum("shrinkage_value").alias("loss"), F.sum("shrinkage_units").alias("units"),
+        sum_money(F.col("shrinkage_value")).alias("loss"), F.sum("shrinkage_units").alias("units"),
         F.count(F.lit(1)).alias("incidents"))
 
 

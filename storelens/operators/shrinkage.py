@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import line_value, mean_of, money, ratio, round_double, rounded
+from storelens.numeric import mean_of, money, ratio, round_double, rounded, sum_money
 from storelens.operators.sales import (daily_store_loss, daily_store_sales, store_names,
                                        to_fiscal_weeks)
 
@@ -143,7 +143,7 @@ def shrinkage_by_cause(shrink: DataFrame, dim_date: DataFrame, dim_store: DataFr
                  .join(dim_store.select("store_id", "region"), "store_id"))
     grouped = incidents.groupBy("region", "cause_code", "month_name", "year").agg(
         F.count(F.lit(1)).alias("incident_count"),
-        F.sum("shrinkage_value").alias("total"),
+        sum_money(F.col("shrinkage_value")).alias("total"),
         F.count("shrinkage_value").alias("valued"))
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("total").desc_nulls_last()))
     return grouped.select(
@@ -202,7 +202,7 @@ def _stacked_daily(tx: DataFrame, labour: DataFrame | None, shrink: DataFrame) -
         F.col("lines").alias("sales_rows"), F.lit(0).cast("bigint").alias("loss_rows"))]
     if labour is not None:
         parts.append(labour.groupBy("store_id", "date_id").agg(
-            F.sum("total_labour_cost").cast("decimal(38,2)").alias("labour")).select(
+            sum_money(F.col("total_labour_cost")).alias("labour")).select(
             "store_id", "date_id", null_dec.alias("sales"), "labour", null_dec.alias("loss"),
             F.lit(0).cast("bigint").alias("sales_rows"), F.lit(0).cast("bigint").alias("loss_rows")))
     parts.append(daily_store_loss(shrink).select(

@@ -13,16 +13,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table as Parquet, cast to its declared schema.
+    """Read one table as Parquet with its declared schema.
 
-    Column pruning and filters still reach the Parquet scan: the casts are
-    no-ops on files written with the declared types.
+    Declaring the schema skips reading file footers to infer one, and column
+    pruning and filters still reach the Parquet scan.
     """
-    df = spark.read.parquet(table_path(folder, name))
     schema = ALL_TABLES.get(name)
-    if schema is None:
-        return df
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
-from storelens.numeric import line_value
+from storelens.numeric import line_cents, sum_line_values
 from storelens.schemas import FACT_TRANSACTIONS
 from storelens.sources.versioned import VersionedTable
 from storelens.streaming.merge import upsert_rows, versioned_merge
@@ -25,7 +25,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, target_root: str
     lines = file_stream(spark, landing, FACT_TRANSACTIONS).filter(
         F.col("store_id").isNotNull() & F.col("date_id").isNotNull())
     totals = lines.groupBy("store_id", "date_id").agg(
-        F.sum(line_value()).cast("decimal(38,2)").alias("net_sales"),
+        sum_line_values().alias("net_sales"),
         F.count(F.lit(1)).alias("line_count"))
     target = VersionedTable(spark, target_root)
     writer = (totals.writeStream.outputMode("update")
@@ -61,7 +61,7 @@ def quality_counts_stream(spark: SparkSession, landing: str, dim_date: DataFrame
         "orphan_product": F.col("_p").isNull(),
         "bad_price": F.col("unit_price") <= 0,
         "bad_quantity": F.col("quantity") <= 0,
-        "large_line": line_value() > F.lit(max_line),
+        "large_line": line_cents() > F.lit(max_line * 100),
     }
     counts = lines.agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()])
     target = VersionedTable(spark, target_root)
@@ -94,7 +94,7 @@ def hourly_sales_watermarked(spark: SparkSession, landing: str, sink: str, check
              .filter(F.col("sale_time").isNotNull() & F.col("store_id").isNotNull())
              .withWatermark("sale_time", lateness))
     hourly = lines.groupBy(F.window("sale_time", "1 hour"), "store_id").agg(
-        F.sum(line_value()).cast("decimal(38,2)").alias("net_sales"),
+        sum_line_values().alias("net_sales"),
         F.count(F.lit(1)).alias("line_count"))
     out = hourly.select("store_id", F.col("window.start").alias("hour_start"),
                         F.col("window.end").alias("hour_end"), "net_sales", "line_count")
@@ -120,7 +120,7 @@ def weekly_sales_merge_stream(spark: SparkSession, landing: str, dim_date: DataF
 
     def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
         part = batch.groupBy(*keys).agg(
-            F.sum(line_value()).cast("decimal(38,2)").alias("net_sales"),
+            sum_line_values().alias("net_sales"),
             F.count(F.lit(1)).alias("line_count"),
             F.array_sort(F.collect_set("date_id")).alias("sale_dates"))
         if previous is None:
