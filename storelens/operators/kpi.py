@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from storelens.functions.calendar import calendar_days
 from storelens.numeric import (from_cents, line_cents, mean_of, money, ratio, rounded,
                                sum_line_values)
-from storelens.operators.sales import (daily_store_labour, daily_store_sales, store_names,
-                                       to_fiscal_weeks)
+from storelens.numeric import sum_money
+from storelens.operators.sales import daily_store_sales, store_names, weekly_totals
 
 LABOUR_LOW = 0.08
 LABOUR_HIGH = 0.14
@@ -43,8 +43,9 @@ def _labour_status(labour_cost, net_sales, low: float, high: float):
 
 def weekly_sales_and_labour(tx: DataFrame, labour: DataFrame, dim_date: DataFrame) -> DataFrame:
     """(store_id, year, fiscal_week, S, L, H) for store-weeks present in both facts."""
-    sales = to_fiscal_weeks(daily_store_sales(tx), dim_date, {"S": "sales"})
-    cost = to_fiscal_weeks(daily_store_labour(labour), dim_date, {"L": "labour_cost", "H": "hours"})
+    sales = weekly_totals(tx, dim_date, {"S": sum_line_values()})
+    cost = weekly_totals(labour, dim_date, {"L": sum_money(F.col("total_labour_cost")),
+                                            "H": F.sum("hours_worked")})
     return sales.join(cost, ["store_id", "year", "fiscal_week"])
 
 
@@ -106,7 +107,7 @@ def week_on_week_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame)
     so weeks without sales are skipped, never zero-filled, and each window
     partition holds one store's weeks only.
     """
-    weekly = to_fiscal_weeks(daily_store_sales(tx), dim_date, {"S": "sales"})
+    weekly = weekly_totals(tx, dim_date, {"S": sum_line_values()})
     weekly = weekly.join(dim_store.select("store_id", "store_name"), "store_id")
     prior = F.lag("S").over(Window.partitionBy("store_id").orderBy("year", "fiscal_week"))
     with_prior = weekly.withColumn("P", prior)
@@ -140,16 +141,19 @@ def category_region_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFra
 def top_products(tx: DataFrame, dim_product: DataFrame, n: int = 20) -> DataFrame:
     """The top ``n`` product names by net sales, with units, rank and share of all sales.
 
-    Only the ``n`` best groups are ranked: every group with larger sales sorts
-    before a returned row, so ranks on the cut equal ranks over all groups.
-    The share's denominator is all lines, unknown products included.
+    Lines are summed per product id first (one scan, at most one row per
+    product per task); the share's denominator, all lines including unknown
+    products, comes from those same sums.  Only the ``n`` best groups are
+    ranked: every group with larger sales sorts before a returned row, so
+    ranks on the cut equal ranks over all groups.
     """
-    total = tx.agg(sum_line_values()).scalar()
-    groups = (tx.select("product_id", "quantity", line_cents().alias("v"))
-              .join(dim_product.select("product_id", "product_name", "category", "subcategory"),
-                    "product_id")
+    per_product = tx.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
+    total = per_product.agg(from_cents(F.sum("cents"))).scalar()
+    groups = (per_product.join(dim_product.select("product_id", "product_name", "category", "subcategory"),
+                               "product_id")
               .groupBy("product_name", "category", "subcategory")
-              .agg(F.sum("quantity").cast("bigint").alias("total_units"), from_cents(F.sum("v")).alias("T")))
+              .agg(F.sum("units").cast("bigint").alias("total_units"), from_cents(F.sum("cents")).alias("T")))
     top = groups.orderBy(F.col("T").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
                          F.col("category").asc_nulls_last(),
                          F.col("subcategory").asc_nulls_last()).limit(n)

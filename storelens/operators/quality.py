@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import line_cents, mean_of, ratio, rounded, sum_line_values, sum_money
+from storelens.numeric import (from_cents, line_cents, mean_of, ratio, rounded, sum_line_values,
+                               sum_money)
 
 SANITY_LOW = 0.03
 SANITY_HIGH = 0.25
@@ -60,26 +61,44 @@ def null_profile(tx: DataFrame, labour: DataFrame) -> DataFrame:
             .unionByName(profile(labour, "fact_labour", ["total_labour_cost"])))
 
 
+def _key_counts(df: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """(kind, key, rows): rows per distinct value of each key column, from one scan.
+
+    Each row is fanned out to one (kind, key) pair per key column inside the
+    scan stage, and the partial aggregation collapses repeats before the
+    shuffle, so only distinct keys travel and a hot key costs one row per task.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(col).cast("bigint").alias("key"))
+        for kind, col in keys.items()]))
+    return (df.select(pairs.alias("_k")).select("_k.*")
+            .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def orphan_counts(tx: DataFrame, shrink: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
                   dim_date: DataFrame) -> DataFrame:
     """Fact rows whose store, product or date key is NULL or finds no dimension row.
 
-    One scan of the transactions with three key lookups; the lookups take
-    distinct keys, so repeated dimension rows never multiply fact rows.
+    Fact keys are counted first (one scan of each fact, distinct keys only),
+    and only those counts meet the dimensions, in one anti join on
+    (kind, key); a NULL key never matches, so it counts as an orphan.
     """
-    stores = dim_store.select("store_id", F.lit(True).alias("_store")).distinct()
-    products = dim_product.select("product_id", F.lit(True).alias("_product")).distinct()
-    dates = dim_date.select("date_id", F.lit(True).alias("_date")).distinct()
-    looked_up = (tx.select("store_id", "product_id", "date_id")
-                 .join(stores, "store_id", "left").join(products, "product_id", "left")
-                 .join(dates, "date_id", "left"))
-    loss_orphans = (shrink.select("store_id").join(stores, "store_id", "left")
-                    .agg(F.count_if(F.col("_store").isNull())).scalar())
-    counts = looked_up.agg(
-        F.count_if(F.col("_store").isNull()).alias("s"),
-        F.count_if(F.col("_product").isNull()).alias("p"),
-        F.count_if(F.col("_date").isNull()).alias("d")).withColumn("ls", loss_orphans)
-    return _rows(counts, list(zip(ORPHAN_ISSUES, ["s", "p", "d", "ls"])), "issue_type", "record_count")
+    fact_keys = (_key_counts(tx, {"tx_store": "store_id", "tx_product": "product_id",
+                                  "tx_date": "date_id"})
+                 .unionByName(_key_counts(shrink, {"loss_store": "store_id"})))
+    known = (dim_store.select(F.lit("tx_store").alias("kind"), F.col("store_id").cast("bigint").alias("key"))
+             .unionByName(dim_product.select(F.lit("tx_product").alias("kind"),
+                                             F.col("product_id").cast("bigint").alias("key")))
+             .unionByName(dim_date.select(F.lit("tx_date").alias("kind"),
+                                          F.col("date_id").cast("bigint").alias("key")))
+             .unionByName(dim_store.select(F.lit("loss_store").alias("kind"),
+                                           F.col("store_id").cast("bigint").alias("key")))
+             .distinct())
+    orphans = fact_keys.join(known, ["kind", "key"], "left_anti")
+    kinds = ["tx_store", "tx_product", "tx_date", "loss_store"]
+    counts = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rows"))), F.lit(0))
+                           .cast("bigint").alias(k) for k in kinds])
+    return _rows(counts, list(zip(ORPHAN_ISSUES, kinds)), "issue_type", "record_count")
 
 
 def duplicate_counts(tx: DataFrame, labour: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -96,18 +115,23 @@ def impossible_values(tx: DataFrame, labour: DataFrame, dim_date: DataFrame, as_
                       max_line: int = MAX_LINE) -> DataFrame:
     """Rows breaking basic value rules; a NULL operand breaks no rule.
 
-    ``as_of`` defaults to today; dates in the future are judged on the
-    calendar's date for the key, so keys missing from the calendar never count.
+    ``as_of`` defaults to today.  The rules are counted per date key in one
+    scan (partial aggregation leaves at most one row per day per task), and
+    only those per-day counts meet the calendar to judge future dates, so
+    keys missing from the calendar never count as future.
     """
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    days = dim_date.select("date_id", "full_date").distinct()
-    lines = tx.select("date_id", "quantity", "unit_price").join(days, "date_id", "left")
-    negative_cost = labour.agg(F.count_if(F.col("total_labour_cost") < 0)).scalar()
-    counts = lines.agg(
+    per_day = tx.groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("unit_price") <= 0).alias("price"),
         F.count_if(F.col("quantity") <= 0).alias("qty"),
-        F.count_if(F.col("full_date") > today).alias("future"),
-        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big")).withColumn("neg", negative_cost)
+        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big"))
+    days = dim_date.select("date_id", "full_date").distinct()
+    negative_cost = labour.agg(F.count_if(F.col("total_labour_cost") < 0)).scalar()
+    counts = per_day.join(days, "date_id", "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("price", "qty", "big")],
+        F.coalesce(F.sum(F.when(F.col("full_date") > today, F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("future")).withColumn("neg", negative_cost)
     return _rows(counts, list(zip(VALUE_ISSUES, ["price", "qty", "neg", "future", "big"])),
                  "issue", "count")
 
@@ -187,17 +211,30 @@ def labour_sales_sanity(tx: DataFrame, labour: DataFrame, low: float = SANITY_LO
 
 
 def quality_summary(tx: DataFrame, shrink: DataFrame, labour: DataFrame) -> DataFrame:
-    """Eight headline load metrics as (metric, value) rows."""
-    daily = tx.groupBy("date_id").agg(sum_line_values().alias("ds"), F.count(F.lit(1)).alias("n"))
-    one = daily.agg(F.sum("n").alias("rows"),
-                    F.count("date_id").alias("dates"),
-                    F.sum("ds").alias("total"),
-                    mean_of(F.sum("ds"), F.count("ds")).alias("avg_daily")).select(
-        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "dates", "total", "avg_daily",
-        tx.agg(F.count_distinct("store_id")).scalar().alias("stores"),
-        tx.agg(F.count_distinct("product_id")).scalar().alias("products"),
-        shrink.agg(sum_money(F.col("shrinkage_value"))).scalar().alias("loss"),
-        labour.agg(sum_money(F.col("total_labour_cost"))).scalar().alias("cost"))
+    """Eight headline load metrics as (metric, value) rows.
+
+    The till lines are read once: each line yields its store, product and
+    date key (with its value on the date key only), and one aggregate over
+    (kind, key) gives rows, distinct keys and daily sales together.
+    """
+    def pair(kind: str, key: str, value):
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("key"),
+                        value.cast("long").alias("v"))
+    pairs = F.explode(F.array(pair("s", "store_id", F.lit(None)), pair("p", "product_id", F.lit(None)),
+                              pair("d", "date_id", line_cents())))
+    keys = (tx.select(pairs.alias("_k")).select("_k.*")
+            .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")))
+    is_date, named = F.col("kind") == "d", F.col("key").isNotNull()
+    daily = F.when(is_date, from_cents(F.col("v")))
+    one = keys.agg(
+        F.coalesce(F.sum(F.when(is_date, F.col("n"))), F.lit(0)).alias("rows"),
+        F.count_if(is_date & named).alias("dates"),
+        F.count_if((F.col("kind") == "s") & named).alias("stores"),
+        F.count_if((F.col("kind") == "p") & named).alias("products"),
+        F.sum(daily).alias("total"),
+        mean_of(F.sum(daily), F.count(daily)).alias("avg_daily"),
+    ).select("*", shrink.agg(sum_money(F.col("shrinkage_value"))).scalar().alias("loss"),
+             labour.agg(sum_money(F.col("total_labour_cost"))).scalar().alias("cost"))
     metrics = [
         ("Total transactions loaded", F.col("rows").cast("double")),
         ("Distinct stores", F.col("stores").cast("double")),

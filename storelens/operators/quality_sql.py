@@ -1,6 +1,6 @@
 """DuckDB SQL stating the results of the data-quality checks (see ``quality``)."""
 
-from storelens.sqltext import LINE, money, ratio_above, ratio_below, rounded_ratio
+from storelens.sqltext import money, ratio_above, ratio_below, rounded_ratio
 
 
 def _nulls(table: str, column: str) -> str:

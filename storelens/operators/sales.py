@@ -1,14 +1,16 @@
 """Shared sales and labour building blocks.
 
-Fact tables are pre-aggregated to one row per store and day before any
-dimension join.  That cuts a till-line table to at most (stores x days) rows
-inside the scan stage's partial aggregation, so the shuffle and the joins that
-follow carry small partial sums, whatever the skew between stores.
+Weekly rollups join each fact row to the calendar inside the scan stage (the
+calendar has one row per day, so broadcasting it is bounded by the trading
+span, never by the data) and aggregate straight to store and fiscal week: the
+partial aggregation leaves at most one row per store-week per task, so one
+small shuffle follows the scan whatever the skew between stores.  Daily
+partials serve the reports that work per store and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
@@ -34,15 +36,23 @@ def daily_store_loss(shrink: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("incidents"))
 
 
-def to_fiscal_weeks(daily: DataFrame, dim_date: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """Roll store-day partials up to (store_id, year, fiscal_week).
+def fiscal_weeks(dim_date: DataFrame) -> DataFrame:
+    """(date_id, year, fiscal_week) for each calendar day, marked for broadcast.
 
-    ``sums`` maps each output column to the daily column it adds up.  Days
-    missing from the calendar drop out (inner join), as in every weekly report.
+    One row per day of the calendar: a size fixed by the trading span.
     """
-    weeks = daily.join(calendar_days(dim_date), "date_id")
-    return weeks.groupBy("store_id", "year", "fiscal_week").agg(
-        *[F.sum(src).alias(out) for out, src in sums.items()])
+    return F.broadcast(calendar_days(dim_date).select("date_id", "year", "fiscal_week"))
+
+
+def weekly_totals(fact: DataFrame, dim_date: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Aggregate fact rows to (store_id, year, fiscal_week) with the given measures.
+
+    Rows whose date is missing from the calendar drop out (inner join), as in
+    every weekly report.
+    """
+    return (fact.join(fiscal_weeks(dim_date), "date_id")
+            .groupBy("store_id", "year", "fiscal_week")
+            .agg(*[m.alias(name) for name, m in measures.items()]))
 
 
 def store_names(dim_store: DataFrame) -> DataFrame:

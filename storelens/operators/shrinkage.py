@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import mean_of, money, ratio, round_double, rounded, sum_money
+from storelens.numeric import cents, mean_of, money, ratio, round_double, rounded, sum_money
+from storelens.numeric import from_cents, line_cents, sum_line_values
 from storelens.operators.sales import (daily_store_loss, daily_store_sales, store_names,
-                                       to_fiscal_weeks)
+                                       weekly_totals)
 
 ALERT_BANDS = (2.0, 2.5, 3.0)
 LOSS_BENCHMARK = 0.015
@@ -23,9 +24,10 @@ _X = "decimal(18,2)"
 
 def weekly_shrinkage(shrink: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Weekly stock-loss value, units and incident count per store."""
-    weekly = to_fiscal_weeks(daily_store_loss(shrink), dim_date,
-                             {"shrinkage_value": "loss", "shrinkage_units": "units",
-                              "incident_count": "incidents"})
+    weekly = weekly_totals(shrink, dim_date, {
+        "shrinkage_value": sum_money(F.col("shrinkage_value")),
+        "shrinkage_units": F.sum("shrinkage_units"),
+        "incident_count": F.count(F.lit(1))})
     return weekly.join(store_names(dim_store), "store_id").select(
         "store_id", "year", "fiscal_week", "store_name", "region",
         money(F.col("shrinkage_value")).alias("shrinkage_value"),
@@ -160,8 +162,8 @@ def _benchmark(loss: Column, sales: Column, limit: float) -> Column:
 def shrinkage_rate(tx: DataFrame, shrink: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
                    limit: float = LOSS_BENCHMARK) -> DataFrame:
     """Weekly stock loss as a share of the same week's net sales, against a benchmark."""
-    sales = to_fiscal_weeks(daily_store_sales(tx), dim_date, {"S": "sales"})
-    loss = to_fiscal_weeks(daily_store_loss(shrink), dim_date, {"K": "loss"})
+    sales = weekly_totals(tx, dim_date, {"S": sum_line_values()})
+    loss = weekly_totals(shrink, dim_date, {"K": sum_money(F.col("shrinkage_value"))})
     both = sales.join(loss, ["store_id", "year", "fiscal_week"]).join(store_names(dim_store), "store_id")
     S, K = F.col("S"), F.col("K")
     return both.select(
@@ -189,26 +191,21 @@ def shrinkage_rate_as_written(tx: DataFrame, shrink: DataFrame, dim_date: DataFr
         _benchmark(K, S, limit).alias("benchmark_status"))
 
 
-def _stacked_daily(tx: DataFrame, labour: DataFrame | None, shrink: DataFrame) -> DataFrame:
-    """Store-day partials of each fact stacked into one frame, one measure set per fact.
+def _stacked_facts(tx: DataFrame, labour: DataFrame | None, shrink: DataFrame) -> DataFrame:
+    """Fact rows of each kind stacked into one frame of pence measures.
 
     A union followed by one aggregate replaces full outer joins between the
     facts: one shuffle instead of one per join.
     """
-    null_dec = F.lit(None).cast("decimal(38,2)")
-    parts = [daily_store_sales(tx).select(
-        "store_id", "date_id", F.col("sales").cast("decimal(38,2)").alias("sales"),
-        null_dec.alias("labour"), null_dec.alias("loss"),
-        F.col("lines").alias("sales_rows"), F.lit(0).cast("bigint").alias("loss_rows"))]
+    none = F.lit(None).cast("long")
+    parts = [tx.select("store_id", "date_id", line_cents().alias("sales"), none.alias("labour"),
+                       none.alias("loss"), F.lit(0).alias("incidents"))]
     if labour is not None:
-        parts.append(labour.groupBy("store_id", "date_id").agg(
-            sum_money(F.col("total_labour_cost")).alias("labour")).select(
-            "store_id", "date_id", null_dec.alias("sales"), "labour", null_dec.alias("loss"),
-            F.lit(0).cast("bigint").alias("sales_rows"), F.lit(0).cast("bigint").alias("loss_rows")))
-    parts.append(daily_store_loss(shrink).select(
-        "store_id", "date_id", null_dec.alias("sales"), null_dec.alias("labour"),
-        F.col("loss").cast("decimal(38,2)").alias("loss"),
-        F.lit(0).cast("bigint").alias("sales_rows"), F.col("incidents").alias("loss_rows")))
+        parts.append(labour.select("store_id", "date_id", none.alias("sales"),
+                                   cents(F.col("total_labour_cost")).alias("labour"), none.alias("loss"),
+                                   F.lit(0).alias("incidents")))
+    parts.append(shrink.select("store_id", "date_id", none.alias("sales"), none.alias("labour"),
+                               cents(F.col("shrinkage_value")).alias("loss"), F.lit(1).alias("incidents")))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
@@ -218,11 +215,12 @@ def _stacked_daily(tx: DataFrame, labour: DataFrame | None, shrink: DataFrame) -
 def region_month_loss_rate(tx: DataFrame, shrink: DataFrame, dim_date: DataFrame,
                            dim_store: DataFrame) -> DataFrame:
     """Monthly net sales, stock loss and loss rate per region (months in either fact)."""
-    months = dim_date.select("date_id", "year", "month_number").distinct()
-    stacked = (_stacked_daily(tx, None, shrink).join(months, "date_id")
+    # one row per calendar day: bounded by the trading span, so broadcast
+    months = F.broadcast(dim_date.select("date_id", "year", "month_number").distinct())
+    stacked = (_stacked_facts(tx, None, shrink).join(months, "date_id")
                .join(dim_store.select("store_id", "region"), "store_id"))
     grouped = stacked.groupBy("region", "year", "month_number").agg(
-        F.sum("sales").alias("S"), F.sum("loss").alias("K"))
+        from_cents(F.sum("sales")).alias("S"), from_cents(F.sum("loss")).alias("K"))
     S, K = F.col("S"), F.col("K")
     return grouped.select(
         "region", "year", "month_number",
@@ -234,12 +232,10 @@ def region_month_loss_rate(tx: DataFrame, shrink: DataFrame, dim_date: DataFrame
 def store_week_scorecard(tx: DataFrame, labour: DataFrame, shrink: DataFrame,
                          dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """One row per store and fiscal week in any fact: sales, labour share and loss rate."""
-    from storelens.functions.calendar import calendar_days
-    stacked = (_stacked_daily(tx, labour, shrink).join(calendar_days(dim_date), "date_id")
-               .join(store_names(dim_store), "store_id"))
-    grouped = stacked.groupBy("store_id", "year", "fiscal_week", "store_name", "region").agg(
-        F.sum("sales").alias("S"), F.sum("labour").alias("L"), F.sum("loss").alias("K"),
-        F.sum("loss_rows").alias("incident_count"))
+    weekly = weekly_totals(_stacked_facts(tx, labour, shrink), dim_date, {
+        "S": from_cents(F.sum("sales")), "L": from_cents(F.sum("labour")), "K": from_cents(F.sum("loss")),
+        "incident_count": F.sum("incidents")})
+    grouped = weekly.join(store_names(dim_store), "store_id")
     S, L, K = F.col("S"), F.col("L"), F.col("K")
     return grouped.select(
         "store_id", "year", "fiscal_week", "store_name", "region",
