@@ -122,3 +122,43 @@ BRONZE_FEEDS = {
 }
 
 ALL_TABLES = {**STAR_TABLES, **BRONZE_FEEDS}
+
+# The older (bronze) layout of the three dimensions.
+BRONZE_DIM_DATE = T.StructType([
+    T.StructField("date_key", T.IntegerType()),
+    T.StructField("full_date", T.DateType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("month_name", T.StringType()),
+    T.StructField("quarter", T.IntegerType()),
+    T.StructField("day_of_week", T.IntegerType()),
+    T.StructField("day_name", T.StringType()),
+    T.StructField("week_number", T.IntegerType()),
+    T.StructField("fiscal_week", T.IntegerType()),
+    T.StructField("fiscal_year", T.IntegerType()),
+    T.StructField("is_weekend", T.IntegerType()),
+    T.StructField("is_bank_holiday", T.IntegerType()),
+])
+
+BRONZE_DIM_STORE = T.StructType([
+    T.StructField("store_id", T.IntegerType()),
+    T.StructField("store_name", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("format", T.StringType()),
+    T.StructField("size_sqft", T.IntegerType()),
+    T.StructField("manager_id", T.IntegerType()),
+    T.StructField("opening_date", T.DateType()),
+    T.StructField("target_weekly_sales", T.DecimalType(12, 2)),
+])
+
+BRONZE_DIM_PRODUCT = T.StructType([
+    T.StructField("product_id", T.IntegerType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("subcategory", T.StringType()),
+    T.StructField("unit_price", T.DecimalType(8, 2)),
+    T.StructField("cost_price", T.DecimalType(8, 2)),
+    T.StructField("margin_band", T.StringType()),
+    T.StructField("supplier_id", T.IntegerType()),
+    T.StructField("is_own_label", T.IntegerType()),
+])

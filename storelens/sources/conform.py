@@ -75,3 +75,59 @@ def ingest_defaults(pos: DataFrame, loaded_at=None) -> DataFrame:
     else:
         out = out.withColumn("data_quality_flag", F.lit(PENDING))
     return out
+
+
+def _flag(col: str) -> Column:
+    """A 0/1 integer flag as a boolean (NULL stays NULL)."""
+    return (F.col(col) == 1).alias(col)
+
+
+def conform_bronze_dim_date(dim_date: DataFrame) -> DataFrame:
+    """The bronze calendar (Monday = 0, 0/1 flags) in the canonical layout (Monday = 1)."""
+    return dim_date.select(
+        F.col("date_key").alias("date_id"), "full_date",
+        F.col("day_name").alias("day_of_week"),
+        (F.col("day_of_week") + 1).alias("day_number"),
+        "week_number", "fiscal_week",
+        F.col("month").alias("month_number"), "month_name", "quarter", "year",
+        _flag("is_weekend"), _flag("is_bank_holiday"))
+
+
+def conform_bronze_dim_store(dim_store: DataFrame) -> DataFrame:
+    """The bronze store list in the canonical layout; the manager's e-mail is unknown there."""
+    return dim_store.select(
+        F.col("store_id").cast("bigint").alias("store_id"), "store_name", "region",
+        F.col("format").alias("store_format"), F.col("size_sqft").alias("store_size_sqft"),
+        F.lit(None).cast("string").alias("manager_email"), F.col("opening_date").alias("open_date"))
+
+
+def conform_bronze_dim_product(dim_product: DataFrame) -> DataFrame:
+    """The bronze product list in the canonical layout; whether a product is active is unknown."""
+    return dim_product.select(
+        F.col("product_id").cast("bigint").alias("product_id"), "product_name", "category", "subcategory",
+        F.col("cost_price").alias("unit_cost"), "unit_price", F.lit(None).cast("boolean").alias("is_active"))
+
+
+# Which converter turns each bronze table into which canonical table.
+BRONZE_TO_CANONICAL = {
+    "dim_date": ("dim_date", conform_bronze_dim_date),
+    "dim_store": ("dim_store", conform_bronze_dim_store),
+    "dim_product": ("dim_product", conform_bronze_dim_product),
+    "pos_feed": ("fact_transactions", conform_pos_feed),
+    "shift_log": ("fact_labour", conform_shift_log),
+    "loss_log": ("fact_shrinkage", conform_loss_log),
+}
+
+
+def conform_bronze(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Convert bronze tables, keyed by bronze name, to canonical tables keyed by canonical name.
+
+    The bronze till, labour and loss tables may be keyed ``fact_transactions``,
+    ``fact_labour`` and ``fact_shrinkage`` too, as the bronze layer names them.
+    """
+    aliases = {"fact_transactions": "pos_feed", "fact_labour": "shift_log", "fact_shrinkage": "loss_log"}
+    out = {}
+    for name, df in tables.items():
+        canonical, convert = BRONZE_TO_CANONICAL[aliases.get(name, name)]
+        out[canonical] = convert(df)
+    return out
