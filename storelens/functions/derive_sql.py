@@ -1,5 +1,7 @@
 """DuckDB SQL stating the results of the derived-column jobs (see ``derive``)."""
 
+from storelens.sqltext import CALENDAR_WEEKS, rounded_ratio
+
 LINE_VALUES_SQL = """
 SELECT *, CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2)) AS net_sales_value,
        CASE WHEN transaction_id IS NOT NULL THEN printf('T%08d', transaction_id) END AS transaction_code,
@@ -49,3 +51,20 @@ SELECT d.date_id, s.store_id,
             * CASE WHEN d.day_number IN (6, 7) THEN 13 ELSE 10 END // 100 AS BIGINT) AS expected_lines
 FROM (SELECT DISTINCT date_id, month_number, day_number FROM dim_date) d CROSS JOIN dim_store s
 """
+
+# Weekly plan (sum of the daily plans above) against worked hours.
+_VARIANCE_PCT = rounded_ratio("worked - planned", "planned", 100, 1)
+
+LABOUR_HOURS_VS_PLAN_SQL = f"""
+WITH plan AS ({STAFFING_PLAN_SQL}),
+w AS ({CALENDAR_WEEKS}),
+p AS (SELECT plan.store_id, w.year, w.fiscal_week, sum(plan.planned_hours) AS planned
+      FROM plan JOIN w ON plan.date_id = w.date_id GROUP BY ALL),
+h AS (SELECT f.store_id, w.year, w.fiscal_week, sum(f.hours_worked) AS worked
+      FROM fact_labour f JOIN w ON f.date_id = w.date_id JOIN dim_store s ON f.store_id = s.store_id
+      GROUP BY ALL)
+SELECT p.store_id, p.year, p.fiscal_week, CAST(planned AS DECIMAL(18,1)) AS planned_hours,
+       CAST(worked AS DECIMAL(18,1)) AS worked_hours, CAST(worked - planned AS DECIMAL(18,1)) AS variance_hours,
+       {_VARIANCE_PCT} AS variance_pct
+FROM p LEFT JOIN h ON p.store_id = h.store_id AND p.year = h.year AND p.fiscal_week = h.fiscal_week
+"""

@@ -12,7 +12,7 @@ from storelens.functions.calendar import calendar_days
 from storelens.numeric import (from_cents, line_cents, mean_of, money, ratio, rounded,
                                sum_line_values)
 from storelens.numeric import sum_money
-from storelens.operators.sales import daily_store_sales, store_names, weekly_totals
+from storelens.operators.sales import daily_store_sales, fiscal_weeks, store_names, weekly_totals
 
 LABOUR_LOW = 0.08
 LABOUR_HIGH = 0.14
@@ -221,3 +221,65 @@ def sales_totals(tx: DataFrame) -> DataFrame:
         rounded(mean_of(total, F.count(line_cents()))).alias("avg_basket"),
         rounded(F.try_divide(total.cast("decimal(18,2)"), F.lit(1000000).cast("decimal(7,0)")),
                 3).alias("total_sales_millions"))
+
+
+def promotion_share(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
+                    dim_product: DataFrame) -> DataFrame:
+    """Share of each store's weekly category sales sold on promotion.
+
+    Lines join the calendar, stores and products (unmatched lines drop); a
+    line with an unknown promotion flag counts in net sales but not as
+    promoted.  The calendar is broadcast inside the scan stage and the sums
+    are partially aggregated before the one shuffle by store, week and category.
+    """
+    lines = (tx.select("date_id", "store_id", "product_id", line_cents().alias("v"),
+                       F.when(F.col("is_promotion"), line_cents()).alias("pv"))
+             .join(fiscal_weeks(dim_date), "date_id")
+             .join(dim_store.select("store_id"), "store_id")
+             .join(dim_product.select("product_id", "category"), "product_id"))
+    grouped = lines.groupBy("store_id", "year", "fiscal_week", "category").agg(
+        from_cents(F.sum("v")).alias("S"), from_cents(F.sum("pv")).alias("P"))
+    S, P = F.col("S"), F.col("P")
+    return grouped.select(
+        "store_id", "year", "fiscal_week", "category",
+        rounded(S).alias("net_sales"),
+        rounded(F.coalesce(P, F.when(S.isNotNull(), F.lit(0)))).alias("promo_sales"),
+        rounded(ratio(F.coalesce(P, F.lit(0)), S, 100)).alias("promo_share_pct"))
+
+
+def hourly_sales_profile(tx: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Net sales and lines by store format and hour of day, with each hour's share of the format.
+
+    The share's denominator is a window over the format's hourly rows (at
+    most 24 per format), after the lines are already aggregated.
+    """
+    lines = tx.select("store_id", "transaction_hour", line_cents().alias("v")).join(
+        dim_store.select("store_id", "store_format"), "store_id")
+    hourly = lines.groupBy("store_format", "transaction_hour").agg(
+        from_cents(F.sum("v")).alias("S"), F.count(F.lit(1)).alias("line_count"))
+    format_total = F.sum("S").over(Window.partitionBy("store_format"))
+    return hourly.select(
+        "store_format", "transaction_hour", rounded(F.col("S")).alias("net_sales"), "line_count",
+        rounded(ratio(F.col("S"), format_total, 100)).alias("share_of_format_pct"))
+
+
+def labour_hours_vs_plan(labour: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Worked hours against the floor-area staffing plan per store and fiscal week.
+
+    The plan covers every store on every calendar day (see ``staffing_plan``);
+    worked hours are the labour rows' ``hours_worked`` (NULLs ignored), NULL
+    for a planned week with no labour rows.
+    """
+    from storelens.functions.derive import staffing_plan
+    planned = weekly_totals(staffing_plan(dim_date, dim_store), dim_date,
+                            {"planned": F.sum("planned_hours")})
+    worked = weekly_totals(labour.join(dim_store.select("store_id"), "store_id"), dim_date,
+                           {"worked": F.sum("hours_worked")})
+    both = planned.join(worked, ["store_id", "year", "fiscal_week"], "left")
+    p, w = F.col("planned"), F.col("worked")
+    return both.select(
+        "store_id", "year", "fiscal_week",
+        p.cast("decimal(18,1)").alias("planned_hours"),
+        w.cast("decimal(18,1)").alias("worked_hours"),
+        (w - p).cast("decimal(18,1)").alias("variance_hours"),
+        rounded(ratio(w - p, p, 100), 1).alias("variance_pct"))

@@ -125,3 +125,24 @@ SELECT count(*) AS transactions, {money('sum(quantity * unit_price)')} AS total_
        {rounded_ratio('sum(quantity * unit_price)', '1000000', 1, 3)} AS total_sales_millions
 FROM fact_transactions
 """
+
+PROMOTION_SHARE_SQL = f"""
+WITH w AS ({CALENDAR_WEEKS}),
+g AS (SELECT t.store_id, w.year, w.fiscal_week, p.category, sum({LINE}) AS S,
+             sum(CASE WHEN t.is_promotion THEN {LINE} END) AS P
+      FROM fact_transactions t JOIN w ON t.date_id = w.date_id
+           JOIN dim_store s ON t.store_id = s.store_id JOIN dim_product p ON t.product_id = p.product_id
+      GROUP BY ALL)
+SELECT store_id, year, fiscal_week, category, {money('S')} AS net_sales,
+       {money('coalesce(P, CASE WHEN S IS NOT NULL THEN 0 END)')} AS promo_sales,
+       {rounded_ratio('coalesce(P, 0)', 'S', 100, 2)} AS promo_share_pct
+FROM g
+"""
+
+HOURLY_SALES_PROFILE_SQL = f"""
+WITH h AS (SELECT s.store_format, t.transaction_hour, sum({LINE}) AS S, count(*) AS line_count
+           FROM fact_transactions t JOIN dim_store s ON t.store_id = s.store_id GROUP BY ALL)
+SELECT store_format, transaction_hour, {money('S')} AS net_sales, line_count,
+       {rounded_ratio('S', 'sum(S) OVER (PARTITION BY store_format)', 100, 2)} AS share_of_format_pct
+FROM h
+"""

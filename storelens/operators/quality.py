@@ -294,3 +294,23 @@ def run_checks(tx: DataFrame, labour: DataFrame, shrink: DataFrame, dim_date: Da
         "store_coverage": store_coverage(tx, dim_store, dim_date),
         "labour_sales_sanity": labour_sales_sanity(tx, labour),
     }
+
+
+def arrival_lag_profile(tx: DataFrame) -> DataFrame:
+    """How late till lines reach the warehouse, per load day.
+
+    The lag is whole days from the sale's date key to the day of its load
+    time (UTC).  Per load day: lines, lines loaded the same day or earlier,
+    the next day, two or more days late, with an unreadable sale date, and the
+    longest lag.  Lines without a load time form one group with a NULL day.
+    """
+    sale_day = F.to_date(F.try_to_timestamp(F.col("date_id").cast("string"), F.lit("yyyyMMdd")))
+    lag = F.datediff(F.to_date("load_timestamp"), sale_day)
+    lines = tx.select(F.to_date("load_timestamp").alias("load_date"), lag.alias("lag"))
+    return lines.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("lag") <= 0).alias("same_day"),
+        F.count_if(F.col("lag") == 1).alias("next_day"),
+        F.count_if(F.col("lag") >= 2).alias("late"),
+        F.count_if(F.col("lag").isNull()).alias("unknown_lag"),
+        F.max("lag").alias("max_lag_days"))

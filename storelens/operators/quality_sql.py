@@ -147,3 +147,15 @@ QUALITY_GATE_SQL = "SELECT \"check\", violations, violations = 0 AS passed FROM
                 "count(*) FILTER (WHERE coverage_pct IS NULL OR coverage_pct < 90)"),
     _violations("labour_sales_sanity", LABOUR_SALES_SANITY_SQL, "count(*)"),
 ]) + "\n)"
+
+ARRIVAL_LAG_PROFILE_SQL = """
+WITH l AS (
+  SELECT CAST(load_timestamp AS DATE) AS load_date,
+         CAST(CAST(load_timestamp AS DATE) - CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE)
+              AS INTEGER) AS lag
+  FROM fact_transactions)
+SELECT load_date, count(*) AS line_count, count(*) FILTER (WHERE lag <= 0) AS same_day,
+       count(*) FILTER (WHERE lag = 1) AS next_day, count(*) FILTER (WHERE lag >= 2) AS late,
+       count(*) FILTER (WHERE lag IS NULL) AS unknown_lag, max(lag) AS max_lag_days
+FROM l GROUP BY load_date
+"""

@@ -162,6 +162,10 @@ def labour_sales_sanity_as_written(spark, folder):
                                        as_written=True)
 
 
+def arrival_lag_profile(spark, folder):
+    return quality.arrival_lag_profile(read_table(spark, folder, "fact_transactions"))
+
+
 def quality_summary(spark, folder):
     return quality.quality_summary(*_t(spark, folder, "fact_transactions", "fact_shrinkage",
                                        "fact_labour"))
@@ -228,6 +232,18 @@ def sales_totals(spark, folder):
     return kpi.sales_totals(read_table(spark, folder, "fact_transactions"))
 
 
+def promotion_share(spark, folder):
+    return kpi.promotion_share(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))
+
+
+def hourly_sales_profile(spark, folder):
+    return kpi.hourly_sales_profile(*_t(spark, folder, "fact_transactions", "dim_store"))
+
+
+def labour_hours_vs_plan(spark, folder):
+    return kpi.labour_hours_vs_plan(*_t(spark, folder, "fact_labour", "dim_date", "dim_store"))
+
+
 # stock loss ---------------------------------------------------------------------------
 
 def weekly_shrinkage(spark, folder):

@@ -73,6 +73,10 @@ CASES = {
     "load_table": (loads.load_table, loads_sql.LOAD_TABLE_SQL),
     "csv_sink": (loads.csv_sink, loads_sql.CSV_SINK_SQL),
     "ingest_defaults": (loads.ingest_defaults, loads_sql.INGEST_DEFAULTS_SQL),
+    "promotion_share": (jobs.promotion_share, kpi_sql.PROMOTION_SHARE_SQL),
+    "hourly_sales_profile": (jobs.hourly_sales_profile, kpi_sql.HOURLY_SALES_PROFILE_SQL),
+    "labour_hours_vs_plan": (jobs.labour_hours_vs_plan, derive_sql.LABOUR_HOURS_VS_PLAN_SQL),
+    "arrival_lag_profile": (jobs.arrival_lag_profile, quality_sql.ARRIVAL_LAG_PROFILE_SQL),
 }
 
 
