@@ -22,13 +22,3 @@ def versioned_merge(target: VersionedTable,
         previous = None if previous_version is None else target.read(previous_version)
         target.commit(merge(previous, batch), batch_id)
     return apply
-
-
-def upsert_rows(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Replace rows whose key appears in the batch with the batch's rows; keep the others."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        kept = previous.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch)
-    return merge

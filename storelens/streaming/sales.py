@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
-from storelens.numeric import line_cents, sum_line_values
+from storelens.numeric import from_cents, line_cents, sum_line_values
 from storelens.schemas import FACT_TRANSACTIONS
+from storelens.sources.changelog import ChangeLogTable
 from storelens.sources.versioned import VersionedTable
-from storelens.streaming.merge import upsert_rows, versioned_merge
+from storelens.streaming.merge import versioned_merge
 from storelens.streaming.runner import file_stream, run_available
 
 
@@ -18,19 +19,19 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, target_root: str
                              checkpoint: str) -> DataFrame:
     """Keep daily net sales and line counts per store current as till lines land.
 
-    A stateful aggregation holds the running totals per store and day (no
-    watermark: a late line still counts); each micro-batch's changed totals
-    replace their rows in the result table.  Returns the result table.
+    A stateful aggregation holds the running totals per store and day in the
+    checkpointed state store (no watermark: a late line still counts); each
+    micro-batch logs only the totals it changed.  Returns the current table.
     """
     lines = file_stream(spark, landing, FACT_TRANSACTIONS).filter(
         F.col("store_id").isNotNull() & F.col("date_id").isNotNull())
     totals = lines.groupBy("store_id", "date_id").agg(
-        sum_line_values().alias("net_sales"),
-        F.count(F.lit(1)).alias("line_count"))
-    target = VersionedTable(spark, target_root)
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(versioned_merge(target, upsert_rows(["store_id", "date_id"]))))
-    run_available(writer, checkpoint, "daily_store_sales")
+        F.sum(line_cents()).alias("cents"), F.count(F.lit(1)).alias("line_count"))
+    changed = totals.select("store_id", "date_id", from_cents(F.col("cents")).alias("net_sales"),
+                            "line_count")
+    target = ChangeLogTable(spark, target_root, ["store_id", "date_id"])
+    run_available(changed.writeStream.outputMode("update").foreachBatch(target.write), checkpoint,
+                  "daily_store_sales")
     return target.read()
 
 
@@ -105,34 +106,24 @@ def hourly_sales_watermarked(spark: SparkSession, landing: str, sink: str, check
 
 def weekly_sales_merge_stream(spark: SparkSession, landing: str, dim_date: DataFrame,
                               dim_store: DataFrame, target_root: str, checkpoint: str) -> DataFrame:
-    """Merge each arriving batch of till lines into a weekly store sales table.
+    """Keep a weekly store sales table current as till lines land.
 
-    Each micro-batch is summed per store and fiscal week (with the set of its
-    sale dates, at most seven); only those store-weeks change in the new
-    version of the table, where sums add up and date sets unite, so a day
-    is counted once however many batches bring lines for it.
+    Lines join the fixed calendar and store list; a stateful aggregation per
+    store and fiscal week holds the running sales, line count and set of sale
+    dates (at most seven), so a day is counted once however many batches
+    bring lines for it.  Each micro-batch writes just the store-weeks it
+    touched, with their new totals.  Returns the current table.
     """
     weeks = calendar_days(dim_date).select("date_id", "year", "fiscal_week")
     lines = (file_stream(spark, landing, FACT_TRANSACTIONS)
              .join(weeks, "date_id").join(dim_store.select("store_id"), "store_id"))
     keys = ["store_id", "year", "fiscal_week"]
-    target = VersionedTable(spark, target_root)
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        part = batch.groupBy(*keys).agg(
-            sum_line_values().alias("net_sales"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.array_sort(F.collect_set("date_id")).alias("sale_dates"))
-        if previous is None:
-            return part
-        touched = previous.join(part.select(*keys), keys, "left_semi")
-        combined = touched.unionByName(part).groupBy(*keys).agg(
-            F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
-            F.sum("line_count").alias("line_count"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("sale_dates")))).alias("sale_dates"))
-        return previous.join(part.select(*keys), keys, "left_anti").unionByName(combined)
-
-    run_available(lines.writeStream.foreachBatch(versioned_merge(target, merge)), checkpoint,
+    totals = lines.groupBy(*keys).agg(
+        F.sum(line_cents()).alias("cents"), F.count(F.lit(1)).alias("line_count"),
+        F.collect_set("date_id").alias("sale_dates"))
+    changed = totals.select(*keys, from_cents(F.col("cents")).alias("net_sales"),
+                            F.size("sale_dates").cast("bigint").alias("trading_days"), "line_count")
+    target = ChangeLogTable(spark, target_root, keys)
+    run_available(changed.writeStream.outputMode("update").foreachBatch(target.write), checkpoint,
                   "weekly_sales_merge")
-    return target.read().select(*keys, "net_sales", F.size("sale_dates").cast("bigint").alias("trading_days"),
-                                "line_count")
+    return target.read()
