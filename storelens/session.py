@@ -34,10 +34,15 @@ def work_root(spark: SparkSession) -> str:
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
     folder given to ``setCheckpointDir``), which every executor can reach.
+    A single-machine (``local``) session without one gets a fresh scratch
+    folder; on a cluster the setting is required.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    if not folder and context.master.startswith("local"):
+        import tempfile
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir or call "
