@@ -305,8 +305,11 @@ def arrival_lag_profile(tx: DataFrame) -> DataFrame:
     longest lag.  Lines without a load time form one group with a NULL day.
     """
     sale_day = F.to_date(F.try_to_timestamp(F.col("date_id").cast("string"), F.lit("yyyyMMdd")))
-    lag = F.datediff(F.to_date("load_timestamp"), sale_day)
-    lines = tx.select(F.to_date("load_timestamp").alias("load_date"), lag.alias("lag"))
+    # the UTC day of the load time, whatever the session's time zone
+    load_day = F.date_add(F.lit("1970-01-01").cast("date"),
+                          F.floor(F.unix_seconds("load_timestamp") / 86400).cast("int"))
+    lag = F.datediff(load_day, sale_day)
+    lines = tx.select(load_day.alias("load_date"), lag.alias("lag"))
     return lines.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("lag") <= 0).alias("same_day"),

@@ -149,11 +149,11 @@ QUALITY_GATE_SQL = "SELECT \"check\", violations, violations = 0 AS passed FROM
 ]) + "\n)"
 
 ARRIVAL_LAG_PROFILE_SQL = """
-WITH l AS (
-  SELECT CAST(load_timestamp AS DATE) AS load_date,
-         CAST(CAST(load_timestamp AS DATE) - CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE)
-              AS INTEGER) AS lag
-  FROM fact_transactions)
+WITH d AS (
+  SELECT DATE '1970-01-01' + CAST(floor(epoch(load_timestamp) / 86400) AS INTEGER) AS load_date,
+         CAST(try_strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS sale_date
+  FROM fact_transactions),
+l AS (SELECT load_date, CAST(load_date - sale_date AS INTEGER) AS lag FROM d)
 SELECT load_date, count(*) AS line_count, count(*) FILTER (WHERE lag <= 0) AS same_day,
        count(*) FILTER (WHERE lag = 1) AS next_day, count(*) FILTER (WHERE lag >= 2) AS late,
        count(*) FILTER (WHERE lag IS NULL) AS unknown_lag, max(lag) AS max_lag_days
