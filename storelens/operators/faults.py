@@ -9,42 +9,55 @@ from pyspark.sql import functions as F
 
 from storelens.functions.draws import md5_prefix, uniform
 
-_BUCKET_BITS = 20
+def _cut(counts: DataFrame, need: Column) -> Column:
+    """The first bucket at which the running row count reaches ``need``, and the rows before it.
+
+    ``counts`` has one row per bucket (at most 2^16); the answer is a struct
+    scalar subquery, NULL when all buckets together hold fewer than ``need``.
+    """
+    upto = F.sum("_in_bucket").over(Window.orderBy("_bucket"))
+    running = counts.select("_bucket", "_in_bucket", upto.alias("_upto"))
+    return running.filter(F.col("_upto") >= need).agg(
+        F.min_by(F.struct("_bucket", (F.col("_upto") - F.col("_in_bucket")).alias("_before")),
+                 F.col("_bucket"))).scalar()
 
 
 def sample_cap(df: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, reproducibly.
 
     Identical rows are first collapsed with their multiplicity, then ordered
-    by a seeded hash of their content.  The cut point is found from per-bucket
-    counts (at most 2^20 buckets), so only the rows of one bucket are ever
-    ordered together, and a heavily repeated row is still one row there.
-    Copies are expanded again at the end.  The result depends only on the
-    table's content, ``n`` and ``seed``.
+    by a seeded 64-bit hash of their content.  The cut point is found from
+    counts per hash bucket in two rounds of 2^16 buckets (top 16 bits, then
+    the next 16 bits inside the cut bucket), so only the rows sharing the
+    cut's top 32 hash bits are ever ordered together, and a heavily repeated
+    row is still one row there.  Copies are expanded again at the end.  The
+    result depends only on the table's content, ``n`` and ``seed``.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = distinct.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    keyed = keyed.withColumn("_bucket", F.shiftright(F.col("_h"), 64 - _BUCKET_BITS))
-    buckets = keyed.groupBy("_bucket").agg(F.sum("_copies").alias("_in_bucket"))
-    upto = F.sum("_in_bucket").over(Window.orderBy("_bucket"))
-    cumulative = buckets.select("_bucket", "_in_bucket", upto.alias("_upto"))
-    cut = cumulative.filter(F.col("_upto") >= n).agg(
-        F.min_by(F.struct("_bucket", (F.col("_upto") - F.col("_in_bucket")).alias("_before")),
-                 F.col("_bucket")).alias("_cut")).select("_cut._bucket", "_cut._before")
-    cut_bucket = cut.select("_bucket").scalar()
-    before = cut.select("_before").scalar()
-    # no cut bucket means the table has at most n rows: keep them all
-    whole = keyed.filter(cut_bucket.isNull() | (F.col("_bucket") < cut_bucket))
-    whole = whole.select(*cols, F.col("_copies").alias("_take"))
-    edge = keyed.filter(F.col("_bucket") == cut_bucket)
-    order = Window.partitionBy("_bucket").orderBy("_h", *cols)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    keyed = distinct.select(*cols, "_copies", h.alias("_h")).select(
+        "*", F.shiftright("_h", 48).alias("_b1"),
+        F.shiftright("_h", 32).bitwiseAND(F.lit(0xFFFF)).alias("_b2"))
+
+    first = _cut(keyed.groupBy(F.col("_b1").alias("_bucket"))
+                 .agg(F.sum("_copies").alias("_in_bucket")), F.lit(n))
+    b1, before1 = first.getField("_bucket"), first.getField("_before")
+    inside = keyed.filter(F.col("_b1") == b1)
+    second = _cut(inside.groupBy(F.col("_b2").alias("_bucket"))
+                  .agg(F.sum("_copies").alias("_in_bucket")), F.lit(n) - before1)
+    b2, before2 = second.getField("_bucket"), second.getField("_before")
+
+    # no cut means the table has at most n rows: keep them all
+    below = b1.isNull() | (F.col("_b1") < b1) | ((F.col("_b1") == b1) & (F.col("_b2") < b2))
+    whole = keyed.filter(below).select(*cols, F.col("_copies").alias("_take"))
+    edge = keyed.filter((F.col("_b1") == b1) & (F.col("_b2") == b2))
+    order = Window.partitionBy("_b1", "_b2").orderBy("_h", *cols)
     taken_before = F.coalesce(F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0))
-    need = F.lit(n) - before
+    need = F.lit(n) - before1 - before2
     edge = edge.select(*cols, F.least(F.col("_copies"), need - taken_before).alias("_take"))
-    edge = edge.filter(F.col("_take") > 0)
-    picked = whole.unionByName(edge)
+    picked = whole.unionByName(edge.filter(F.col("_take") > 0))
     return picked.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_take").cast("int")))
                          .alias("_copy")).drop("_copy")
 
