@@ -100,16 +100,19 @@ def store_week_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Split distinct till lines into a silver table and a quarantine table with reasons."""
+    """Split distinct till lines into a silver table and a quarantine table with reasons.
+
+    One write, partitioned by destination, produces both tables:
+    ``<run>/transactions/table=silver`` and ``<run>/transactions/table=quarantine``.
+    Returns both read back.
+    """
     t = _star(spark, folder)
-    out = run_folder(spark, "clean_transactions_silver")
-    classified = write_files(dedupe.classify_transactions(t["fact_transactions"], t["dim_date"],
-                                                          t["dim_store"], t["dim_product"]),
-                             f"{out}/classified")
-    silver = write_files(classified.filter(F.col("reason").isNull()), f"{out}/silver_transactions")
-    quarantine = write_files(classified.filter(F.col("reason").isNotNull()),
-                             f"{out}/quarantine_transactions")
-    return silver.unionByName(quarantine)
+    root = f"{run_folder(spark, 'clean_transactions_silver')}/transactions"
+    classified = dedupe.classify_transactions(t["fact_transactions"], t["dim_date"], t["dim_store"],
+                                              t["dim_product"])
+    destination = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
+    classified.withColumn("table", destination).write.mode("overwrite").partitionBy("table").parquet(root)
+    return spark.read.parquet(root).select(*classified.columns)
 
 
 def labour_day_upsert(spark: SparkSession, folder: str, batch: DataFrame | None = None,

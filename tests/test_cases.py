@@ -151,3 +151,21 @@ def test_empty_tables_give_zero_counts_and_null_money(spark):
     assert summary["Total transactions loaded"] == 0.0
     assert summary["Total net sales (GBP)"] is None
     assert tuple(kpi.transaction_overview(tx).first()) == (0, 0, 0, None, None, None)
+
+
+def test_fiscal_weeks_match_a_day_by_day_count(spark):
+    # walk every day from 1990 to 2039, counting weeks the slow way
+    start, end = dt.date(1990, 1, 1), dt.date(2039, 12, 31)
+    firsts = {y: dt.date(y, 1, 1) + dt.timedelta(days=(6 - dt.date(y, 1, 1).weekday()) % 7)
+              for y in range(1989, 2041)}
+    want, day = {}, start
+    while day <= end:
+        year = day.year if day >= firsts[day.year] else day.year - 1
+        anchor = firsts[year]
+        sundays = sum(1 for k in range(1, (day - anchor).days + 1)
+                      if (anchor + dt.timedelta(days=k)).weekday() == 6)
+        want[day] = (year, 1 + sundays)
+        day += dt.timedelta(days=1)
+    got = {r.full_date: (r.fiscal_year, r.fiscal_week)
+           for r in fiscal_week_reset(calendar(spark, str(start), str(end))).collect()}
+    assert got == want
