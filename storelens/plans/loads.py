@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans.runs import run_folder
+from storelens.session import work_root
 from storelens.schemas import ALL_TABLES, BRONZE_FEEDS, DIM_STORE, STAR_TABLES
 from storelens.sources import catalog, conform, files
 from storelens.sources.tables import read_table, table_path
@@ -17,7 +18,8 @@ FEED_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def catalog_location(spark: SparkSession) -> str:
-    return run_folder(spark, "catalog")
+    """Where the layer databases keep their tables (stable across runs)."""
+    return f"{work_root(spark)}/storelens/catalog"
 
 
 def load_star_schema(spark: SparkSession, folder: str, layer: str = "silver") -> DataFrame:

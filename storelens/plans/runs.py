@@ -1,7 +1,7 @@
 """End-to-end runs that write their results as tables in the shared work folder.
 
 Each run reads the star schema once per report, writes every intermediate
-result the run promises as Parquet under ``<work root>/<run name>/``, and
+result the run promises as Parquet under a new ``<work root>/storelens/<run name>/<id>/``, and
 returns its headline result read back from what it wrote.  Writing the
 intermediates also cuts lineage, so a lost executor costs at most the stage
 being written.
@@ -23,7 +23,8 @@ from storelens.sources.versioned import VersionedTable
 
 
 def run_folder(spark: SparkSession, run: str) -> str:
-    return f"{work_root(spark)}/storelens/{run}"
+    """A new folder for one run of a job, so no run writes over another's output."""
+    return f"{work_root(spark)}/storelens/{run}/{uuid.uuid4().hex}"
 
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -96,7 +97,7 @@ def store_week_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = _star(spark, folder)
     card = shrinkage.store_week_scorecard(t["fact_transactions"], t["fact_labour"], t["fact_shrinkage"],
                                           t["dim_date"], t["dim_store"])
-    return write_files(card, f"{run_folder(spark, 'gold')}/store_week_scorecard")
+    return write_files(card, f"{run_folder(spark, 'store_week_scorecard')}/gold/store_week_scorecard")
 
 
 def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
     classified = dedupe.classify_transactions(t["fact_transactions"], t["dim_date"], t["dim_store"],
                                               t["dim_product"])
     destination = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
-    classified.withColumn("table", destination).write.mode("overwrite").partitionBy("table").parquet(root)
+    classified.withColumn("table", destination).write.mode("errorifexists").partitionBy("table").parquet(root)
     return spark.read.parquet(root).select(*classified.columns)
 
 
@@ -126,7 +127,7 @@ def labour_day_upsert(spark: SparkSession, folder: str, batch: DataFrame | None
     """
     batch = read_table(spark, folder, "fact_labour") if batch is None else batch
     if target is None:
-        target = VersionedTable(spark, f"{run_folder(spark, 'labour_day_upsert')}/{uuid.uuid4().hex}")
+        target = VersionedTable(spark, f"{run_folder(spark, 'labour_day_upsert')}/labour_days")
     current = target.latest()
     merged = (dedupe.labour_day_upsert(batch) if current is None
               else dedupe.merge_labour_days(target.read(current), batch))

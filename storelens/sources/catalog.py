@@ -46,8 +46,11 @@ def write_table(df: DataFrame, table: str) -> int:
 
 
 def write_files(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet files at ``path`` with ``df`` and return them read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new ``path`` and return it read back.
+
+    The path must not exist yet: runs write into their own fresh folders.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
