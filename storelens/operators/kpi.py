@@ -120,20 +120,48 @@ def week_on_week_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame)
         rounded(ratio(S - P, P, 100), 1).alias("variance_pct"))
 
 
+def _dense_codes(values: DataFrame, name: str) -> DataFrame:
+    """Each distinct row of ``values`` (a dimension attribute, NULL included) with a dense integer code.
+
+    Codes are numbered over the attribute's distinct values, which are few
+    next to the facts; an exact code, unlike a hash, never merges two values.
+    """
+    distinct = values.distinct()
+    order = [F.col(c).asc_nulls_first() for c in distinct.columns]
+    return distinct.withColumn(name, F.dense_rank().over(Window.orderBy(*order)))
+
+
+def _with_code(dim: DataFrame, key: str, codes: DataFrame, code: str) -> DataFrame:
+    """(key, code) for each dimension row, matching attribute values NULL-safely."""
+    attrs = [c for c in codes.columns if c != code]
+    cond = [dim[c].eqNullSafe(codes[c]) for c in attrs]
+    return dim.join(codes, cond).select(dim[key], codes[code])
+
+
 def category_region_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
                           dim_product: DataFrame) -> DataFrame:
-    """Monthly net sales, units, distinct transactions and basket value by region and category."""
+    """Monthly net sales, units, distinct transactions and basket value by region and category.
+
+    The exact distinct count shuffles one row per (group, transaction id); the
+    group is carried as three small integer codes rather than its texts, and
+    the texts are joined back onto the aggregated rows.
+    """
     months = dim_date.select("date_id", "month_name", "year").distinct()
+    month_codes = _dense_codes(months.select("year", "month_name"), "mc")
+    region_codes = _dense_codes(dim_store.select("region"), "rc")
+    category_codes = _dense_codes(dim_product.select("category"), "cc")
+    days = _with_code(months, "date_id", month_codes, "mc")
+    stores = _with_code(dim_store, "store_id", region_codes, "rc")
+    products = _with_code(dim_product, "product_id", category_codes, "cc")
     lines = (tx.select("date_id", "store_id", "product_id", "transaction_id", "quantity",
                        line_cents().alias("v"))
-             .join(months, "date_id")
-             .join(dim_store.select("store_id", "region"), "store_id")
-             .join(dim_product.select("product_id", "category"), "product_id"))
-    grouped = lines.groupBy("region", "category", "month_name", "year").agg(
+             .join(days, "date_id").join(stores, "store_id").join(products, "product_id"))
+    grouped = lines.groupBy("rc", "cc", "mc").agg(
         from_cents(F.sum("v")).alias("net_sales"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.count_distinct("transaction_id").alias("transactions"))
-    return grouped.select(
+    named = grouped.join(region_codes, "rc").join(category_codes, "cc").join(month_codes, "mc")
+    return named.select(
         "region", "category", "month_name", "year", "net_sales", "units_sold", "transactions",
         rounded(mean_of(F.col("net_sales"), F.col("transactions"))).alias("avg_basket_value"))
 
