@@ -70,19 +70,9 @@ def calendar_days(dim_date: DataFrame) -> DataFrame:
     )
 
 
-def calendar_dimension(spark: SparkSession, start, end,
-                       holidays: Iterable = ()) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, in the canonical layout.
-
-    Day names and month names are written out in full, days are numbered from
-    Monday = 1, ``week_number`` is the ISO week and ``fiscal_week`` and
-    ``fiscal_year`` follow the Sunday-start fiscal calendar.
-    """
-    holiday_list = [F.lit(h).cast("date") for h in holidays]
-    days = spark.range(1).select(
-        F.explode(F.sequence(_date(start), _date(end))).alias("full_date"))
+def _calendar_columns(days: DataFrame, is_holiday) -> DataFrame:
+    """Canonical calendar columns for a frame with one ``full_date`` per row."""
     day = F.col("full_date")
-    is_holiday = day.isin(*holiday_list) if holiday_list else F.lit(False)
     return days.select(
         F.date_format(day, "yyyyMMdd").cast("int").alias("date_id"),
         day,
@@ -100,6 +90,36 @@ def calendar_dimension(spark: SparkSession, start, end,
     )
 
 
+def calendar_dimension(spark: SparkSession, start, end,
+                       holidays: Iterable = ()) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, in the canonical layout.
+
+    Day names and month names are written out in full, days are numbered from
+    Monday = 1, ``week_number`` is the ISO week and ``fiscal_week`` and
+    ``fiscal_year`` follow the Sunday-start fiscal calendar.
+    """
+    holiday_list = [F.lit(h).cast("date") for h in holidays]
+    days = spark.range(1).select(
+        F.explode(F.sequence(_date(start), _date(end))).alias("full_date"))
+    is_holiday = F.col("full_date").isin(*holiday_list) if holiday_list else F.lit(False)
+    return _calendar_columns(days, is_holiday)
+
+
+def calendar_rebuild(dim_date: DataFrame) -> DataFrame:
+    """A clean calendar over the span of an existing one.
+
+    Every day from the first to the last ``full_date`` appears once (missing
+    days filled, copies dropped) with all columns re-derived; a day is a bank
+    holiday when any of its rows in the old calendar says so.
+    """
+    span = dim_date.agg(F.min("full_date").alias("a"), F.max("full_date").alias("b"))
+    days = span.select(F.explode(F.sequence("a", "b")).alias("full_date"))
+    flagged = (dim_date.filter(F.col("is_bank_holiday")).select("full_date").distinct()
+               .withColumn("_holiday", F.lit(True)))
+    return _calendar_columns(days.join(flagged, "full_date", "left"),
+                             F.coalesce(F.col("_holiday"), F.lit(False)))
+
+
 def fiscal_week_reset(dim_date: DataFrame, as_written: bool = False) -> DataFrame:
     """Re-derive each day's fiscal week and fiscal year, ignoring stored values.
 

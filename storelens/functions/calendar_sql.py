@@ -41,3 +41,23 @@ WEEK_ANCHORS_SQL = """
 SELECT year, fiscal_week, min(date_id) AS date_id, arg_min(full_date, date_id) AS full_date
 FROM dim_date GROUP BY year, fiscal_week
 """
+
+CALENDAR_REBUILD_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS full_date
+  FROM (SELECT min(full_date) AS a, max(full_date) AS b FROM dim_date),
+       LATERAL (SELECT unnest(generate_series(a, b, INTERVAL 1 DAY)) AS d)),
+hol AS (SELECT DISTINCT full_date FROM dim_date WHERE is_bank_holiday),
+f AS (SELECT days.full_date, hol.full_date IS NOT NULL AS is_bank_holiday
+      FROM days LEFT JOIN hol ON days.full_date = hol.full_date),
+c AS (SELECT *, {_ANCHOR} AS anchor FROM f)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
+       dayname(full_date) AS day_of_week, CAST(isodow(full_date) AS INTEGER) AS day_number,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_number,
+       CAST(1 + (full_date - anchor) // 7 AS INTEGER) AS fiscal_week,
+       CAST(month(full_date) AS INTEGER) AS month_number, monthname(full_date) AS month_name,
+       CAST(quarter(full_date) AS INTEGER) AS quarter, CAST(year(full_date) AS INTEGER) AS year,
+       isodow(full_date) >= 6 AS is_weekend, is_bank_holiday,
+       CAST(year(anchor) AS INTEGER) AS fiscal_year
+FROM c
+"""

@@ -51,6 +51,10 @@ def trading_days(spark, folder):
     return cal.trading_days(read_table(spark, folder, "dim_date"))
 
 
+def calendar_rebuild(spark, folder):
+    return cal.calendar_rebuild(read_table(spark, folder, "dim_date"))
+
+
 def week_anchors(spark, folder):
     return cal.week_anchors(read_table(spark, folder, "dim_date"))
 

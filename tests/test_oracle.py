@@ -16,6 +16,7 @@ CASES = {
     "holiday_flag": (jobs.holiday_flag, calendar_sql.HOLIDAY_FLAG_SQL),
     "trading_days": (jobs.trading_days, calendar_sql.TRADING_DAYS_SQL),
     "week_anchors": (jobs.week_anchors, calendar_sql.WEEK_ANCHORS_SQL),
+    "calendar_rebuild": (jobs.calendar_rebuild, calendar_sql.CALENDAR_REBUILD_SQL),
     "line_values": (jobs.line_values, derive_sql.LINE_VALUES_SQL),
     "product_bands": (jobs.product_bands, derive_sql.PRODUCT_BANDS_SQL),
     "labour_costing": (jobs.labour_costing, derive_sql.LABOUR_COSTING_SQL),
