@@ -76,7 +76,7 @@ def shrinkage_detection_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notebook_kpi_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis notebook's reports: overview, price profile, totals, early-year labour
+    """The analyst's overview pack: load overview, price profile, sales totals, early-year labour
     watchlist, and whole-history stock-loss alerts with their counts."""
     t = _star(spark, folder)
     out = run_folder(spark, "notebook_kpi_run")
