@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from storelens.numeric import from_cents, line_cents
 
-# Demand factors by calendar month (1-12) and by day number (Monday = 1).
-MONTH_FACTORS = {12: "1.4", 11: "1.1", 1: "1.1", 6: "0.9", 7: "0.9", 8: "0.9"}
+# Demand factors by calendar month (1-12; months not listed are 1) and by day
+# number (Monday = 1; Saturday and Sunday busier, other days 1).
+MONTH_FACTORS = {1: "1.1", 6: "0.9", 7: "0.9", 8: "0.9", 11: "1.1", 12: "1.4"}
 DAY_FACTORS = {6: "1.3", 7: "1.3"}
 WEEKEND_HOURS_FACTOR = "1.3"
 SQFT_PER_HOUR = 500
