@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.numeric import (from_cents, line_cents, mean_of, ratio, rounded, sum_line_values,
-                               sum_money)
+from storelens.numeric import from_cents, line_cents, mean_of, ratio, rounded, sum_money
 
 SANITY_LOW = 0.03
 SANITY_HIGH = 0.25
@@ -40,6 +39,21 @@ VALUE_ISSUES = (
 )
 
 
+def till_profile(tx: DataFrame, max_line: int = MAX_LINE) -> DataFrame:
+    """Per store and day: lines, rule breaches and sales in pence, from one scan.
+
+    Several checks read only these counts; a run that performs them together
+    can compute the profile once, write it, and pass it to each (``profile=``).
+    """
+    return tx.groupBy("store_id", "date_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("unit_price").isNull()).alias("null_price"),
+        F.count_if(F.col("unit_price") <= 0).alias("bad_price"),
+        F.count_if(F.col("quantity") <= 0).alias("bad_qty"),
+        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big"),
+        F.sum(line_cents()).alias("cents"))
+
+
 def _rows(one_row: DataFrame, pairs: list[tuple[str, str]], label: str, value: str) -> DataFrame:
     """Turn a one-row aggregate into (label, value) rows, one per (text, column) pair."""
     return one_row.select(F.explode(F.array(*[
@@ -47,18 +61,28 @@ def _rows(one_row: DataFrame, pairs: list[tuple[str, str]], label: str, value: s
     ])).alias("_r")).select(f"_r.{label}", f"_r.{value}")
 
 
-def null_profile(tx: DataFrame, labour: DataFrame) -> DataFrame:
+def null_profile(tx: DataFrame, labour: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """NULL count and percentage for the key sales and labour columns."""
-    def profile(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        return counts.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).alias("null_count"),
-                     rounded(ratio(F.col(c), F.col("_rows"), 100)).alias("null_pct"))
-            for c in columns])).alias("_r")).select("_r.*")
-    return (profile(tx, "fact_transactions", ["date_id", "store_id", "unit_price"])
-            .unionByName(profile(labour, "fact_labour", ["total_labour_cost"])))
+    def row(table: str, column: str, nulls, rows) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                        nulls.cast("bigint").alias("null_count"),
+                        rounded(ratio(nulls, rows, 100)).alias("null_pct"))
+    rows = F.coalesce(F.sum("rows"), F.lit(0))
+    profile = till_profile(tx) if profile is None else profile
+    tx_part = profile.agg(
+        rows.alias("n"),
+        F.coalesce(F.sum(F.when(F.col("date_id").isNull(), F.col("rows"))), F.lit(0)).alias("d"),
+        F.coalesce(F.sum(F.when(F.col("store_id").isNull(), F.col("rows"))), F.lit(0)).alias("s"),
+        F.coalesce(F.sum("null_price"), F.lit(0)).alias("p"))
+    tx_rows = tx_part.select(F.explode(F.array(
+        row("fact_transactions", "date_id", F.col("d"), F.col("n")),
+        row("fact_transactions", "store_id", F.col("s"), F.col("n")),
+        row("fact_transactions", "unit_price", F.col("p"), F.col("n")))).alias("_r")).select("_r.*")
+    labour_rows = labour.agg(F.count(F.lit(1)).alias("n"),
+                             F.count_if(F.col("total_labour_cost").isNull()).alias("c")).select(
+        F.explode(F.array(row("fact_labour", "total_labour_cost", F.col("c"), F.col("n")))).alias("_r")
+    ).select("_r.*")
+    return tx_rows.unionByName(labour_rows)
 
 
 def _key_counts(df: DataFrame, keys: dict[str, str]) -> DataFrame:
@@ -112,24 +136,20 @@ def duplicate_counts(tx: DataFrame, labour: DataFrame, dim_date: DataFrame) -> D
 
 
 def impossible_values(tx: DataFrame, labour: DataFrame, dim_date: DataFrame, as_of=None,
-                      max_line: int = MAX_LINE) -> DataFrame:
+                      max_line: int = MAX_LINE, profile: DataFrame | None = None) -> DataFrame:
     """Rows breaking basic value rules; a NULL operand breaks no rule.
 
-    ``as_of`` defaults to today.  The rules are counted per date key in one
-    scan (partial aggregation leaves at most one row per day per task), and
-    only those per-day counts meet the calendar to judge future dates, so
-    keys missing from the calendar never count as future.
+    ``as_of`` defaults to today.  The rules are counted per store and day in
+    one scan (the till profile), and only those counts meet the calendar to
+    judge future dates, so keys missing from the calendar never count as future.
     """
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    per_day = tx.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("unit_price") <= 0).alias("price"),
-        F.count_if(F.col("quantity") <= 0).alias("qty"),
-        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big"))
     days = dim_date.select("date_id", "full_date").distinct()
     negative_cost = labour.agg(F.count_if(F.col("total_labour_cost") < 0)).scalar()
-    counts = per_day.join(days, "date_id", "left").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("price", "qty", "big")],
+    profile = till_profile(tx, max_line) if profile is None else profile
+    counts = profile.join(days, "date_id", "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+          for name, c in (("price", "bad_price"), ("qty", "bad_qty"), ("big", "big"))],
         F.coalesce(F.sum(F.when(F.col("full_date") > today, F.col("rows"))), F.lit(0))
         .cast("bigint").alias("future")).withColumn("neg", negative_cost)
     return _rows(counts, list(zip(VALUE_ISSUES, ["price", "qty", "neg", "future", "big"])),
@@ -157,7 +177,7 @@ def date_gaps(dim_date: DataFrame, as_written: bool = False) -> DataFrame:
 
 
 def store_coverage(tx: DataFrame, dim_store: DataFrame, dim_date: DataFrame,
-                   as_written: bool = False) -> DataFrame:
+                   as_written: bool = False, profile: DataFrame | None = None) -> DataFrame:
     """Share of weekday trading days on which each store sold anything, lowest first.
 
     Both sides count calendar weekdays (holidays included).  ``as_written=True``
@@ -165,7 +185,8 @@ def store_coverage(tx: DataFrame, dim_store: DataFrame, dim_date: DataFrame,
     included, against weekday calendar rows counted with repeats.
     """
     weekdays = dim_date.filter(F.col("is_weekend") == F.lit(False))
-    store_days = tx.select("store_id", "date_id").filter(F.col("date_id").isNotNull()).distinct()
+    profile = till_profile(tx) if profile is None else profile
+    store_days = profile.select("store_id", "date_id").filter(F.col("date_id").isNotNull())
     if as_written:
         total = weekdays.agg(F.count(F.lit(1))).scalar()
     else:
@@ -182,7 +203,8 @@ def store_coverage(tx: DataFrame, dim_store: DataFrame, dim_date: DataFrame,
 
 
 def labour_sales_sanity(tx: DataFrame, labour: DataFrame, low: float = SANITY_LOW,
-                        high: float = SANITY_HIGH, as_written: bool = False) -> DataFrame:
+                        high: float = SANITY_HIGH, as_written: bool = False,
+                        profile: DataFrame | None = None) -> DataFrame:
     """Store-days whose labour cost is implausibly high or low against the day's sales.
 
     Both facts are summed to store-day before they meet.  ``as_written=True``
@@ -190,8 +212,9 @@ def labour_sales_sanity(tx: DataFrame, labour: DataFrame, low: float = SANITY_LO
     so scaled labour by the line count and sales by the labour row count.
     """
     keyed = F.col("store_id").isNotNull() & F.col("date_id").isNotNull()
-    sales = (tx.filter(keyed).groupBy("store_id", "date_id")
-             .agg(sum_line_values().alias("S"), F.count(F.lit(1)).alias("N")))
+    profile = till_profile(tx) if profile is None else profile
+    sales = profile.filter(keyed).select(
+        "store_id", "date_id", from_cents(F.col("cents")).alias("S"), F.col("rows").alias("N"))
     cost = (labour.filter(keyed).groupBy("store_id", "date_id")
             .agg(sum_money(F.col("total_labour_cost")).alias("C"), F.count(F.lit(1)).alias("k")))
     if as_written:
@@ -283,16 +306,21 @@ def quality_gate(results: dict[str, DataFrame], min_coverage: float = MIN_COVERA
 
 
 def run_checks(tx: DataFrame, labour: DataFrame, shrink: DataFrame, dim_date: DataFrame,
-               dim_store: DataFrame, dim_product: DataFrame, as_of=None) -> dict[str, DataFrame]:
-    """The seven validation checks with their defaults, keyed by check name."""
+               dim_store: DataFrame, dim_product: DataFrame, as_of=None,
+               profile: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven validation checks with their defaults, keyed by check name.
+
+    ``profile``, the till profile of ``tx`` when already computed, saves four
+    of the checks their own pass over the till lines.
+    """
     return {
-        "null_profile": null_profile(tx, labour),
+        "null_profile": null_profile(tx, labour, profile=profile),
         "orphan_counts": orphan_counts(tx, shrink, dim_store, dim_product, dim_date),
         "duplicate_counts": duplicate_counts(tx, labour, dim_date),
-        "impossible_values": impossible_values(tx, labour, dim_date, as_of=as_of),
+        "impossible_values": impossible_values(tx, labour, dim_date, as_of=as_of, profile=profile),
         "date_gaps": date_gaps(dim_date),
-        "store_coverage": store_coverage(tx, dim_store, dim_date),
-        "labour_sales_sanity": labour_sales_sanity(tx, labour),
+        "store_coverage": store_coverage(tx, dim_store, dim_date, profile=profile),
+        "labour_sales_sanity": labour_sales_sanity(tx, labour, profile=profile),
     }
 
 

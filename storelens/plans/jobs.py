@@ -175,7 +175,7 @@ def quality_summary(spark, folder):
                                        "fact_labour"))
 
 
-def _checks(spark, folder):
+def _validation_checks(spark, folder):
     tx, labour, shrink, dim_date, dim_store, dim_product = _t(
         spark, folder, "fact_transactions", "fact_labour", "fact_shrinkage", "dim_date",
         "dim_store", "dim_product")
@@ -183,7 +183,7 @@ def _checks(spark, folder):
 
 
 def quality_gate(spark, folder):
-    return quality.quality_gate(_checks(spark, folder))
+    return quality.quality_gate(_validation_checks(spark, folder))
 
 
 # sales and labour KPIs ------------------------------------------------------------

@@ -35,11 +35,17 @@ def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def data_quality_run(spark: SparkSession, folder: str, as_of=CHECK_AS_OF,
                      min_coverage: float = quality.MIN_COVERAGE) -> DataFrame:
-    """Run every validation check, keep each result and the summary, and return the gate."""
+    """Run every validation check, keep each result and the summary, and return the gate.
+
+    The till lines' store-day profile is written first and shared by the four
+    checks that need only it, so the till lines are read three times in all.
+    """
     t = _star(spark, folder)
     out = run_folder(spark, "data_quality_run")
+    profile = write_files(quality.till_profile(t["fact_transactions"]), f"{out}/till_profile")
     checks = quality.run_checks(t["fact_transactions"], t["fact_labour"], t["fact_shrinkage"],
-                                t["dim_date"], t["dim_store"], t["dim_product"], as_of=as_of)
+                                t["dim_date"], t["dim_store"], t["dim_product"], as_of=as_of,
+                                profile=profile)
     written = {name: write_files(df, f"{out}/{name}") for name, df in checks.items()}
     write_files(quality.quality_summary(t["fact_transactions"], t["fact_shrinkage"], t["fact_labour"]),
                 f"{out}/quality_summary")
