@@ -245,3 +245,24 @@ def store_week_scorecard(tx: DataFrame, labour: DataFrame, shrink: DataFrame,
         rounded(K).alias("shrinkage_gbp"),
         rounded(ratio(K, S, 100), 3).alias("shrinkage_pct"),
         F.col("incident_count").cast("bigint").alias("incident_count"))
+
+
+def shrinkage_by_detection(shrink: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Stock loss by how it was detected, per region and calendar month.
+
+    Incidents join the calendar and stores (others drop); texts group as
+    stored, NULL as its own group.  ``share_of_month_pct`` is the method's
+    share of the region's loss that month, from unrounded sums; the window
+    runs over a region-month's few detection methods.
+    """
+    # one row per calendar day: bounded by the trading span, so broadcast
+    months = F.broadcast(dim_date.select("date_id", "year", "month_number").distinct())
+    incidents = (shrink.select("date_id", "store_id", "detected_by", cents(F.col("shrinkage_value")).alias("v"))
+                 .join(months, "date_id").join(dim_store.select("store_id", "region"), "store_id"))
+    grouped = incidents.groupBy("region", "year", "month_number", "detected_by").agg(
+        F.count(F.lit(1)).alias("incident_count"), from_cents(F.sum("v")).alias("K"))
+    month_total = F.sum("K").over(Window.partitionBy("region", "year", "month_number"))
+    return grouped.select(
+        "region", "year", "month_number", "detected_by", "incident_count",
+        rounded(F.col("K")).alias("shrinkage_gbp"),
+        rounded(ratio(F.col("K"), month_total, 100)).alias("share_of_month_pct"))

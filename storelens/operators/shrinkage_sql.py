@@ -152,3 +152,15 @@ SELECT u.store_id, w.year, w.fiscal_week, s.store_name, s.region,
 FROM u JOIN w ON u.date_id = w.date_id JOIN dim_store s ON u.store_id = s.store_id
 GROUP BY ALL
 """
+
+SHRINKAGE_BY_DETECTION_SQL = f"""
+WITH m AS (SELECT DISTINCT date_id, year, month_number FROM dim_date),
+g AS (SELECT s.region, m.year, m.month_number, f.detected_by, count(*) AS incident_count,
+             sum(f.shrinkage_value) AS K
+      FROM fact_shrinkage f JOIN m ON f.date_id = m.date_id JOIN dim_store s ON f.store_id = s.store_id
+      GROUP BY ALL)
+SELECT region, year, month_number, detected_by, incident_count, {money('K')} AS shrinkage_gbp,
+       {rounded_ratio('K', 'sum(K) OVER (PARTITION BY region, year, month_number)', 100, 2)}
+           AS share_of_month_pct
+FROM g
+"""

@@ -288,6 +288,10 @@ def shrinkage_rate_as_written(spark, folder):
                                                    "fact_shrinkage", "dim_date", "dim_store"))
 
 
+def shrinkage_by_detection(spark, folder):
+    return shrinkage.shrinkage_by_detection(*_t(spark, folder, "fact_shrinkage", "dim_date", "dim_store"))
+
+
 def region_month_loss_rate(spark, folder):
     return shrinkage.region_month_loss_rate(*_t(spark, folder, "fact_transactions", "fact_shrinkage",
                                                 "dim_date", "dim_store"))

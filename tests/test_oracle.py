@@ -17,6 +17,7 @@ CASES = {
     "trading_days": (jobs.trading_days, calendar_sql.TRADING_DAYS_SQL),
     "week_anchors": (jobs.week_anchors, calendar_sql.WEEK_ANCHORS_SQL),
     "calendar_rebuild": (jobs.calendar_rebuild, calendar_sql.CALENDAR_REBUILD_SQL),
+    "shrinkage_by_detection": (jobs.shrinkage_by_detection, shrinkage_sql.SHRINKAGE_BY_DETECTION_SQL),
     "line_values": (jobs.line_values, derive_sql.LINE_VALUES_SQL),
     "product_bands": (jobs.product_bands, derive_sql.PRODUCT_BANDS_SQL),
     "labour_costing": (jobs.labour_costing, derive_sql.LABOUR_COSTING_SQL),
