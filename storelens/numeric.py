@@ -22,11 +22,6 @@ MONEY = "decimal(38,2)"
 _WIDE = "decimal(18,2)"
 
 
-def line_value(quantity: str = "quantity", price: str = "unit_price") -> Column:
-    """Exact value of one line: quantity times price (NULL if either is NULL)."""
-    return F.col(quantity) * F.col(price)
-
-
 def cents(col: Column) -> Column:
     """A two-place decimal as a whole number of pence (a long), exactly."""
     return (col * F.lit(100).cast("decimal(3,0)")).cast("long")
@@ -77,10 +72,6 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast(_WIDE), count.cast("decimal(18,0)"))
 
 
-def as_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def round_double(col: Column, places: int = 2) -> Column:
     """Round a double half away from zero by its decimal value to 10 places.
 

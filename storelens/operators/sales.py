@@ -23,12 +23,6 @@ def daily_store_sales(tx: DataFrame) -> DataFrame:
         sum_line_values().alias("sales"), F.count(F.lit(1)).alias("lines"))
 
 
-def daily_store_labour(labour: DataFrame) -> DataFrame:
-    """(store_id, date_id, labour_cost, hours): labour per store and day, NULLs ignored."""
-    return labour.groupBy("store_id", "date_id").agg(
-        sum_money(F.col("total_labour_cost")).alias("labour_cost"), F.sum("hours_worked").alias("hours"))
-
-
 def daily_store_loss(shrink: DataFrame) -> DataFrame:
     """(store_id, date_id, loss, units, incidents): stock loss per store and day."""
     return shrink.groupBy("store_id", "date_id").agg(

@@ -22,6 +22,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(folder, name))
 
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]

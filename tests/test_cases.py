@@ -169,3 +169,10 @@ def test_fiscal_weeks_match_a_day_by_day_count(spark):
     got = {r.full_date: (r.fiscal_year, r.fiscal_week)
            for r in fiscal_week_reset(calendar(spark, str(start), str(end))).collect()}
     assert got == want
+
+
+def test_fiscal_columns_on_any_dated_table(spark):
+    from storelens.functions.calendar import with_fiscal_week
+    days = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2025, 1, 5),)], "full_date date")
+    got = _by(with_fiscal_week(days).select("full_date", "fiscal_year", "fiscal_week"), "full_date")
+    assert got == [(dt.date(2024, 1, 1), 2023, 53), (dt.date(2025, 1, 5), 2025, 1)]
