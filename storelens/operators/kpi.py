@@ -220,13 +220,16 @@ def approx_transaction_overview(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_weekly_product_reach(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
                                 rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct products sold per store and fiscal week, with exact line counts."""
-    lines = (tx.select("store_id", "date_id", "product_id")
-             .join(calendar_days(dim_date), "date_id")
-             .join(dim_store.select("store_id"), "store_id"))
-    return lines.groupBy("store_id", "year", "fiscal_week").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("products_sold"))
+    """Approximate distinct products sold per store and fiscal week, with exact line counts.
+
+    The calendar is broadcast into the scan stage; the sketches merge in the
+    partial aggregation; unknown stores are dropped after aggregating, so the
+    store join sees store-weeks, not lines.
+    """
+    weekly = weekly_totals(tx, dim_date, {
+        "line_count": F.count(F.lit(1)),
+        "products_sold": F.approx_count_distinct("product_id", rsd).cast("double")})
+    return weekly.join(dim_store.select("store_id"), "store_id", "left_semi")
 
 
 def price_quantity_profile(tx: DataFrame) -> DataFrame:
@@ -257,12 +260,14 @@ def promotion_share(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
 
     Lines join the calendar, stores and products (unmatched lines drop); a
     line with an unknown promotion flag counts in net sales but not as
-    promoted.  The calendar is broadcast inside the scan stage and the sums
-    are partially aggregated before the one shuffle by store, week and category.
+    promoted.  Lines are first summed per store, day and product, so the
+    dimension joins see those sums rather than single lines.
     """
-    lines = (tx.select("date_id", "store_id", "product_id", line_cents().alias("v"),
-                       F.when(F.col("is_promotion"), line_cents()).alias("pv"))
-             .join(fiscal_weeks(dim_date), "date_id")
+    sums = (tx.select("date_id", "store_id", "product_id", line_cents().alias("v"),
+                      F.when(F.col("is_promotion"), line_cents()).alias("pv"))
+            .groupBy("store_id", "date_id", "product_id")
+            .agg(F.sum("v").alias("v"), F.sum("pv").alias("pv")))
+    lines = (sums.join(fiscal_weeks(dim_date), "date_id")
              .join(dim_store.select("store_id"), "store_id")
              .join(dim_product.select("product_id", "category"), "product_id"))
     grouped = lines.groupBy("store_id", "year", "fiscal_week", "category").agg(
@@ -278,13 +283,15 @@ def promotion_share(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
 def hourly_sales_profile(tx: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Net sales and lines by store format and hour of day, with each hour's share of the format.
 
-    The share's denominator is a window over the format's hourly rows (at
-    most 24 per format), after the lines are already aggregated.
+    Lines are summed per store and hour before meeting the store list; the
+    share's denominator is a window over the format's hourly rows (one per
+    hour of day).
     """
-    lines = tx.select("store_id", "transaction_hour", line_cents().alias("v")).join(
-        dim_store.select("store_id", "store_format"), "store_id")
+    per_store = tx.groupBy("store_id", "transaction_hour").agg(
+        F.sum(line_cents()).alias("v"), F.count(F.lit(1)).alias("n"))
+    lines = per_store.join(dim_store.select("store_id", "store_format"), "store_id")
     hourly = lines.groupBy("store_format", "transaction_hour").agg(
-        from_cents(F.sum("v")).alias("S"), F.count(F.lit(1)).alias("line_count"))
+        from_cents(F.sum("v")).alias("S"), F.sum("n").alias("line_count"))
     format_total = F.sum("S").over(Window.partitionBy("store_format"))
     return hourly.select(
         "store_format", "transaction_hour", rounded(F.col("S")).alias("net_sales"), "line_count",
