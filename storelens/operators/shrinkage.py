@@ -214,13 +214,20 @@ def _stacked_facts(tx: DataFrame, labour: DataFrame | None, shrink: DataFrame) -
 
 def region_month_loss_rate(tx: DataFrame, shrink: DataFrame, dim_date: DataFrame,
                            dim_store: DataFrame) -> DataFrame:
-    """Monthly net sales, stock loss and loss rate per region (months in either fact)."""
+    """Monthly net sales, stock loss and loss rate per region (months in either fact).
+
+    Both facts are stacked and summed per store and month (the calendar is
+    broadcast into the scan stage) before meeting the store list, so a store
+    list too large to broadcast is joined to store-months, not to lines.
+    """
     # one row per calendar day: bounded by the trading span, so broadcast
     months = F.broadcast(dim_date.select("date_id", "year", "month_number").distinct())
-    stacked = (_stacked_facts(tx, None, shrink).join(months, "date_id")
-               .join(dim_store.select("store_id", "region"), "store_id"))
-    grouped = stacked.groupBy("region", "year", "month_number").agg(
-        from_cents(F.sum("sales")).alias("S"), from_cents(F.sum("loss")).alias("K"))
+    per_store = (_stacked_facts(tx, None, shrink).join(months, "date_id")
+                 .groupBy("store_id", "year", "month_number")
+                 .agg(F.sum("sales").alias("sales"), F.sum("loss").alias("loss")))
+    grouped = (per_store.join(dim_store.select("store_id", "region"), "store_id")
+               .groupBy("region", "year", "month_number")
+               .agg(from_cents(F.sum("sales")).alias("S"), from_cents(F.sum("loss")).alias("K")))
     S, K = F.col("S"), F.col("K")
     return grouped.select(
         "region", "year", "month_number",
