@@ -138,15 +138,22 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 
 
 def shrinkage_by_cause(shrink: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Monthly stock loss by region and cause, ranked within each region by total."""
-    months = dim_date.select("date_id", "month_name", "year").distinct()
-    incidents = (shrink.select("date_id", "store_id", "cause_code", "shrinkage_value")
+    """Monthly stock loss by region and cause, ranked within each region by total.
+
+    Incidents are summed per store, month and cause before meeting the store
+    list; the rank window runs over one region's (cause, month) rows.
+    """
+    # one row per calendar day: bounded by the trading span, so broadcast
+    months = F.broadcast(dim_date.select("date_id", "month_name", "year").distinct())
+    per_store = (shrink.select("date_id", "store_id", "cause_code", cents(F.col("shrinkage_value")).alias("v"))
                  .join(months, "date_id")
-                 .join(dim_store.select("store_id", "region"), "store_id"))
-    grouped = incidents.groupBy("region", "cause_code", "month_name", "year").agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        sum_money(F.col("shrinkage_value")).alias("total"),
-        F.count("shrinkage_value").alias("valued"))
+                 .groupBy("store_id", "cause_code", "month_name", "year")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.count("v").alias("valued")))
+    grouped = (per_store.join(dim_store.select("store_id", "region"), "store_id")
+               .groupBy("region", "cause_code", "month_name", "year").agg(
+                   F.sum("n").alias("incident_count"),
+                   from_cents(F.sum("v")).alias("total"),
+                   F.sum("valued").alias("valued")))
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("total").desc_nulls_last()))
     return grouped.select(
         "region", "cause_code", "month_name", "year", "incident_count",
@@ -260,14 +267,18 @@ def shrinkage_by_detection(shrink: DataFrame, dim_date: DataFrame, dim_store: Da
     Incidents join the calendar and stores (others drop); texts group as
     stored, NULL as its own group.  ``share_of_month_pct`` is the method's
     share of the region's loss that month, from unrounded sums; the window
-    runs over a region-month's few detection methods.
+    runs over a region-month's few detection methods.  Incidents are summed
+    per store, month and method before meeting the store list.
     """
     # one row per calendar day: bounded by the trading span, so broadcast
     months = F.broadcast(dim_date.select("date_id", "year", "month_number").distinct())
-    incidents = (shrink.select("date_id", "store_id", "detected_by", cents(F.col("shrinkage_value")).alias("v"))
-                 .join(months, "date_id").join(dim_store.select("store_id", "region"), "store_id"))
-    grouped = incidents.groupBy("region", "year", "month_number", "detected_by").agg(
-        F.count(F.lit(1)).alias("incident_count"), from_cents(F.sum("v")).alias("K"))
+    per_store = (shrink.select("date_id", "store_id", "detected_by", cents(F.col("shrinkage_value")).alias("v"))
+                 .join(months, "date_id")
+                 .groupBy("store_id", "year", "month_number", "detected_by")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")))
+    grouped = (per_store.join(dim_store.select("store_id", "region"), "store_id")
+               .groupBy("region", "year", "month_number", "detected_by")
+               .agg(F.sum("n").alias("incident_count"), from_cents(F.sum("v")).alias("K")))
     month_total = F.sum("K").over(Window.partitionBy("region", "year", "month_number"))
     return grouped.select(
         "region", "year", "month_number", "detected_by", "incident_count",
