@@ -57,3 +57,9 @@ def test_catalog_layers_exist(spark, scratch):
     names = {d.name for d in spark.catalog.listDatabases()}
     assert {"bronze", "silver", "gold"} <= names
     assert spark.catalog.tableExists("bronze.pos_feed")
+
+
+def test_work_root_is_the_checkpoint_folder(spark):
+    from storelens.session import work_root
+    folder = spark.sparkContext.getCheckpointDir()
+    assert work_root(spark) == folder.rstrip("/")
