@@ -84,21 +84,29 @@ def rolling_zscores(baseline: DataFrame, min_history: int = 4) -> DataFrame:
         round_double(z).alias("z_score"))
 
 
-def shrinkage_alerts(scores: DataFrame, bands: tuple[float, float, float] = ALERT_BANDS) -> DataFrame:
-    """Label scored weeks far above or below their baseline, on the rounded z-score."""
+def label_alerts(scores: DataFrame, bands: tuple[float, float, float] = ALERT_BANDS) -> DataFrame:
+    """Every scored week in the alert layout, ``alert_level`` NULL where no alert is due.
+
+    The rounded z-score decides: CRITICAL, HIGH, ELEVATED on the high side,
+    UNUSUALLY LOW on the low side.
+    """
     elevated, high, critical = bands
     z = F.col("z_score")
     level = (F.when(z >= critical, "CRITICAL").when(z >= high, "HIGH")
              .when(z >= elevated, "ELEVATED").when(z <= -elevated, "UNUSUALLY LOW"))
-    labelled = scores.withColumn("alert_level", level).filter(F.col("alert_level").isNotNull())
-    return labelled.select(
+    return scores.select(
         "store_id", "year", "fiscal_week", "store_name", "region",
         F.col("shrinkage_value").alias("this_week_gbp"),
         F.col("baseline_avg").alias("normal_gbp"),
         round_double(F.col("shrinkage_value") - F.col("baseline_avg")).alias("variance_vs_baseline_gbp"),
         "z_score",
         F.col("weeks_of_history").alias("baseline_weeks"),
-        "alert_level")
+        level.alias("alert_level"))
+
+
+def shrinkage_alerts(scores: DataFrame, bands: tuple[float, float, float] = ALERT_BANDS) -> DataFrame:
+    """Label scored weeks far above or below their baseline, on the rounded z-score; others drop."""
+    return label_alerts(scores, bands).filter(F.col("alert_level").isNotNull())
 
 
 def history_zscore_alerts(weekly: DataFrame, bands: tuple[float, float, float] = ALERT_BANDS) -> DataFrame:

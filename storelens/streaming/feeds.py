@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
+from storelens.numeric import cents, from_cents
 from storelens.operators import shrinkage
 from storelens.schemas import FACT_SHRINKAGE, POS_FEED
+from storelens.sources.changelog import ChangeLogTable
 from storelens.sources.conform import date_key, transaction_number
-from storelens.sources.versioned import VersionedTable
-from storelens.streaming.merge import versioned_merge
 from storelens.streaming.runner import file_stream, run_available
 
 
@@ -60,46 +60,35 @@ def shrinkage_alerts_stream(spark: SparkSession, landing: str, dim_date: DataFra
                             checkpoint: str) -> DataFrame:
     """Keep rolling-baseline stock-loss alerts current as incidents land.
 
-    Each micro-batch adds its incidents to the weekly loss table, then
-    rescores only the stores it touched (a late incident can move that
-    week's total and the baselines of the twelve weeks after it) and
-    replaces those stores' alerts.  Returns the current alert table.
+    Weekly loss per store lives in the checkpointed state store; each
+    micro-batch logs only the store-weeks it changed.  The stores it touched
+    are then rescored over their whole weekly history (a late incident can
+    move its week's total and the baselines of the twelve weeks after it),
+    and every scored week of those stores is logged with its label, a NULL
+    label withdrawing an earlier alert.  Returns the current alerts.
     """
     weeks = calendar_days(dim_date).select("date_id", "year", "fiscal_week")
     stores = dim_store.select("store_id", "store_name", "region")
     incidents = (file_stream(spark, landing, FACT_SHRINKAGE)
                  .join(weeks, "date_id").join(stores, "store_id"))
     keys = ["store_id", "year", "fiscal_week"]
-    weekly_table = VersionedTable(spark, weekly_root)
-    alert_table = VersionedTable(spark, alerts_root)
-
-    def merge_weeks(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        part = batch.groupBy(*keys, "store_name", "region").agg(
-            F.sum("shrinkage_value").cast("decimal(38,2)").alias("shrinkage_value"),
-            F.sum("shrinkage_units").cast("bigint").alias("shrinkage_units"),
-            F.count(F.lit(1)).alias("incident_count"))
-        if previous is None:
-            return part
-        return previous.unionByName(part).groupBy(*keys, "store_name", "region").agg(
-            F.sum("shrinkage_value").cast("decimal(38,2)").alias("shrinkage_value"),
-            F.sum("shrinkage_units").cast("bigint").alias("shrinkage_units"),
-            F.sum("incident_count").cast("bigint").alias("incident_count"))
-
-    add_week = versioned_merge(weekly_table, merge_weeks)
+    totals = incidents.groupBy(*keys, "store_name", "region").agg(
+        F.sum(cents(F.col("shrinkage_value"))).alias("cents"),
+        F.sum("shrinkage_units").alias("units"), F.count(F.lit(1)).alias("incidents"))
+    changed = totals.select(*keys, "store_name", "region",
+                            from_cents(F.col("cents")).alias("shrinkage_value"),
+                            F.col("units").cast("bigint").alias("shrinkage_units"),
+                            F.col("incidents").cast("bigint").alias("incident_count"))
+    weekly_log = ChangeLogTable(spark, weekly_root, keys)
+    alert_log = ChangeLogTable(spark, alerts_root, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_week(batch, batch_id)
-        weekly = weekly_table.read(batch_id)
+        weekly_log.write(batch, batch_id)
         touched = batch.select("store_id").distinct()
-        rescored = shrinkage.shrinkage_alerts(shrinkage.rolling_zscores(
-            shrinkage.rolling_baseline(weekly.join(touched, "store_id", "left_semi"))))
-        before = alert_table.latest(before=batch_id)
-        if before is None:
-            alerts = rescored
-        else:
-            alerts = (alert_table.read(before).join(touched, "store_id", "left_anti")
-                      .unionByName(rescored))
-        alert_table.commit(alerts, batch_id)
-
-    run_available(incidents.writeStream.foreachBatch(apply), checkpoint, "shrinkage_alerts")
-    return alert_table.read()
+        history = weekly_log.read().join(touched, "store_id", "left_semi")
+        labels = shrinkage.label_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(history)))
+        alert_log.write(labels, batch_id)
+
+    run_available(changed.writeStream.outputMode("update").foreachBatch(apply), checkpoint,
+                  "shrinkage_alerts")
+    return alert_log.read().filter(F.col("alert_level").isNotNull())
