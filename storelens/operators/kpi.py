@@ -8,10 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.calendar import calendar_days
 from storelens.numeric import (from_cents, line_cents, mean_of, money, ratio, rounded,
-                               sum_line_values)
-from storelens.numeric import sum_money
+                               sum_line_values, sum_money)
 from storelens.operators.sales import daily_store_sales, fiscal_weeks, store_names, weekly_totals
 
 LABOUR_LOW = 0.08
@@ -22,9 +20,10 @@ def weekly_store_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame)
     """Net sales, selling days and average daily sales per fiscal week, store name and region.
 
     Stores that share a name and region merge, as the report groups by the
-    stored texts.
+    stored texts.  Lines are summed per store and day first; the calendar and
+    store names meet those sums, and the distinct day count runs over them.
     """
-    daily = daily_store_sales(tx).join(calendar_days(dim_date), "date_id")
+    daily = daily_store_sales(tx).join(fiscal_weeks(dim_date), "date_id")
     named = daily.join(store_names(dim_store), "store_id")
     weekly = named.groupBy("fiscal_week", "year", "store_name", "region").agg(
         money(F.sum("sales")).alias("net_sales"),
