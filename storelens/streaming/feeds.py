@@ -79,8 +79,10 @@ def shrinkage_alerts_stream(spark: SparkSession, landing: str, dim_date: DataFra
                             from_cents(F.col("cents")).alias("shrinkage_value"),
                             F.col("units").cast("bigint").alias("shrinkage_units"),
                             F.col("incidents").cast("bigint").alias("incident_count"))
-    weekly_log = ChangeLogTable(spark, weekly_root, keys)
-    alert_log = ChangeLogTable(spark, alerts_root, keys)
+    weekly_log = ChangeLogTable(spark, weekly_root, keys, changed.schema)
+    alert_schema = shrinkage.label_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(
+        spark.createDataFrame([], changed.schema)))).schema
+    alert_log = ChangeLogTable(spark, alerts_root, keys, alert_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         weekly_log.write(batch, batch_id)

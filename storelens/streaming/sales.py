@@ -29,7 +29,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, target_root: str
         F.sum(line_cents()).alias("cents"), F.count(F.lit(1)).alias("line_count"))
     changed = totals.select("store_id", "date_id", from_cents(F.col("cents")).alias("net_sales"),
                             "line_count")
-    target = ChangeLogTable(spark, target_root, ["store_id", "date_id"])
+    target = ChangeLogTable(spark, target_root, ["store_id", "date_id"], changed.schema)
     run_available(changed.writeStream.outputMode("update").foreachBatch(target.write), checkpoint,
                   "daily_store_sales")
     return target.read()
@@ -74,7 +74,11 @@ def quality_counts_stream(spark: SparkSession, landing: str, dim_date: DataFrame
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(versioned_merge(target, as_rows))
     run_available(writer, checkpoint, "quality_counts")
-    return target.read()
+    current = target.read()
+    if current is None:
+        # nothing has landed yet: every rule has zero violations
+        current = spark.createDataFrame([(rule, 0) for rule in QUALITY_RULES], "rule string, violations bigint")
+    return current
 
 
 def sale_time(date_key: str = "date_id", hour: str = "transaction_hour"):
@@ -123,7 +127,7 @@ def weekly_sales_merge_stream(spark: SparkSession, landing: str, dim_date: DataF
         F.collect_set("date_id").alias("sale_dates"))
     changed = totals.select(*keys, from_cents(F.col("cents")).alias("net_sales"),
                             F.size("sale_dates").cast("bigint").alias("trading_days"), "line_count")
-    target = ChangeLogTable(spark, target_root, keys)
+    target = ChangeLogTable(spark, target_root, keys, changed.schema)
     run_available(changed.writeStream.outputMode("update").foreachBatch(target.write), checkpoint,
                   "weekly_sales_merge")
     return target.read()

@@ -124,3 +124,14 @@ def test_watermark_drops_lines_for_closed_hours(spark, scratch):
     got = sales.hourly_sales_watermarked(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", "1 day")
     assert [(r.net_sales, r.line_count) for r in got.orderBy("hour_start").collect()] == [
         (Decimal("1.00"), 1)]
+
+
+def test_streams_with_nothing_landed_are_empty(spark, scratch):
+    landing = f"{scratch}/in"
+    lines(spark, []).write.parquet(landing)  # one file with no rows
+    daily = sales.daily_store_sales_stream(spark, landing, f"{scratch}/d", f"{scratch}/c1")
+    counts = dict(sales.quality_counts_stream(
+        spark, landing, calendar(spark, "2024-01-01", "2024-01-02"), stores(spark, 1),
+        products(spark, [(1, "A", "C", "S", "1.00")]), f"{scratch}/q", f"{scratch}/c2").collect())
+    assert daily.count() == 0
+    assert set(counts.values()) == {0} and len(counts) == 9
