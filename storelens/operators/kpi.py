@@ -170,17 +170,19 @@ def top_products(tx: DataFrame, dim_product: DataFrame, n: int = 20) -> DataFram
 
     Lines are summed per product id first (one scan, at most one row per
     product per task); the share's denominator, all lines including unknown
-    products, comes from those same sums.  Only the ``n`` best groups are
+    products, is a window total over those per-product sums (one row per
+    product id, so the window stays small).  Only the ``n`` best groups are
     ranked: every group with larger sales sorts before a returned row, so
     ranks on the cut equal ranks over all groups.
     """
     per_product = tx.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
-    total = per_product.agg(from_cents(F.sum("cents"))).scalar()
-    groups = (per_product.join(dim_product.select("product_id", "product_name", "category", "subcategory"),
-                               "product_id")
+    with_total = per_product.withColumn("all_cents", F.sum("cents").over(Window.partitionBy()))
+    groups = (with_total.join(dim_product.select("product_id", "product_name", "category", "subcategory"),
+                              "product_id")
               .groupBy("product_name", "category", "subcategory")
-              .agg(F.sum("units").cast("bigint").alias("total_units"), from_cents(F.sum("cents")).alias("T")))
+              .agg(F.sum("units").cast("bigint").alias("total_units"), from_cents(F.sum("cents")).alias("T"),
+                   from_cents(F.max("all_cents")).alias("total")))
     top = groups.orderBy(F.col("T").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
                          F.col("category").asc_nulls_last(),
                          F.col("subcategory").asc_nulls_last()).limit(n)
@@ -189,7 +191,7 @@ def top_products(tx: DataFrame, dim_product: DataFrame, n: int = 20) -> DataFram
         "product_name", "category", "subcategory", "total_units",
         rounded(F.col("T")).alias("total_sales"),
         rank.cast("int").alias("sales_rank"),
-        rounded(ratio(F.col("T"), total, 100)).alias("pct_of_total_sales"))
+        rounded(ratio(F.col("T"), F.col("total"), 100)).alias("pct_of_total_sales"))
 
 
 def transaction_overview(tx: DataFrame) -> DataFrame:
