@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.draws import md5_prefix, uniform
+from storelens.session import work_root
 
 def _cut(counts: DataFrame, need: Column) -> Column:
     """The first bucket at which the running row count reaches ``need``, and the rows before it.
@@ -32,13 +33,17 @@ def sample_cap(df: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
     cut's top 32 hash bits are ever ordered together, and a heavily repeated
     row is still one row there.  Copies are expanded again at the end.  The
     result depends only on the table's content, ``n`` and ``seed``.
+
+    The hashed distinct rows feed two cut searches and the final pick, so
+    they are computed once and checkpointed to the shared checkpoint folder.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    work_root(df.sparkSession)
     keyed = distinct.select(*cols, "_copies", h.alias("_h")).select(
         "*", F.shiftright("_h", 48).alias("_b1"),
-        F.shiftright("_h", 32).bitwiseAND(F.lit(0xFFFF)).alias("_b2"))
+        F.shiftright("_h", 32).bitwiseAND(F.lit(0xFFFF)).alias("_b2")).checkpoint()
 
     first = _cut(keyed.groupBy(F.col("_b1").alias("_bucket"))
                  .agg(F.sum("_copies").alias("_in_bucket")), F.lit(n))
