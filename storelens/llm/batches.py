@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 from storelens.session import work_root
 from storelens.sources.catalog import write_files
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+
+def bounded(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the session's Arrow batches to ``BATCH_BYTES``.
+
+    Batches are otherwise counted in rows, and ten thousand long texts at a
+    time would fill the memory of executors and their Python workers.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,

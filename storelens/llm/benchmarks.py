@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import row_key, slices, staged
+from storelens.llm.batches import bounded, row_key, slices, staged
 from storelens.sources.tables import read_table
 
 #: One edit is allowed for so many characters of an item.
@@ -117,7 +117,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                                                 [pa.int64()] * 3 + [pa.int32()] * 2)],
                 names=["doc_id", "doc_key", "item_id", "edits", "allowed_edits"])
 
-    return docs.select("doc_id", row_key().alias("doc_key"), "text").mapInArrow(search, _MATCH)
+    return bounded(docs).select("doc_id", row_key().alias("doc_key"), "text").mapInArrow(search, _MATCH)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def _one_line(role: str) -> str:
+    """A role must end where its line does, so line breaks in it are written as ``%0A``."""
+    return role.replace("%", "%25").replace("\n", "%0A")
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(content: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -79,7 +84,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 conv, turn, role, text = (c.to_pylist() for c in batch.slice(at, 1000).columns)
-                heads = tokenizer.encode_batch([escape(r or "").replace("\n", "\\n") + "\n" for r in role],
+                heads = tokenizer.encode_batch([_one_line(escape(r or "")) + "\n" for r in role],
                                                add_special_tokens=False)
                 bodies = tokenizer.encode_batch([escape(t or "") for t in text], add_special_tokens=False)
                 rows = []
@@ -143,7 +148,7 @@ def conversation_digests(formatted: DataFrame, tokenizer_file: str) -> DataFrame
                 role, _, text = inner.partition("\n")
                 loss = unescape(masked[i])
                 state[1] += 1
-                state[2].update(f"{unescape(role.replace('\\n', '\n'))}\n{unescape(text)}\n".encode())
+                state[2].update(f"{unescape(role.replace('%0A', '\n').replace('%25', '%'))}\n{unescape(text)}\n".encode())
                 state[3] += len(loss)
                 state[4].update(loss.encode())
                 state[5] += len(TURN_START) + len(inner) + len(TURN_END) + len(tail)

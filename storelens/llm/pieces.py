@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storelens.llm.batches import SLICE_BYTES, slices
+from storelens.llm.batches import SLICE_BYTES, bounded, slices
 from storelens.sources.tables import read_table
 
 SPACE = "▁"
@@ -37,7 +37,7 @@ N_BEST = 3
 #: Longer words are segmented one at a time.
 _WIDE = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLOTS = 21
+_SLOTS = 20
 
 _CHANGES = pa.list_(pa.struct([("word", pa.int32()), ("token_ids", pa.list_(pa.int32()))]))
 _ENCODED = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.list_(pa.int32()),
@@ -80,7 +80,7 @@ class Vocabulary:
         second piece, which then is only found by the slower way.
         """
         self.hashes = np.zeros(1 << _SLOTS, np.uint64)
-        self.ids, self.scores = np.zeros(1 << _SLOTS, np.int32), np.full(1 << _SLOTS, -np.inf)
+        self.ids, self.scores = np.zeros(1 << _SLOTS, np.int32), np.zeros(1 << _SLOTS, np.float32)
         for piece, (i, score) in self.pieces.items():
             h = 0
             for c in piece:
@@ -282,7 +282,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_best: int = N_BEST) ->
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.select("doc_id", "text").mapInArrow(encode, from_arrow_schema(pa.schema(list(_ENCODED.items()))))
+    return bounded(docs).select("doc_id", "text").mapInArrow(encode, from_arrow_schema(pa.schema(list(_ENCODED.items()))))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import staged
+from storelens.llm.batches import bounded, staged
 from storelens.sources.tables import read_table
 
 #: Most labelled rows the classifier is fitted on; scoring and pooling cover all rows.
@@ -211,7 +211,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     probability, kept``.
     """
     log_odds = _log_odds_udf(docs.sparkSession, train(docs, labels))
-    return judge(staged(docs.select("doc_id", F.col("source").alias("site"),
+    return judge(staged(bounded(docs).select("doc_id", F.col("source").alias("site"),
                                     F.col("lang").alias("section"),
                                     log_odds("text").alias("log_odds")), "document_scores"))
 
@@ -223,7 +223,7 @@ def keep_fit_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     which is cheaper than moving every text to meet its verdict.
     """
     log_odds = _log_odds_udf(docs.sparkSession, train(docs, labels))
-    scored = docs.select(F.struct("*").alias("_row"), F.col("source").alias("site"),
+    scored = bounded(docs).select(F.struct("*").alias("_row"), F.col("source").alias("site"),
                          F.col("lang").alias("section"), log_odds("text").alias("log_odds"))
     return judge(scored).where("kept").select("_row.*")
 

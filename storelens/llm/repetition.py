@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storelens.llm.batches import slices, text_bytes
+from storelens.llm.batches import bounded, slices, text_bytes
 from storelens.sources.tables import read_table
 
 #: A document fails if more than this share of its word characters lies in repeated windows of n words.
@@ -124,7 +124,7 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(found[c], t) for c, t in list(_COLUMNS.items())[1:])],
                 names=list(_COLUMNS))
 
-    return docs.select("doc_id", "text").mapInArrow(rules, from_arrow_schema(pa.schema(list(_COLUMNS.items()))))
+    return bounded(docs).select("doc_id", "text").mapInArrow(rules, from_arrow_schema(pa.schema(list(_COLUMNS.items()))))
 
 
 def repetition_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import row_key, slices, staged, text_bytes
+from storelens.llm.batches import bounded, row_key, slices, staged, text_bytes
 from storelens.llm.components import components
 from storelens.sources.tables import read_table
 
@@ -140,7 +140,7 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
                  pa.array(fingerprints_of(text_bytes(batch, "text"), size))],
                 names=["doc_id", "doc_key", "fingerprint"])
 
-    return (docs.select("doc_id", row_key().alias("doc_key"), "text")
+    return (bounded(docs).select("doc_id", row_key().alias("doc_key"), "text")
             .mapInArrow(compute, "doc_id bigint, doc_key bigint, fingerprint bigint"))
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storelens.llm.batches import row_key, slices, staged, text_bytes
+from storelens.llm.batches import bounded, row_key, slices, staged, text_bytes
 from storelens.sources.tables import read_table
 
 #: Strings of so many bytes are removed when they repeat.
@@ -42,7 +42,7 @@ PIECE = 4 << 20
 #: Stretches are dealt out to so many groups, which are merged one at a time.
 GROUPS = 1 << 14
 #: Bytes of stretches that a task collects before it sends a sorted run for each group.
-RUN_BYTES = 32 << 20
+RUN_BYTES = 8 << 20
 
 _STRETCH = {"doc_key": pa.int64(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int64(), "content": pa.int64()}
 _RUN = {"group": pa.int32(), "shared": pa.binary(), "sizes": pa.binary(), "rest": pa.binary(), "places": pa.binary()}
@@ -277,7 +277,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept``, the remaining bytes.  Rows with the same id and text are copies
     of each other like any others.
     """
-    keyed = docs.select("doc_id", row_key().alias("doc_key"), "text")
+    keyed = bounded(docs).select("doc_id", row_key().alias("doc_key"), "text")
     spans = staged(repeated_spans(keyed).groupBy("doc_key").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated_spans")
 

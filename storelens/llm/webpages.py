@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import slices, staged
+from storelens.llm.batches import bounded, slices, staged
 from storelens.sources.tables import read_table
 
 #: A node must stand on so many of a host's pages before its text can count as constant.
@@ -245,7 +245,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         yield _rows(current)
 
     schema = "host string, template string"
-    return (pages.select(_host().alias("host"), "html").mapInArrow(induce, schema)
+    return (bounded(pages).select(_host().alias("host"), "html").mapInArrow(induce, schema)
             .repartition("host").sortWithinPartitions("host").mapInArrow(combine, schema))
 
 
