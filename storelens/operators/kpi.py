@@ -169,23 +169,26 @@ def top_products(tx: DataFrame, dim_product: DataFrame, n: int = 20) -> DataFram
     """The top ``n`` product names by net sales, with units, rank and share of all sales.
 
     Lines are summed per product id first (one scan, at most one row per
-    product per task); the share's denominator, all lines including unknown
-    products, is a window total over those per-product sums (one row per
-    product id, so the window stays small).  Only the ``n`` best groups are
-    ranked: every group with larger sales sorts before a returned row, so
+    product per task).  The share's denominator, all lines including unknown
+    products, is one more grouping set over those sums, in which a product id
+    listed repeatedly counts once.  Only the ``n`` best groups are ranked: every group with larger sales sorts before a returned row, so
     ranks on the cut equal ranks over all groups.
     """
     per_product = tx.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
-    with_total = per_product.withColumn("all_cents", F.sum("cents").over(Window.partitionBy()))
-    groups = (with_total.join(dim_product.select("product_id", "product_name", "category", "subcategory"),
-                              "product_id")
-              .groupBy("product_name", "category", "subcategory")
+    names = ["product_name", "category", "subcategory"]
+    copy = F.row_number().over(Window.partitionBy("product_id").orderBy(*names))
+    products = dim_product.select("product_id", *names, F.lit(1).alias("known"), copy.alias("copy"))
+    once = F.when(F.coalesce("copy", F.lit(1)) == 1, F.col("cents"))
+    groups = (per_product.join(products, "product_id", "left")
+              .groupingSets([["known", *names], []], "known", *names)
               .agg(F.sum("units").cast("bigint").alias("total_units"), from_cents(F.sum("cents")).alias("T"),
-                   from_cents(F.max("all_cents")).alias("total")))
-    top = groups.orderBy(F.col("T").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
-                         F.col("category").asc_nulls_last(),
-                         F.col("subcategory").asc_nulls_last()).limit(n)
+                   from_cents(F.sum(once)).alias("all_sales"), F.grouping("known").alias("is_total")))
+    best = (groups.filter("is_total = 1 or known = 1")
+            .orderBy(F.col("is_total").desc(), F.col("T").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in names])
+            .limit(n + 1))
+    everything = Window.partitionBy()  # over the rows of the report
+    top = best.withColumn("total", F.max(F.when(F.col("is_total") == 1, F.col("all_sales"))).over(everything)).filter("is_total = 0")
     rank = F.rank().over(Window.orderBy(F.col("T").desc_nulls_last()))
     return top.select(
         "product_name", "category", "subcategory", "total_units",
@@ -220,16 +223,18 @@ def approx_transaction_overview(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_weekly_product_reach(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
-                                rsd: float = 0.01) -> DataFrame:
+                                log_size: int = 14) -> DataFrame:
     """Approximate distinct products sold per store and fiscal week, with exact line counts.
 
+    Sketches of 2^``log_size`` buckets err by about 1% and stay small while they hold few products.
+
     The calendar is broadcast into the scan stage; the sketches merge in the
     partial aggregation; unknown stores are dropped after aggregating, so the
     store join sees store-weeks, not lines.
     """
     weekly = weekly_totals(tx, dim_date, {
         "line_count": F.count(F.lit(1)),
-        "products_sold": F.approx_count_distinct("product_id", rsd).cast("double")})
+        "products_sold": F.hll_sketch_estimate(F.hll_sketch_agg("product_id", log_size)).cast("double")})
     return weekly.join(dim_store.select("store_id"), "store_id", "left_semi")
 
 
@@ -261,18 +266,19 @@ def promotion_share(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
 
     Lines join the calendar, stores and products (unmatched lines drop); a
     line with an unknown promotion flag counts in net sales but not as
-    promoted.  Lines are first summed per store, day and product, so the
-    dimension joins see those sums rather than single lines.
+    promoted.  Lines meet the calendar and the products while they are read and
+    are summed at once, so few rows are moved; stores join the sums.
     """
     sums = (tx.select("date_id", "store_id", "product_id", line_cents().alias("v"),
                       F.when(F.col("is_promotion"), line_cents()).alias("pv"))
-            .groupBy("store_id", "date_id", "product_id")
+            .join(F.broadcast(fiscal_weeks(dim_date)), "date_id")
+            .join(dim_product.select("product_id", "category"), "product_id")
+            .groupBy("store_id", "year", "fiscal_week", "category")
             .agg(F.sum("v").alias("v"), F.sum("pv").alias("pv")))
-    lines = (sums.join(fiscal_weeks(dim_date), "date_id")
-             .join(dim_store.select("store_id"), "store_id")
-             .join(dim_product.select("product_id", "category"), "product_id"))
-    grouped = lines.groupBy("store_id", "year", "fiscal_week", "category").agg(
-        from_cents(F.sum("v")).alias("S"), from_cents(F.sum("pv")).alias("P"))
+    stores = dim_store.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    grouped = sums.join(stores, "store_id").select(
+        "store_id", "year", "fiscal_week", "category", from_cents(F.col("v") * F.col("copies")).alias("S"),
+        from_cents(F.col("pv") * F.col("copies")).alias("P"))
     S, P = F.col("S"), F.col("P")
     return grouped.select(
         "store_id", "year", "fiscal_week", "category",

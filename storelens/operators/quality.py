@@ -178,7 +178,7 @@ def date_gaps(dim_date: DataFrame, as_written: bool = False) -> DataFrame:
 
 def store_coverage(tx: DataFrame, dim_store: DataFrame, dim_date: DataFrame,
                    as_written: bool = False, profile: DataFrame | None = None) -> DataFrame:
-    """Share of weekday trading days on which each store sold anything, lowest first.
+    """Share of weekday trading days on which each store sold anything.
 
     Both sides count calendar weekdays (holidays included).  ``as_written=True``
     counts every distinct sale day in the numerator, weekends and unknown dates

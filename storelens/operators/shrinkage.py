@@ -9,6 +9,8 @@ on the order Spark feeds rows to the frame.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,16 @@ def _stddev(n: Column, s1: Column, s2: Column, sample: bool) -> Column:
     return F.when(n > 0, F.sqrt(spread / (n * n).cast("double")))
 
 
+def _exact_excess(x: Column, window) -> tuple[Column, Column]:
+    """``over`` = n*x - s1 and ``spread`` = n*s2 - s1^2 over the frame, in whole pence without rounding."""
+    pence = cents(x.cast(_X)).cast("decimal(18,0)")
+    n = F.count(pence).over(window).cast("decimal(10,0)")
+    s1 = F.sum(pence).over(window).cast("decimal(18,0)")
+    s2 = F.sum((pence * pence).cast("decimal(28,0)")).over(window).cast("decimal(28,0)")
+    return ((n * pence - s1).cast("decimal(18,0)").alias("over"),
+            ((n * s2).cast("decimal(38,0)") - (s1 * s1).cast("decimal(38,0)")).cast("decimal(32,0)").alias("spread"))
+
+
 def rolling_baseline(weekly: DataFrame, window: int = 12) -> DataFrame:
     """Mean, sample deviation and count of each store's previous ``window`` recorded weeks.
 
@@ -113,19 +125,23 @@ def history_zscore_alerts(weekly: DataFrame, bands: tuple[float, float, float] =
     """Flag weeks whose loss is high against the store's whole history, current week included.
 
     Uses the population deviation and the unrounded z-score; only the high
-    side is reported.
+    side is reported.  Bands are tested on exact decimals, because a week
+    exactly on a band belongs to it: with n weeks of sum s1 and sum of squares
+    s2, z >= b where (n*x - s1)^2 >= b^2 * (n*s2 - s1^2).
     """
-    elevated, high, critical = bands
     whole = Window.partitionBy("store_id")
     n, s1, s2 = _moments(F.col("shrinkage_value"), whole)
     x = F.col("shrinkage_value").cast("double")
     scored = weekly.select(
         "store_id", "year", "fiscal_week", "store_name", "region", x.alias("x"),
-        _mean(n, s1).alias("m"), _stddev(n, s1, s2, sample=False).alias("d"))
+        _mean(n, s1).alias("m"), _stddev(n, s1, s2, sample=False).alias("d"),
+        *_exact_excess(F.col("shrinkage_value"), whole))
     z = F.when(F.col("d") != 0, (F.col("x") - F.col("m")) / F.col("d"))
-    flagged = scored.withColumn("z", z).filter(F.col("z") >= elevated)
-    level = (F.when(F.col("z") >= critical, "CRITICAL").when(F.col("z") >= high, "HIGH ALERT")
-             .otherwise("ELEVATED"))
+    reaches = [(F.col("over") > 0) & (F.col("spread") > 0)
+               & (F.col("over") * F.col("over") >= F.lit(Decimal(str(band)) ** 2) * F.col("spread"))
+               for band in bands]
+    flagged = scored.withColumn("z", z).filter(reaches[0])
+    level = F.when(reaches[2], "CRITICAL").when(reaches[1], "HIGH ALERT").otherwise("ELEVATED")
     return flagged.select(
         "store_id", "year", "fiscal_week", "store_name", "region",
         round_double(F.col("x")).alias("shrinkage_gbp"),

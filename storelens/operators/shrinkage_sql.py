@@ -63,12 +63,15 @@ z AS (SELECT *, CAST(shrinkage_value AS DOUBLE) AS x,
              CASE WHEN n > 0 THEN CAST(s1 AS DOUBLE) / CAST(n AS DOUBLE) END AS mean,
              CASE WHEN n > 0 THEN sqrt(CAST(n * s2 - s1 * s1 AS DOUBLE) / CAST(n * n AS DOUBLE)) END AS d
       FROM m),
-s AS (SELECT *, CASE WHEN d <> 0 THEN (x - mean) / d END AS zz FROM z)
+e AS (SELECT *, CASE WHEN d <> 0 THEN (x - mean) / d END AS zz, CAST(shrinkage_value * 100 AS HUGEINT) AS p,
+             CAST(s1 * 100 AS HUGEINT) AS p1, CAST(s2 * 10000 AS HUGEINT) AS p2 FROM z),
+s AS (SELECT *, n * p - p1 AS over, n * p2 - p1 * p1 AS spread FROM e)
 SELECT store_id, year, fiscal_week, store_name, region,
        {round_double('x')} AS shrinkage_gbp, {round_double('mean')} AS store_baseline_gbp,
        {round_double('x - mean')} AS variance_gbp, {round_double('zz')} AS z_score,
-       CASE WHEN zz >= 3.0 THEN 'CRITICAL' WHEN zz >= 2.5 THEN 'HIGH ALERT' ELSE 'ELEVATED' END AS alert_level
-FROM s WHERE zz >= 2.0
+       CASE WHEN over * over >= 9 * spread THEN 'CRITICAL' WHEN 4 * over * over >= 25 * spread THEN 'HIGH ALERT'
+            ELSE 'ELEVATED' END AS alert_level
+FROM s WHERE over > 0 AND spread > 0 AND over * over >= 4 * spread
 """
 
 ALERT_COUNTS_SQL = f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.functions import calendar as cal
 from storelens.functions import derive
@@ -149,12 +150,13 @@ def date_gaps_as_written(spark, folder):
 
 
 def store_coverage(spark, folder):
-    return quality.store_coverage(*_t(spark, folder, "fact_transactions", "dim_store", "dim_date"))
+    return quality.store_coverage(*_t(spark, folder, "fact_transactions", "dim_store", "dim_date")).orderBy(
+        "coverage_pct", "store_id")
 
 
 def store_coverage_as_written(spark, folder):
     return quality.store_coverage(*_t(spark, folder, "fact_transactions", "dim_store", "dim_date"),
-                                  as_written=True)
+                                  as_written=True).orderBy("coverage_pct", "store_id")
 
 
 def labour_sales_sanity(spark, folder):
@@ -199,7 +201,8 @@ def labour_cost_pct(spark, folder):
 
 def labour_watchlist(spark, folder):
     return kpi.labour_watchlist(*_t(spark, folder, "fact_transactions", "fact_labour", "dim_date",
-                                    "dim_store"), year=2024, through_week=8)
+                                    "dim_store"), year=2024, through_week=8).orderBy(
+        F.col("labour_pct").desc_nulls_last(), "store_id", "fiscal_week")
 
 
 def week_on_week_sales(spark, folder):

@@ -61,7 +61,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export the store dimension as headed CSV and return the export read back."""
     path = f"{run_folder(spark, 'csv_sink')}/dim_store"
     files.csv_sink(read_table(spark, folder, "dim_store"), path)
-    return files.csv_scan(spark, path, DIM_STORE)
+    return files.csv_scan(spark, path, DIM_STORE, multi_line=True)
 
 
 def ingest_defaults(spark: SparkSession, folder: str, loaded_at=FEED_LOADED_AT) -> DataFrame:
@@ -72,7 +72,7 @@ def ingest_defaults(spark: SparkSession, folder: str, loaded_at=FEED_LOADED_AT)
 # shoppers' favourite hour per region and calendar year.
 ADHOC_REGION_YEAR_SQL = """
 SELECT s.region, d.year, count(*) AS lines, sum(t.quantity * t.unit_price) AS net_sales,
-       mode(t.transaction_hour) AS busiest_hour
+       mode() WITHIN GROUP (ORDER BY t.transaction_hour) AS busiest_hour
 FROM fact_transactions t
 JOIN (SELECT DISTINCT date_id, year FROM dim_date) d ON t.date_id = d.date_id
 JOIN dim_store s ON t.store_id = s.store_id

@@ -119,7 +119,7 @@ def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
                                               t["dim_product"])
     destination = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
     classified.withColumn("table", destination).write.mode("errorifexists").partitionBy("table").parquet(root)
-    return spark.read.parquet(root).select(*classified.columns)
+    return spark.read.schema(classified.schema).parquet(root).select(*classified.columns)
 
 
 def labour_day_upsert(spark: SparkSession, folder: str, batch: DataFrame | None = None,

@@ -162,3 +162,6 @@ BRONZE_DIM_PRODUCT = T.StructType([
     T.StructField("supplier_id", T.IntegerType()),
     T.StructField("is_own_label", T.IntegerType()),
 ])
+
+BRONZE_TABLES = {**BRONZE_FEEDS, "dim_date": BRONZE_DIM_DATE, "dim_store": BRONZE_DIM_STORE,
+                 "dim_product": BRONZE_DIM_PRODUCT}

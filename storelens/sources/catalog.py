@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.schemas import BRONZE_FEEDS
+from storelens.schemas import BRONZE_TABLES
+from storelens.sources.tables import is_missing
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ LOAD_REPORT = T.StructType([
 
 
 def create_layers(spark: SparkSession, location: str, layers: Iterable[str] = LAYERS,
-                  bronze_tables: dict[str, T.StructType] = BRONZE_FEEDS) -> None:
+                  bronze_tables: dict[str, T.StructType] = BRONZE_TABLES) -> None:
     """Create the layer databases under ``location`` when absent, and typed bronze tables."""
     for layer in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}/{layer}.db'")
@@ -69,7 +70,7 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType | None = No
         df.schema  # resolves the path now, so a missing source is caught here
         return df
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+        if is_missing(err):
             log.warning("source %s is missing; skipped", path)
             return None
         raise

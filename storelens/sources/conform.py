@@ -19,7 +19,7 @@ def transaction_number(text: Column) -> Column:
     Surrounding spaces and one leading ``T`` or ``t`` are dropped; anything
     but digits left over makes the id unreadable (NULL).
     """
-    digits = F.regexp_extract(F.trim(text), r"^[Tt]?([0-9]+)$", 1)
+    digits = F.regexp_extract(F.trim(text), r"^[Tt]?([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

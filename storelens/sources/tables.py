@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.schemas import ALL_TABLES
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, and not for another reason."""
+    return "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error).lower()
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

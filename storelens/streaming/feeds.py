@@ -14,7 +14,8 @@ from storelens.sources.conform import date_key, transaction_number
 from storelens.streaming.runner import file_stream, run_available
 
 
-def incremental_pos_load(spark: SparkSession, landing: str, bronze: str, checkpoint: str) -> DataFrame:
+def incremental_pos_load(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Append newly landed legacy till lines to the bronze table, each distinct line once.
 
     Repeated deliveries are dropped by streaming de-duplication on every
@@ -22,21 +23,22 @@ def incremental_pos_load(spark: SparkSession, landing: str, bronze: str, checkpo
     each micro-batch exactly once, so a stopped load resumes without losing
     or doubling a line.  Values are stored unchanged.
     """
-    feed = file_stream(spark, landing, POS_FEED).dropDuplicates()
+    feed = file_stream(spark, landing, POS_FEED, files_per_batch).dropDuplicates()
     run_available(feed.writeStream.format("parquet").option("path", bronze), checkpoint,
                   "incremental_pos_load")
     return spark.read.schema(POS_FEED).parquet(bronze)
 
 
 def pos_ingest_stream(spark: SparkSession, landing: str, canonical: str, quarantine: str,
-                      checkpoint: str) -> DataFrame:
+                      checkpoint: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Conform the legacy till feed continuously, quarantining lines whose id cannot be read.
 
     Each distinct feed row is kept once (streaming de-duplication); every
     micro-batch writes its own ``batch_id`` folder in both tables, so a
     replayed batch overwrites its earlier attempt.  Returns the canonical table.
     """
-    feed = file_stream(spark, landing, POS_FEED).dropDuplicates()
+    feed = file_stream(spark, landing, POS_FEED, files_per_batch).dropDuplicates()
     conformed = feed.select(
         transaction_number(F.col("transaction_id")).alias("transaction_id"),
         date_key(F.col("transaction_date")).alias("date_id"),
@@ -46,10 +48,12 @@ def pos_ingest_stream(spark: SparkSession, landing: str, canonical: str, quarant
         F.col("transaction_id").alias("feed_transaction_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both tables are written from one pass over the stream's state
         good = batch.filter(F.col("transaction_id").isNotNull()).drop("feed_transaction_id")
         bad = batch.filter(F.col("transaction_id").isNull())
         good.write.mode("overwrite").parquet(f"{canonical}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        batch.unpersist()
 
     run_available(conformed.writeStream.foreachBatch(write), checkpoint, "pos_ingest")
     return spark.read.parquet(canonical).drop("batch_id")
@@ -57,19 +61,20 @@ def pos_ingest_stream(spark: SparkSession, landing: str, canonical: str, quarant
 
 def shrinkage_alerts_stream(spark: SparkSession, landing: str, dim_date: DataFrame,
                             dim_store: DataFrame, weekly_root: str, alerts_root: str,
-                            checkpoint: str) -> DataFrame:
+                            checkpoint: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Keep rolling-baseline stock-loss alerts current as incidents land.
 
     Weekly loss per store lives in the checkpointed state store; each
     micro-batch logs only the store-weeks it changed.  The stores it touched
     are then rescored over their whole weekly history (a late incident can
     move its week's total and the baselines of the twelve weeks after it),
-    and every scored week of those stores is logged with its label, a NULL
-    label withdrawing an earlier alert.  Returns the current alerts.
+    and every week of those stores is logged with its label, a NULL label
+    withdrawing an earlier alert, also where a week can no longer be scored.  Returns the current alerts.
     """
     weeks = calendar_days(dim_date).select("date_id", "year", "fiscal_week")
     stores = dim_store.select("store_id", "store_name", "region")
-    incidents = (file_stream(spark, landing, FACT_SHRINKAGE)
+    incidents = (file_stream(spark, landing, FACT_SHRINKAGE, files_per_batch)
                  .join(weeks, "date_id").join(stores, "store_id"))
     keys = ["store_id", "year", "fiscal_week"]
     totals = incidents.groupBy(*keys, "store_name", "region").agg(
@@ -85,11 +90,13 @@ def shrinkage_alerts_stream(spark: SparkSession, landing: str, dim_date: DataFra
     alert_log = ChangeLogTable(spark, alerts_root, keys, alert_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         weekly_log.write(batch, batch_id)
         touched = batch.select("store_id").distinct()
         history = weekly_log.read().join(touched, "store_id", "left_semi")
         labels = shrinkage.label_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(history)))
-        alert_log.write(labels, batch_id)
+        alert_log.write(history.select(*keys).join(labels, keys, "left").select(labels.columns), batch_id)
+        batch.unpersist()
 
     run_available(changed.writeStream.outputMode("update").foreachBatch(apply), checkpoint,
                   "shrinkage_alerts")

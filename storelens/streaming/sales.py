@@ -16,14 +16,15 @@ from storelens.streaming.runner import file_stream, run_available
 
 
 def daily_store_sales_stream(spark: SparkSession, landing: str, target_root: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Keep daily net sales and line counts per store current as till lines land.
 
     A stateful aggregation holds the running totals per store and day in the
     checkpointed state store (no watermark: a late line still counts); each
     micro-batch logs only the totals it changed.  Returns the current table.
     """
-    lines = file_stream(spark, landing, FACT_TRANSACTIONS).filter(
+    lines = file_stream(spark, landing, FACT_TRANSACTIONS, files_per_batch).filter(
         F.col("store_id").isNotNull() & F.col("date_id").isNotNull())
     totals = lines.groupBy("store_id", "date_id").agg(
         F.sum(line_cents()).alias("cents"), F.count(F.lit(1)).alias("line_count"))
@@ -41,7 +42,8 @@ QUALITY_RULES = ("null_date", "null_store", "null_price", "orphan_date", "orphan
 
 def quality_counts_stream(spark: SparkSession, landing: str, dim_date: DataFrame,
                           dim_store: DataFrame, dim_product: DataFrame, target_root: str,
-                          checkpoint: str, max_line: int = 10000) -> DataFrame:
+                          checkpoint: str, max_line: int = 10000,
+        files_per_batch: int | None = None) -> DataFrame:
     """Running counts of till lines breaking each quality rule.
 
     Lines are looked up in the fixed dimensions (stream-static left joins on
@@ -50,7 +52,7 @@ def quality_counts_stream(spark: SparkSession, landing: str, dim_date: DataFrame
     dates = dim_date.select("date_id", F.lit(True).alias("_d")).distinct()
     stores = dim_store.select("store_id", F.lit(True).alias("_s")).distinct()
     products = dim_product.select("product_id", F.lit(True).alias("_p")).distinct()
-    lines = (file_stream(spark, landing, FACT_TRANSACTIONS)
+    lines = (file_stream(spark, landing, FACT_TRANSACTIONS, files_per_batch)
              .join(dates, "date_id", "left").join(stores, "store_id", "left")
              .join(products, "product_id", "left"))
     rules = {
@@ -87,16 +89,30 @@ def sale_time(date_key: str = "date_id", hour: str = "transaction_hour"):
     return day + F.make_interval(hours=F.col(hour))
 
 
+def untimely():
+    """Lines without a readable sale time or a load time, or sold after they were loaded."""
+    return F.coalesce(sale_time() > F.col("load_timestamp"), F.lit(True))
+
+
+def untimely_sales(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed till lines that hourly sales leave out because of their times or store."""
+    lines = spark.read.schema(FACT_TRANSACTIONS).parquet(landing)
+    return lines.filter(untimely() | F.col("store_id").isNull())
+
+
 def hourly_sales_watermarked(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                             lateness: str = "1 day") -> DataFrame:
+                             lateness: str = "1 day",
+        files_per_batch: int | None = None) -> DataFrame:
     """Hourly store sales by sale time, closing each hour ``lateness`` after the latest sale seen.
 
     Hours are emitted once closed, into an exactly-once Parquet sink; lines
-    for an hour that has already closed are dropped by the watermark.
+    for an hour that has already closed are dropped by the watermark.  Lines
+    whose sale time cannot be trusted (see ``untimely``) are left out, so that
+    one of them cannot close the current hours; ``untimely_sales`` lists them.
     """
-    lines = (file_stream(spark, landing, FACT_TRANSACTIONS)
+    lines = (file_stream(spark, landing, FACT_TRANSACTIONS, files_per_batch)
              .withColumn("sale_time", sale_time())
-             .filter(F.col("sale_time").isNotNull() & F.col("store_id").isNotNull())
+             .filter(~untimely() & F.col("store_id").isNotNull())
              .withWatermark("sale_time", lateness))
     hourly = lines.groupBy(F.window("sale_time", "1 hour"), "store_id").agg(
         sum_line_values().alias("net_sales"),
@@ -109,7 +125,8 @@ def hourly_sales_watermarked(spark: SparkSession, landing: str, sink: str, check
 
 
 def weekly_sales_merge_stream(spark: SparkSession, landing: str, dim_date: DataFrame,
-                              dim_store: DataFrame, target_root: str, checkpoint: str) -> DataFrame:
+                              dim_store: DataFrame, target_root: str, checkpoint: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Keep a weekly store sales table current as till lines land.
 
     Lines join the fixed calendar and store list; a stateful aggregation per
@@ -119,7 +136,7 @@ def weekly_sales_merge_stream(spark: SparkSession, landing: str, dim_date: DataF
     touched, with their new totals.  Returns the current table.
     """
     weeks = calendar_days(dim_date).select("date_id", "year", "fiscal_week")
-    lines = (file_stream(spark, landing, FACT_TRANSACTIONS)
+    lines = (file_stream(spark, landing, FACT_TRANSACTIONS, files_per_batch)
              .join(weeks, "date_id").join(dim_store.select("store_id"), "store_id"))
     keys = ["store_id", "year", "fiscal_week"]
     totals = lines.groupBy(*keys).agg(

@@ -1,7 +1,9 @@
 """Hand-computed cases for thresholds, rounding and the legacy (as-written) variants."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import fiscal_week_reset
@@ -176,3 +178,21 @@ def test_fiscal_columns_on_any_dated_table(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2025, 1, 5),)], "full_date date")
     got = _by(with_fiscal_week(days).select("full_date", "fiscal_year", "fiscal_week"), "full_date")
     assert got == [(dt.date(2024, 1, 1), 2023, 53), (dt.date(2025, 1, 5), 2025, 1)]
+
+
+@pytest.mark.parametrize("values, level", [
+    (["10.00"] * 4 + ["18.11"], "ELEVATED"), (["10.00"] * 9 + ["21.22"], "CRITICAL"), (["10.00"] * 4 + ["10.00"], None)])
+def test_weeks_exactly_on_an_alert_band_belong_to_it(spark, values, level):
+    weekly = spark.createDataFrame(
+        [(1, 2024, week, "A", "N", Decimal(v)) for week, v in enumerate(values, 1)],
+        "store_id int, year int, fiscal_week int, store_name string, region string, shrinkage_value decimal(18,2)")
+    got = [(r.fiscal_week, r.alert_level) for r in shrinkage.history_zscore_alerts(weekly).collect()]
+    assert got == ([(len(values), level)] if level else [])
+
+
+def test_splitting_an_empty_till_table_gives_no_rows(spark, scratch):
+    from storelens.plans import runs
+    from storelens.schemas import STAR_TABLES
+    for name, schema in STAR_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert runs.clean_transactions_silver(spark, scratch).count() == 0

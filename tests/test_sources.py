@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import types as T
+
 from storelens.plans import loads
 from storelens.schemas import DIM_STORE
 from storelens.sources import catalog, files
@@ -18,9 +21,9 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     path = f"{scratch}/stores"
     files.csv_sink(df, path)
     files.csv_sink(df, path)  # replacing, not appending
-    back = files.csv_scan(spark, path, DIM_STORE)
+    back = files.csv_scan(spark, path, DIM_STORE, multi_line=True)
     assert rows_of_spark(back) == rows_of_spark(df)
-    inferred = files.csv_scan(spark, path)
+    inferred = files.csv_scan(spark, path, multi_line=True)
     assert inferred.columns == df.columns
 
 
@@ -63,3 +66,17 @@ def test_work_root_is_the_checkpoint_folder(spark):
     from storelens.session import work_root
     folder = spark.sparkContext.getCheckpointDir()
     assert work_root(spark) == folder.rstrip("/")
+
+
+def test_csv_reads_every_iso_time_and_rejects_bad_fields(spark, scratch):
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("at", T.TimestampType())])
+    times = ["2024-01-02T03:00:00Z", "2024-01-02 03:00:00", "2024-01-02T03:00:00", "2024-01-02T03:00:00.000000+00:00"]
+    path = f"{scratch}/times.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\n".join(["n,at", *(f"1,{t}" for t in times)]))
+    got = {str(r.at_text) for r in files.csv_scan(spark, path, schema).selectExpr("cast(at as string) at_text").collect()}
+    assert got == {"2024-01-02 03:00:00"}
+    with open(path, "a", encoding="utf-8") as out:
+        out.write("\nmany,2024-01-02")  # made up to be malformed
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        files.csv_scan(spark, path, schema).collect()

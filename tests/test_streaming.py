@@ -113,19 +113,51 @@ def test_streamed_alerts_match_batch_alerts(spark, scratch):
     assert want.count() >= 1
 
 
+def _timed(spark, rows, loaded="2024-02-01"):
+    return lines(spark, rows).withColumn("load_timestamp", F.lit(loaded).cast("timestamp"))
+
+
 def test_watermark_drops_lines_for_closed_hours(spark, scratch):
     landing = f"{scratch}/in"
-    _land(lines(spark, [(1, 20240101, 1, 1, 1, "1.00")]), landing)
-    _land(lines(spark, [(2, 20240105, 1, 1, 1, "2.00")]), landing)
+    _land(_timed(spark, [(1, 20240101, 1, 1, 1, "1.00")]), landing)
+    _land(_timed(spark, [(2, 20240105, 1, 1, 1, "2.00")]), landing)
     # a line is judged late against the watermark of the batch before, so one
     # more batch passes before the four-days-late line arrives
-    _land(lines(spark, [(3, 20240105, 1, 1, 1, "8.00")]), landing)
-    _land(lines(spark, [(4, 20240101, 1, 1, 1, "4.00")]), landing)
-    got = sales.hourly_sales_watermarked(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", "1 day")
+    _land(_timed(spark, [(3, 20240105, 1, 1, 1, "8.00")]), landing)
+    _land(_timed(spark, [(4, 20240101, 1, 1, 1, "4.00")]), landing)
+    got = sales.hourly_sales_watermarked(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", "1 day", files_per_batch=1)
     assert [(r.net_sales, r.line_count) for r in got.orderBy("hour_start").collect()] == [
         (Decimal("1.00"), 1)]
 
 
+def test_future_dated_line_does_not_close_current_hours(spark, scratch):
+    landing = f"{scratch}/in"
+    _land(_timed(spark, [(1, 20240101, 1, 1, 1, "1.00"), (2, 20290101, 1, 1, 1, "9.00")]), landing)
+    _land(lines(spark, [(3, 20240102, 1, 1, 1, "9.00")]), landing)  # never given a load time
+    _land(_timed(spark, [(4, 20240101, 1, 1, 1, "2.00")]), landing)
+    _land(_timed(spark, [(5, 20240110, 1, 1, 1, "3.00")]), landing)
+    got = sales.hourly_sales_watermarked(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    assert [(r.net_sales, r.line_count) for r in got.collect()] == [(Decimal("3.00"), 2)]
+    # two lines emitted, one in an hour that is still open, two set aside
+    assert sorted(r.transaction_id for r in sales.untimely_sales(spark, landing).collect()) == [2, 3]
+
+
+def test_alert_is_withdrawn_when_history_goes_missing(spark, scratch):
+    cal = calendar(spark, "2024-01-01", "2024-03-31")
+    days = sundays(dt.date(2024, 1, 7), 5)
+    shrink = losses(spark, [(i, key(d), 1, v) for i, (d, v) in enumerate(zip(days, ["10", "12", "8", "10", "30"]))])
+    late = losses(spark, [(9, key(days[0] - dt.timedelta(days=7)), 1, None)])
+    landing = f"{scratch}/in"
+    run = lambda: feeds.shrinkage_alerts_stream(spark, landing, cal, stores(spark, 1), f"{scratch}/w", f"{scratch}/a",
+                                                f"{scratch}/ckpt")
+    _land(shrink, landing)
+    assert run().count() == 1
+    _land(late, landing)
+    want = shrinkage.shrinkage_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(
+        shrinkage.weekly_shrinkage(shrink.union(late), cal, stores(spark, 1)))))
+    assert rows_of_spark(run()) == rows_of_spark(want)
+
+
 def test_streams_with_nothing_landed_are_empty(spark, scratch):
     landing = f"{scratch}/in"
     lines(spark, []).write.parquet(landing)  # one file with no rows
