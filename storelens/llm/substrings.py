@@ -36,7 +36,7 @@ from storelens.sources.tables import read_table
 #: Strings of so many bytes are removed when they repeat.
 LENGTH = 200
 #: Bytes of text that anchor a stretch; a power of two.
-ANCHOR = 32
+ANCHOR = 64
 #: Longer texts are searched in pieces that overlap by ``LENGTH`` - 1 bytes.
 PIECE = 4 << 20
 #: Stretches are dealt out to so many groups, which are merged one at a time.
@@ -110,15 +110,16 @@ def _stretches(docs: DataFrame) -> DataFrame:
 
 def _common(a: bytes, b: bytes, start: int) -> int:
     """Length of the common prefix, of which ``start`` bytes are known."""
-    end, step = min(len(a), len(b)), 16
-    while start < end and a[start:start + step] == b[start:start + step]:
-        start += step
-        step *= 2
-    while step > 1 and start < end:
-        step //= 2
-        if a[start:start + step] == b[start:start + step]:
-            start += step
-    return min(start, end)
+    step = 32
+    while True:
+        x, y = a[start:start + step], b[start:start + step]
+        if x != y:
+            size = min(len(x), len(y))
+            differing = int.from_bytes(x[:size]) ^ int.from_bytes(y[:size])
+            return start + size - (differing.bit_length() + 7) // 8
+        if len(x) < step:
+            return start + len(x)
+        start, step = start + step, 2 * step
 
 
 def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
