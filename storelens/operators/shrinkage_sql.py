@@ -1,5 +1,6 @@
 """DuckDB SQL stating the results of the stock-loss reports (see ``shrinkage``)."""
 
+from storelens.sources.conform_sql import CONFORM_LOSS_LOG_SQL
 from storelens.sqltext import CALENDAR_WEEKS, LINE, money, ratio_above, round_double, rounded_ratio
 
 WEEKLY_SHRINKAGE_SQL = f"""
@@ -167,3 +168,7 @@ SELECT region, year, month_number, detected_by, incident_count, {money('K')} AS
            AS share_of_month_pct
 FROM g
 """
+
+# The same alerts from the legacy stock-loss feed.
+BRONZE_SHRINKAGE_ALERTS_SQL = SHRINKAGE_ALERTS_SQL.replace(
+    "FROM fact_shrinkage f", f"FROM ({CONFORM_LOSS_LOG_SQL}) f")

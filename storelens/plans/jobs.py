@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import calendar as cal
 from storelens.functions import derive
-from storelens.operators import dedupe, faults, kpi, quality, shrinkage
+from storelens.operators import baskets, dedupe, faults, kpi, quality, shrinkage, stock
 from storelens.sources import conform
 from storelens.sources.tables import read_table
 
@@ -269,6 +269,13 @@ def shrinkage_alerts(spark, folder):
     return shrinkage.shrinkage_alerts(rolling_zscores(spark, folder))
 
 
+def bronze_shrinkage_alerts(spark, folder):
+    """Rolling-baseline alerts computed straight from the legacy stock-loss feed."""
+    loss, dim_date, dim_store = _t(spark, folder, "loss_log", "dim_date", "dim_store")
+    weekly = shrinkage.weekly_shrinkage(conform.conform_loss_log(loss), dim_date, dim_store)
+    return shrinkage.shrinkage_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(weekly)))
+
+
 def history_zscore_alerts(spark, folder):
     return shrinkage.history_zscore_alerts(weekly_shrinkage(spark, folder))
 
@@ -304,3 +311,17 @@ def region_month_loss_rate(spark, folder):
 
 def dedupe_transactions(spark, folder):
     return dedupe.dedupe_transactions(read_table(spark, folder, "fact_transactions"))
+
+
+# baskets and availability ------------------------------------------------------------------
+
+def store_basket_mix(spark, folder):
+    return baskets.store_basket_mix(*_t(spark, folder, "receipt_lines", "dim_date", "dim_store", "dim_product"))
+
+
+def product_affinity(spark, folder):
+    return baskets.product_affinity(read_table(spark, folder, "receipt_lines"))
+
+
+def availability_gaps(spark, folder):
+    return stock.availability_gaps(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))

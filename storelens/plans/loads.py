@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storelens.operators import forecast, storedays
 from storelens.plans.runs import run_folder
 from storelens.session import work_root
 from storelens.schemas import ALL_TABLES, BRONZE_FEEDS, DIM_STORE, STAR_TABLES
@@ -16,6 +18,8 @@ from storelens.sources.tables import read_table, table_path
 # that reruns of a load write identical tables.
 FEED_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+FORECAST_TEST = "store_id bigint, year int, fiscal_week int, actual_sales double, forecast_sales double"
+
 
 def catalog_location(spark: SparkSession) -> str:
     """Where the layer databases keep their tables (stable across runs)."""
@@ -44,6 +48,56 @@ def load_bronze_feeds(spark: SparkSession, folder: str, loaded_at=FEED_LOADED_AT
                                  transform=defaults)
 
 
+def load_bronze_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the typed bronze calendar, store and product tables; rows per table and in total."""
+    catalog.create_layers(spark, catalog_location(spark))
+    layouts = {"dim_date": conform.bronze_dim_date, "dim_store": conform.bronze_dim_store,
+               "dim_product": conform.bronze_dim_product}
+    return catalog.load_manifest(spark, [(name, table_path(folder, name)) for name in layouts], layer="bronze",
+                                 schemas=STAR_TABLES, transform=lambda name, df: layouts[name](df))
+
+
+def refresh_gold_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the legacy feeds into silver tables and build the gold store-day table from them.
+
+    Rejected rows go to ``silver.<feed>_quarantine`` with their reason.  Each
+    feed is checked once, in the shared work folder; every table is replaced, so
+    a rerun leaves the same contents.
+    """
+    catalog.create_layers(spark, catalog_location(spark))
+    dim_date, dim_store = read_table(spark, folder, "dim_date"), read_table(spark, folder, "dim_store")
+    out = run_folder(spark, "refresh_gold_store_days")
+    for feed, day in storedays.FEED_DAYS.items():
+        checked = catalog.write_files(
+            storedays.checked_feed(read_table(spark, folder, feed), day, dim_date, dim_store), f"{out}/{feed}")
+        catalog.write_table(checked.where("reason is null").drop("reason"), f"silver.{feed}")
+        catalog.write_table(checked.where("reason is not null"), f"silver.{feed}_quarantine")
+    catalog.write_table(storedays.store_days(*[spark.table(f"silver.{feed}") for feed in storedays.FEED_DAYS]),
+                        "gold.store_days")
+    return spark.table("gold.store_days")
+
+
+def weekly_sales_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> DataFrame:
+    """Forecast the last ``weeks`` full weeks from what came before them, beside their actual sales.
+
+    The forecast of as many weeks after the last full one is written to the
+    table ``gold.weekly_sales_forecast``.
+    """
+    catalog.create_layers(spark, catalog_location(spark))
+    dim_date, dim_store = read_table(spark, folder, "dim_date"), read_table(spark, folder, "dim_store")
+    tests = forecast.full_weeks(dim_date, weeks)
+    if not tests:
+        return spark.createDataFrame([], FORECAST_TEST)
+    weekly = catalog.write_files(
+        forecast.weekly_sales(read_table(spark, folder, "fact_transactions"), dim_date, dim_store),
+        f"{run_folder(spark, 'weekly_sales_forecast')}/weekly_sales")
+    ahead = [tests[-1] + dt.timedelta(weeks=i + 1) for i in range(weeks)]
+    catalog.write_table(forecast.with_fiscal_week(forecast.forecast(weekly, ahead), "forecast_sales"),
+                        "gold.weekly_sales_forecast")
+    tested = forecast.forecast(weekly, tests).join(weekly, ["store_id", "week"])
+    return forecast.with_fiscal_week(tested, F.col("sales").cast("double").alias("actual_sales"), "forecast_sales")
+
+
 def load_manifest(spark: SparkSession, entries: list[tuple[str, str]], layer: str = "bronze") -> DataFrame:
     """Load named Parquet sources into ``layer``, skipping missing ones with a warning."""
     catalog.create_layers(spark, catalog_location(spark))

@@ -12,6 +12,7 @@ STAR_NAMES = ["dim_date", "dim_store", "dim_product", "fact_transactions", "fact
 FEED_NAMES = ["pos_feed", "shift_log", "loss_log"]
 
 LOAD_STAR_SCHEMA_SQL = load_report_sql(STAR_NAMES)
+LOAD_BRONZE_DIMENSIONS_SQL = load_report_sql(["dim_date", "dim_store", "dim_product"])
 LOAD_BRONZE_FEEDS_SQL = load_report_sql(FEED_NAMES)
 
 LOAD_TABLE_SQL = "SELECT 'bronze.fact_labour' AS table_name, count(*) AS row_count FROM fact_labour"

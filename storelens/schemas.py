@@ -106,6 +106,17 @@ LOSS_LOG = T.StructType([
     T.StructField("shrinkage_value", T.DecimalType(10, 2)),
 ])
 
+RECEIPT_LINES = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("line_number", T.IntegerType()),
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("transaction_hour", T.IntegerType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(8, 2)),
+])
+
 STAR_TABLES = {
     "dim_date": DIM_DATE,
     "dim_store": DIM_STORE,
@@ -121,7 +132,7 @@ BRONZE_FEEDS = {
     "loss_log": LOSS_LOG,
 }
 
-ALL_TABLES = {**STAR_TABLES, **BRONZE_FEEDS}
+ALL_TABLES = {**STAR_TABLES, **BRONZE_FEEDS, "receipt_lines": RECEIPT_LINES}
 
 # The older (bronze) layout of the three dimensions.
 BRONZE_DIM_DATE = T.StructType([

@@ -108,6 +108,37 @@ def conform_bronze_dim_product(dim_product: DataFrame) -> DataFrame:
         F.col("cost_price").alias("unit_cost"), "unit_price", F.lit(None).cast("boolean").alias("is_active"))
 
 
+def bronze_dim_date(dim_date: DataFrame) -> DataFrame:
+    """The canonical calendar in the bronze layout: Monday = 0, 0/1 flags, weeks counted from its first day."""
+    first_day = dim_date.agg(F.min("full_date")).scalar()
+    return dim_date.select(
+        F.col("date_id").alias("date_key"), "full_date", "year", F.col("month_number").alias("month"),
+        "month_name", "quarter", (F.col("day_number") - 1).alias("day_of_week"),
+        F.col("day_of_week").alias("day_name"), "week_number",
+        (F.floor(F.datediff("full_date", first_day) / 7) + 1).cast("int").alias("fiscal_week"),
+        F.col("year").alias("fiscal_year"), F.col("is_weekend").cast("int").alias("is_weekend"),
+        F.col("is_bank_holiday").cast("int").alias("is_bank_holiday"))
+
+
+def bronze_dim_store(dim_store: DataFrame) -> DataFrame:
+    """The canonical store list in the bronze layout; manager number and sales target are unknown."""
+    return dim_store.select(
+        F.col("store_id").cast("int").alias("store_id"), "store_name", "region",
+        F.col("store_format").alias("format"), F.col("store_size_sqft").alias("size_sqft"),
+        F.lit(None).cast("int").alias("manager_id"), F.col("open_date").alias("opening_date"),
+        F.lit(None).cast("decimal(12,2)").alias("target_weekly_sales"))
+
+
+def bronze_dim_product(dim_product: DataFrame) -> DataFrame:
+    """The canonical product list in the bronze layout, with a margin band by list price."""
+    price = F.col("unit_price")
+    band = F.when(price < 2, "Low").when(price < 5, "Mid").when(price.isNotNull(), "High")
+    return dim_product.select(
+        F.col("product_id").cast("int").alias("product_id"), "product_name", "category", "subcategory",
+        "unit_price", F.col("unit_cost").alias("cost_price"), band.alias("margin_band"),
+        F.lit(None).cast("int").alias("supplier_id"), F.lit(None).cast("int").alias("is_own_label"))
+
+
 # Which converter turns each bronze table into which canonical table.
 BRONZE_TO_CANONICAL = {
     "dim_date": ("dim_date", conform_bronze_dim_date),

@@ -3,7 +3,8 @@
 import pytest
 
 from storelens.functions import calendar_sql, derive_sql
-from storelens.operators import dedupe_sql, faults_sql, kpi_sql, quality_sql, shrinkage_sql
+from storelens.operators import (baskets_sql, dedupe_sql, faults_sql, kpi_sql, quality_sql, shrinkage_sql,
+                                 stock_sql, storedays_sql)
 from storelens.plans import jobs, loads, loads_sql, runs
 from storelens.sources import conform_sql
 from tests.oracle import differences, duckdb_tables, rows_of_duckdb, rows_of_spark
@@ -79,6 +80,12 @@ CASES = {
     "hourly_sales_profile": (jobs.hourly_sales_profile, kpi_sql.HOURLY_SALES_PROFILE_SQL),
     "labour_hours_vs_plan": (jobs.labour_hours_vs_plan, derive_sql.LABOUR_HOURS_VS_PLAN_SQL),
     "arrival_lag_profile": (jobs.arrival_lag_profile, quality_sql.ARRIVAL_LAG_PROFILE_SQL),
+    "bronze_shrinkage_alerts": (jobs.bronze_shrinkage_alerts, shrinkage_sql.BRONZE_SHRINKAGE_ALERTS_SQL),
+    "store_basket_mix": (jobs.store_basket_mix, baskets_sql.STORE_BASKET_MIX_SQL),
+    "product_affinity": (jobs.product_affinity, baskets_sql.PRODUCT_AFFINITY_SQL),
+    "availability_gaps": (jobs.availability_gaps, stock_sql.AVAILABILITY_GAPS_SQL),
+    "load_bronze_dimensions": (loads.load_bronze_dimensions, loads_sql.LOAD_BRONZE_DIMENSIONS_SQL),
+    "refresh_gold_store_days": (loads.refresh_gold_store_days, storedays_sql.STORE_DAYS_SQL),
 }
 
 
