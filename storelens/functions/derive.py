@@ -50,12 +50,11 @@ def product_bands(dim_product: DataFrame, edges: tuple[float, float] = (2, 5)) -
 
 
 def labour_costing(labour: DataFrame) -> DataFrame:
-    """Recompute cost from hours and rate, and headcount from whole eight-hour shifts."""
+    """Recompute cost from hours and rate, and headcount from whole eight-hour shifts; other columns stay."""
     hours = F.col("hours_worked")
     cost = F.round(hours * F.col("hourly_rate"), 2).cast("decimal(12,2)")
     heads = F.when(hours.isNotNull(), F.greatest(F.lit(1), F.floor(hours / 8).cast("int")))
-    return labour.select("labour_id", "date_id", "store_id", "hours_worked", "hourly_rate",
-                         cost.alias("total_labour_cost"), heads.cast("int").alias("headcount"))
+    return labour.withColumns({"total_labour_cost": cost, "headcount": heads.cast("int")})
 
 
 def shrinkage_units(shrink: DataFrame, dim_product: DataFrame) -> DataFrame:

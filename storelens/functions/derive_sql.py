@@ -20,7 +20,7 @@ FROM dim_product
 """
 
 LABOUR_COSTING_SQL = """
-SELECT labour_id, date_id, store_id, hours_worked, hourly_rate,
+SELECT labour_id, date_id, store_id, hours_scheduled, hours_worked, hourly_rate,
        CAST(round(hours_worked * hourly_rate, 2) AS DECIMAL(12,2)) AS total_labour_cost,
        CASE WHEN hours_worked IS NOT NULL
             THEN greatest(1, CAST(floor(CAST(hours_worked * 10 AS BIGINT) / 80) AS INTEGER)) END AS headcount
