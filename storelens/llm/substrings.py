@@ -16,6 +16,9 @@ twin, but nearly all suffixes have none.  So suffixes are bundled first:
    loser tree that keeps each candidate's common prefix with the last output,
    so that known prefixes are never compared again.  Neighbours in the merged
    order with ``LENGTH`` bytes in common repeat each other.
+4. An anchor with more than ``CROWD`` differing stretches, such as one at the
+   end of a passage that many documents quote, would fill its task.  The windows
+   of these stretches are dealt out and counted by hashes of their own bytes.
 """
 
 from __future__ import annotations
@@ -41,11 +44,14 @@ ANCHOR = 64
 PIECE = 4 << 20
 #: Stretches are dealt out to so many groups, which are merged one at a time.
 GROUPS = 1 << 14
+#: Up to so many differing stretches of one anchor are merged in one task.
+CROWD = 256
 #: Bytes of stretches that a task collects before it sends a sorted run for each group.
 RUN_BYTES = 8 << 20
 
 _STRETCH = {"doc_key": pa.int64(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int64(), "content": pa.int64()}
 _RUN = {"group": pa.int32(), "shared": pa.binary(), "sizes": pa.binary(), "rest": pa.binary(), "places": pa.binary()}
+_WINDOWS = {"doc_key": pa.int64(), "start": pa.int64(), "anchor": pa.int64(), "contents": pa.list_(pa.int64())}
 _SPAN = {"doc_key": pa.int64(), "start": pa.int64(), "stop": pa.int64()}
 _RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
            "kept": pa.binary()}
@@ -252,21 +258,52 @@ def _merged(runs: DataFrame) -> DataFrame:
     return runs.repartition("group").sortWithinPartitions("group").mapInArrow(merge, _schema(_SPAN))
 
 
+def _crowded_repeats(partial: DataFrame) -> DataFrame:
+    """Spans of windows that occur more than once among the listed stretches, whose anchors are crowded."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows = []
+            for key, text, places in zip(batch.column("doc_key").to_pylist(), text_bytes(batch, "text"),
+                                         batch.column("places").to_pylist()):
+                for place in places:
+                    start = place["start"]
+                    rows.append((key, start, place["anchor"],
+                                 [_signed_hash(text[i:i + LENGTH]) for i in range(start, start + place["windows"])]))
+            yield _batch(_WINDOWS, zip(*rows) if rows else [[]] * len(_WINDOWS))
+
+    windows = staged(partial.mapInArrow(hashed, _schema(_WINDOWS)), "crowded_windows").select(
+        "doc_key", "start", "anchor", F.posexplode("contents").alias("i", "content"))
+    repeated = (windows.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("anchor", "content"))
+    repeated = staged(repeated, "crowded_repeats")
+    start = F.col("start") + F.col("i")
+    return (windows.join(repeated, ["anchor", "content"], "left_semi")
+            .select("doc_key", start.alias("start"), (start + LENGTH).alias("stop")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_key, start, stop``: spans of bytes to remove from ``docs (doc_key, text)``; they may overlap."""
     rows = staged(_stretches(docs), "stretches")
-    common = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # staged, so that Spark can split the rows of a frequent anchor when it joins them
+    common = staged(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
+                    "common_anchors")
     shared = staged(rows.join(common, "anchor"), "shared_stretches")
     counts = shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_key", "start", "windows")).alias("place"))
     counts = staged(counts, "distinct_stretches")
     whole = (shared.join(counts.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("doc_key", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop")))
-    differing = counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    places = (counts.join(differing, "anchor").groupBy("place.doc_key")
-              .agg(F.collect_list(F.struct("anchor", "place.start", "place.windows")).alias("places")))
-    partial = docs.join(places.hint("shuffle_hash"), "doc_key").select("doc_key", "text", "places")
-    return whole.union(_merged(_runs(partial)))
+    kinds = staged(counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "anchor_kinds")
+    differing = staged(counts.join(kinds, "anchor").select("anchor", "place", "kinds"), "differing_stretches")
+
+    def cut_from(stretches: DataFrame) -> DataFrame:
+        places = stretches.groupBy("place.doc_key").agg(
+            F.collect_list(F.struct("anchor", "place.start", "place.windows")).alias("places"))
+        return docs.join(places.hint("shuffle_hash"), "doc_key").select("doc_key", "text", "places")
+
+    spans = whole.union(_merged(_runs(cut_from(differing.where(F.col("kinds") <= CROWD)))))
+    crowded = differing.where(F.col("kinds") > CROWD)
+    return spans if crowded.isEmpty() else spans.union(_crowded_repeats(cut_from(crowded)))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def found(df):
     return sorted((tuple(r) for r in df.collect()), key=key)
 
 
-def test_repeated_bytes_match_every_window(spark):
-    rows = [(i, (t or "").encode()) for i, t in TEXTS]
+def every_window(texts):
+    rows = [(i, (t or "").encode()) for i, t in texts]
     windows = Counter(b[p:p + 200] for _, b in rows for p in range(len(b) - 199))
     expected = []
     for i, b in rows:
@@ -46,8 +46,26 @@ def test_repeated_bytes_match_every_window(spark):
                 gone[p:p + 200] = b"\1" * 200
         spans = len(re.findall(b"\1+", bytes(gone)))
         expected.append((i, len(b), sum(gone), spans, sha256(bytes(c for c, g in zip(b, gone) if not g)).hexdigest()))
-    got = substrings.remove_repeats(frame(spark)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
-    assert found(got) == sorted(expected, key=key)
+    return sorted(expected, key=key)
+
+
+def kept_bytes(docs):
+    return found(substrings.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)))
+
+
+def test_repeated_bytes_match_every_window(spark):
+    assert kept_bytes(frame(spark)) == every_window(TEXTS)
+
+
+def test_a_passage_in_many_surroundings_does_not_fill_one_task(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    around = lambda: " ".join(f"w{n}" for n in rng.integers(0, 10**6, 40))
+    texts = [(i, f"{around()} {PROSE[:600]} {around()}") for i in range(400)]
+    merged, runs = [], substrings._runs
+    monkeypatch.setattr(substrings, "_runs", lambda partial: merged.append(partial) or runs(partial))
+    assert kept_bytes(frame(spark, texts)) == every_window(texts)
+    sizes = merged[0].select(F.explode("places.anchor").alias("anchor")).groupBy("anchor").count()
+    assert all(r["count"] < 400 for r in sizes.collect())
 
 
 def test_loser_tree_merges_and_knows_common_prefixes():
