@@ -7,9 +7,10 @@ that knows, for each node, on how many pages it stands and whether its text is
 always the same.  Constant nodes are the host's furniture; the varying ones are
 slots for content.  A page is then aligned with its host's template.
 
-What the markup itself declares is followed first: an ``article`` or ``main``
-element holds the content, and menus, forms, adverts and the like are left out
-wherever they stand.
+What the markup itself declares is a hint.  Menus, forms, adverts and the like
+are left out wherever they stand.  Text in an ``article`` or ``main`` element
+counts as furniture only if most of the host's pages have it, so a story that
+stands at a few addresses stays; text outside of them can be the story as well.
 """
 
 from __future__ import annotations
@@ -57,10 +58,10 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
 class Node:
     """A block element, or several neighbouring ones of the same kind."""
 
-    __slots__ = ("label", "children", "texts", "constant")
+    __slots__ = ("label", "children", "texts", "constant", "inside")
 
     def __init__(self, label: str):
-        self.label, self.children, self.texts, self.constant = label, [], [], False
+        self.label, self.children, self.texts, self.constant, self.inside = label, [], [], False, False
 
     def child(self, label: str) -> Node:
         again = "." in label or label in _REPEATING
@@ -69,10 +70,10 @@ class Node:
         return self.children[-1]
 
 
-def parse(html: str) -> tuple[Node, list[tuple[str, Node, bool]]]:
-    """The page's tree, and its text blocks in page order: (text, node, whether in an article)."""
+def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
+    """The page's tree, and its text blocks in page order with their nodes."""
     root = Node("")
-    blocks: list[tuple[str, Node, bool]] = []
+    blocks: list[tuple[str, Node]] = []
     # open elements: name, node, whether left out, whether inside an article
     stack = [("", root, False, False)]
     held: list[str] = []
@@ -84,7 +85,8 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node, bool]]]:
             if text:
                 _, node, _, inside = stack[-1]
                 node.texts.append(text)
-                blocks.append((text, node, inside))
+                node.inside = inside
+                blocks.append((text, node))
 
     def close(names, limits) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -189,23 +191,22 @@ def merge(a: list, b: list) -> list:
     return a
 
 
-def mark_constant(node: Node, template: list) -> None:
-    """Align a page with its host's template and mark nodes whose text is the same on all pages."""
-    node.constant = bool(template[2]) and template[1] >= TEMPLATE_PAGES
+def mark_constant(node: Node, template: list, pages: int) -> None:
+    """Align a page with its host's template, merged from ``pages``, and mark nodes whose text never varies."""
+    least = max(TEMPLATE_PAGES, pages // 2 + 1) if node.inside else TEMPLATE_PAGES
+    node.constant = bool(template[2]) and template[1] >= least
     for i, j in align(node.children, template[3], lambda n: n.label, lambda t: t[0],
                       lambda n: n.children, lambda t: t[3]):
-        mark_constant(node.children[i], template[3][j])
+        mark_constant(node.children[i], template[3][j], pages)
 
 
 def main_text(html: str, template: list | None) -> str:
     """The page's content blocks, joined by empty lines."""
     root, blocks = parse(html)
-    if any(inside for _, _, inside in blocks):
-        return "\n\n".join(text for text, _, inside in blocks if inside)
     if template:
-        mark_constant(root, template)
-    varying = [text for text, node, _ in blocks if not node.constant]
-    return "\n\n".join(varying or [text for text, _, _ in blocks])
+        mark_constant(root, template, template[1])
+    varying = [text for text, node in blocks if not node.constant]
+    return "\n\n".join(varying or [text for text, _ in blocks])
 
 
 def _host() -> Column:
