@@ -44,7 +44,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _REPEATING = frozenset("p li tr td th dt dd h2 h3 h4 h5 h6 blockquote pre figure".split())
 #: Elements that never hold the main text.
 _APART = frozenset("aside button dialog footer form menu nav select head".split())
-#: The same by words in an element's class, id or role.
+#: The same by an element's class, id or role, see ``_named_apart``.
 _APART_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
@@ -55,6 +55,23 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 
+def _named_apart(name: str, names: list[tuple[str, str]], inside: bool) -> bool:
+    """Whether an element's class, id or role says that it is no main text.
+
+    Inside an article only a whole class or role says so: ids there are mostly
+    made from headings, and longer names tell what a part is about.  Elsewhere
+    a word of a class or role is enough, or a whole id that is not a heading's.
+    """
+    for attribute, value in names:
+        if attribute != "id":
+            found = value.split() if inside else re.split(r"[\s_-]+", value)
+        else:
+            found = [] if inside or re.fullmatch("h[1-6]", name) else [value.strip()]
+        if not _APART_WORDS.isdisjoint(found):
+            return True
+    return False
+
+
 class Node:
     """A block element, or several neighbouring ones of the same kind."""
 
@@ -120,12 +137,13 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
             if name in _CLOSES:
                 close(*_CLOSES[name])
         _, node, apart, inside = stack[-1]
-        attributes, kind = token[4], ""
+        attributes, names = token[4], []
         if attributes and not apart:
-            kind = " ".join(m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)).lower()
+            names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _NAMES.finditer(attributes)]
+        kind = " ".join(value for _, value in names)
         inside = inside or name in ("article", "main") or kind == "main"
-        left_out = apart or name in _APART or name == "header" and not inside or bool(
-            kind and name not in ("html", "body", "article", "main") and not _APART_WORDS.isdisjoint(re.split(r"[\s_-]+", kind)))
+        left_out = apart or name in _APART or name == "header" and not inside or (
+            name not in ("html", "body", "article", "main") and _named_apart(name, names, inside))
         if not inline or left_out and not apart:
             if not apart:
                 close_block()

@@ -24,3 +24,10 @@ def test_a_story_at_several_addresses_stays(spark):
     copies = ["<article><p>Same start.</p><table><tr><td>Same figures</td></tr></table></article>"] * 3
     got = texts(spark, copies + [f"<article><p>Story {i}.</p></article>" for i in range(5)])
     assert all(got[i] == ["Same start.", "Same figures"] for i in range(3))
+
+
+def test_parts_named_after_their_subject_stay(spark):
+    got = texts(spark, ["<div id='comments'>Nice!</div><div class='site-search'>Find</div><h2 id='share'>Share</h2>"
+                        "<article><h2 id='related-work'>Related work</h2><section id='search-methods'>Methods</section>"
+                        "<div class='notice-periods'>Periods</div><div class='wide ad'>Buy</div></article>"])
+    assert got[0] == ["Share", "Related work", "Methods", "Periods"]
