@@ -140,6 +140,14 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
     assert got[4] == (None, None) and got[5][0] == "keep us" and got[6][0].startswith("1 2")
 
 
+def test_short_lines_repeat_up_to_one_character(spark):
+    texts = [(1, "Read our terms of use"), (2, "Read our term of use"), (3, "Réad our terms of use"),
+             (4, "Read all terms of use"), (5, "a b c d e f g h i j"), (6, "abcdefghij"), (7, "今天天气怎么样我们去吧"),
+             (8, "今天天氣怎么样我们去吧")]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert {i for i, text in got.items() if not text} == {2, 3, 8}
+
+
 @pytest.mark.parametrize("a, b, near", [
     ("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a b", True), ("a c", "a b c", True),
     ("a b c", "x b y", False), ("a b c d", "b c d e", False), ("", "a", True)])
