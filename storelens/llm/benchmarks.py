@@ -5,10 +5,14 @@ its length.  Cut into one more piece than that, at least one piece must occur
 unchanged (pigeonhole), so all pieces are searched at once with an
 Aho-Corasick automaton, and around each hit the smallest edit distance is
 computed with Myers' bit-parallel algorithm.
+
+Short items allow no edits and match only as whole words.  They are reported
+with their length, as a match may be chance.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,12 +26,15 @@ from storelens.sources.tables import read_table
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 20
-#: Items with fewer characters are too short to tell copying from chance, and are not searched.
+#: Items with fewer characters are too short to tell copying from chance; they match only as whole words.
 MIN_CHARS = 20
 #: Items are searched in blocks of about this many characters, which bounds what is sent to tasks.
 BLOCK_CHARS = 4_000_000
 
-_MATCH = "doc_id bigint, doc_key bigint, item_id bigint, edits int, allowed_edits int"
+_MATCH = "doc_id bigint, doc_key bigint, item_id bigint, edits int, allowed_edits int, item_chars int"
+#: A place inside a word; Thai, Chinese, Japanese and their like put no spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_INSIDE_WORD = re.compile(f"(?<=[^\\W{_UNSPACED}])(?=[^\\W{_UNSPACED}])")
 
 
 def normalised(text: str | None) -> str:
@@ -73,9 +80,14 @@ def fewest_edits(item: str, text: str) -> int:
 def matches(text: str, items: list[tuple[int, str]], automaton: ahocorasick.Automaton) -> dict[int, int]:
     """Fewest edits for each item (by its number in ``items``) found in the normalised text."""
     windows: dict[int, list[list[int]]] = defaultdict(list)
+    best = {}
     for end, found in automaton.iter(text):
         for number, offset, size in found:
             item = items[number][1]
+            if len(item) < MIN_CHARS:
+                if not (_INSIDE_WORD.match(text, end + 1 - size) or _INSIDE_WORD.match(text, end + 1)):
+                    best[number] = 0
+                continue
             slack = allowed_edits(item)
             start = max(0, end + 1 - size - offset - slack)
             stop = end + 1 - size - offset + len(item) + slack
@@ -84,7 +96,6 @@ def matches(text: str, items: list[tuple[int, str]], automaton: ahocorasick.Auto
                 spans[-1] = [min(start, spans[-1][0]), max(stop, spans[-1][1])]
             else:
                 spans.append([start, stop])
-    best = {}
     for number, spans in windows.items():
         item = items[number][1]
         edits = min(0 if item in (part := text[a:b]) else fewest_edits(item, part) for a, b in spans)
@@ -111,36 +122,38 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             rows = []
             for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_key", "text"))):
                 for number, edits in matches(normalised(text), items, automaton).items():
-                    rows.append((doc_id, key, items[number][0], edits, allowed_edits(items[number][1])))
+                    item_id, item = items[number]
+                    rows.append((doc_id, key, item_id, edits, allowed_edits(item), len(item)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                [pa.int64()] * 3 + [pa.int32()] * 2)],
-                names=["doc_id", "doc_key", "item_id", "edits", "allowed_edits"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6,
+                                                [pa.int64()] * 3 + [pa.int32()] * 3)],
+                names=["doc_id", "doc_key", "item_id", "edits", "allowed_edits", "item_chars"])
 
     return bounded(docs).select("doc_id", row_key().alias("doc_key"), "text").mapInArrow(search, _MATCH)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items that occur in documents: ``doc_id, doc_key, item_id, edits, allowed_edits``.
+    """Benchmark items that occur in documents: ``doc_id, doc_key, item_id, edits, allowed_edits, item_chars``.
 
     Upper and lower case and kinds of white space count as equal.  Null and
-    short items match nothing; items repeated under several ids are each reported.
+    empty items match nothing; items repeated under several ids are each reported.
     """
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select("item_id", "text").distinct()
+    items = benchmark.where(F.length("text") > 0).select("item_id", "text").distinct()
     blocks = 1 + int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = None
     for number in range(blocks):
         part = [(i, t) for i, t in ((r[0], normalised(r[1])) for r in items.where(block == number).toLocalIterator())
-                if len(t) >= MIN_CHARS]
+                if t]
         rows = _search(docs, part) if part else docs.sparkSession.createDataFrame([], _MATCH)
         found = rows if found is None else found.union(rows)
     return found
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item occurs, with their columns unchanged."""
-    leaks = staged(find_items(docs, benchmark).select(F.col("doc_key").alias("_key")).distinct(), "benchmark_leaks")
+def without_items(docs: DataFrame, benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item of ``min_chars`` or more occurs, with their columns unchanged."""
+    items = benchmark.where(F.length("text") >= min_chars)
+    leaks = staged(find_items(docs, items).where(F.col("item_chars") >= min_chars).select(F.col("doc_key").alias("_key")).distinct(), "benchmark_leaks")
     return docs.join(leaks, row_key() == F.col("_key"), "left_anti")
 
 
