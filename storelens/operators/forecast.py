@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.calendar import fiscal_week_of, fiscal_year_of
+from storelens.functions.calendar import fiscal_week_of, fiscal_year_of, week_start
 from storelens.numeric import sum_line_values
 
 #: Recent weeks whose median is a store's level.
@@ -16,11 +16,6 @@ LEVEL_WEEKS = 13
 YEAR = 52
 
 
-def week_start(day: Column) -> Column:
-    """The Sunday that starts a day's week."""
-    return F.date_sub(day, F.dayofweek(day) - 1)
-
-
 def full_weeks(dim_date: DataFrame, count: int) -> list[dt.date]:
     """Start dates of the last ``count`` weeks of which the calendar has all seven days, in order."""
     weeks = (dim_date.where("full_date is not null").groupBy(week_start(F.col("full_date")).alias("week"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions import calendar as cal
 from storelens.functions import derive
-from storelens.operators import baskets, dedupe, faults, kpi, quality, shrinkage, stock
+from storelens.operators import (asof, baskets, cube, dedupe, drift, faults, kpi, promotions, quality, shrinkage, stock,
+                                 trends)
 from storelens.sources import conform
 from storelens.sources.tables import read_table
 
@@ -325,3 +326,29 @@ def product_affinity(spark, folder):
 
 def availability_gaps(spark, folder):
     return stock.availability_gaps(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))
+
+
+# drift, trends and overlaps ----------------------------------------------------------------
+
+def shrinkage_drift(spark, folder):
+    return drift.shrinkage_drift(*_t(spark, folder, "fact_shrinkage", "dim_date", "dim_store"))
+
+
+def loss_at_selling_price(spark, folder):
+    return asof.loss_at_selling_price(*_t(spark, folder, "fact_shrinkage", "fact_transactions", "dim_date"))
+
+
+def promotion_overlap(spark, folder):
+    return promotions.promotion_overlap(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))
+
+
+def rolling_28_day_sales(spark, folder):
+    return trends.rolling_sales(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store"), days=28)
+
+
+def store_trends(spark, folder):
+    return trends.store_trends(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store"))
+
+
+def sales_cube(spark, folder):
+    return cube.sales_cube(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))

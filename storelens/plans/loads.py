@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import forecast, storedays
+from storelens.operators import forecast, prices, storedays
 from storelens.plans.runs import run_folder
 from storelens.session import work_root
 from storelens.schemas import ALL_TABLES, BRONZE_FEEDS, DIM_STORE, STAR_TABLES
@@ -98,6 +98,17 @@ def weekly_sales_forecast(spark: SparkSession, folder: str, weeks: int = 8) -> D
     return forecast.with_fiscal_week(tested, F.col("sales").cast("double").alias("actual_sales"), "forecast_sales")
 
 
+def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise prices per category and day in ``gold.daily_price_summaries``; return their weekly spread.
+
+    Any other span can be answered from that table without reading the lines again.
+    """
+    catalog.create_layers(spark, catalog_location(spark))
+    tx, dim_date, dim_product = (read_table(spark, folder, n) for n in ("fact_transactions", "dim_date", "dim_product"))
+    catalog.write_table(prices.daily_price_summaries(tx, dim_date, dim_product), "gold.daily_price_summaries")
+    return prices.weekly_price_quantiles(spark.table("gold.daily_price_summaries"))
+
+
 def load_manifest(spark: SparkSession, entries: list[tuple[str, str]], layer: str = "bronze") -> DataFrame:
     """Load named Parquet sources into ``layer``, skipping missing ones with a warning."""
     catalog.create_layers(spark, catalog_location(spark))

@@ -3,8 +3,8 @@
 import pytest
 
 from storelens.functions import calendar_sql, derive_sql
-from storelens.operators import (baskets_sql, dedupe_sql, faults_sql, kpi_sql, quality_sql, shrinkage_sql,
-                                 stock_sql, storedays_sql)
+from storelens.operators import (asof_sql, baskets_sql, cube_sql, dedupe_sql, drift_sql, faults_sql, kpi_sql, promotions_sql,
+                                 quality_sql, shrinkage_sql, stock_sql, storedays_sql, trends_sql)
 from storelens.plans import jobs, loads, loads_sql, runs
 from storelens.sources import conform_sql
 from tests.oracle import differences, duckdb_tables, rows_of_duckdb, rows_of_spark
@@ -84,6 +84,12 @@ CASES = {
     "store_basket_mix": (jobs.store_basket_mix, baskets_sql.STORE_BASKET_MIX_SQL),
     "product_affinity": (jobs.product_affinity, baskets_sql.PRODUCT_AFFINITY_SQL),
     "availability_gaps": (jobs.availability_gaps, stock_sql.AVAILABILITY_GAPS_SQL),
+    "shrinkage_drift": (jobs.shrinkage_drift, drift_sql.SHRINKAGE_DRIFT_SQL),
+    "loss_at_selling_price": (jobs.loss_at_selling_price, asof_sql.LOSS_AT_SELLING_PRICE_SQL),
+    "promotion_overlap": (jobs.promotion_overlap, promotions_sql.PROMOTION_OVERLAP_SQL),
+    "rolling_28_day_sales": (jobs.rolling_28_day_sales, trends_sql.ROLLING_28_DAY_SALES_SQL),
+    "store_trends": (jobs.store_trends, trends_sql.STORE_TRENDS_SQL),
+    "sales_cube": (jobs.sales_cube, cube_sql.SALES_CUBE_SQL),
     "load_bronze_dimensions": (loads.load_bronze_dimensions, loads_sql.LOAD_BRONZE_DIMENSIONS_SQL),
     "refresh_gold_store_days": (loads.refresh_gold_store_days, storedays_sql.STORE_DAYS_SQL),
 }
