@@ -10,61 +10,52 @@ from pyspark.sql import functions as F
 from storelens.functions.draws import md5_prefix, uniform
 from storelens.session import work_root
 
-def _cut(counts: DataFrame, need: Column) -> Column:
+#: Hash buckets in which rows are counted: two digits of 2^10 each.
+_DIGIT = 10
+
+
+def _cut(counts: DataFrame, need: int) -> tuple[int, int] | None:
     """The first bucket at which the running row count reaches ``need``, and the rows before it.
 
-    ``counts`` has one row per bucket (at most 2^16); the answer is a struct
-    scalar subquery, NULL when all buckets together hold fewer than ``need``.
+    ``counts`` has one row per bucket (at most 2^10); None if all buckets
+    together hold fewer than ``need`` rows.
     """
-    upto = F.sum("_in_bucket").over(Window.orderBy("_bucket"))
-    running = counts.select("_bucket", "_in_bucket", upto.alias("_upto"))
-    return running.filter(F.col("_upto") >= need).agg(
-        F.min_by(F.struct("_bucket", (F.col("_upto") - F.col("_in_bucket")).alias("_before")),
-                 F.col("_bucket"))).scalar()
+    upto = F.sum("rows").over(Window.orderBy("bucket"))
+    reached = counts.withColumn("upto", upto).where(F.col("upto") >= need)
+    first = reached.orderBy("bucket").select("bucket", F.col("upto") - F.col("rows")).first()
+    return None if first is None else (first[0], first[1])
 
 
 def sample_cap(df: DataFrame, n: int = 200000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, reproducibly.
 
-    Identical rows are first collapsed with their multiplicity, then ordered
-    by a seeded 64-bit hash of their content.  The cut point is found from
-    counts per hash bucket in two rounds of 2^16 buckets (top 16 bits, then
-    the next 16 bits inside the cut bucket), so only the rows sharing the
-    cut's top 32 hash bits are ever ordered together, and a heavily repeated
-    row is still one row there.  Copies are expanded again at the end.  The
-    result depends only on the table's content, ``n`` and ``seed``.
-
-    The hashed distinct rows feed two cut searches and the final pick, so
-    they are computed once and checkpointed to the shared checkpoint folder.
+    Rows are picked in the order of a seeded 64-bit hash of their content.  One
+    scan counts the rows per hash bucket (2^20 of them), which shows where the
+    n-th row lies.  Rows of lower buckets are then taken as they are read; only
+    the cut bucket, a millionth of the rows, is put in order, with repeated rows
+    collapsed so that many copies are one row there.  The table itself is
+    neither shuffled nor written.  The result depends only on its content,
+    ``n`` and ``seed``.
     """
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    hashed = F.xxhash64(F.lit(seed), *columns)
+    bucket = F.shiftrightunsigned(hashed, 64 - 2 * _DIGIT)
     work_root(df.sparkSession)
-    keyed = distinct.select(*cols, "_copies", h.alias("_h")).select(
-        "*", F.shiftright("_h", 48).alias("_b1"),
-        F.shiftright("_h", 32).bitwiseAND(F.lit(0xFFFF)).alias("_b2")).checkpoint()
-
-    first = _cut(keyed.groupBy(F.col("_b1").alias("_bucket"))
-                 .agg(F.sum("_copies").alias("_in_bucket")), F.lit(n))
-    b1, before1 = first.getField("_bucket"), first.getField("_before")
-    inside = keyed.filter(F.col("_b1") == b1)
-    second = _cut(inside.groupBy(F.col("_b2").alias("_bucket"))
-                  .agg(F.sum("_copies").alias("_in_bucket")), F.lit(n) - before1)
-    b2, before2 = second.getField("_bucket"), second.getField("_before")
-
-    # no cut means the table has at most n rows: keep them all
-    below = b1.isNull() | (F.col("_b1") < b1) | ((F.col("_b1") == b1) & (F.col("_b2") < b2))
-    whole = keyed.filter(below).select(*cols, F.col("_copies").alias("_take"))
-    edge = keyed.filter((F.col("_b1") == b1) & (F.col("_b2") == b2))
-    order = Window.partitionBy("_b1", "_b2").orderBy("_h", *cols)
-    taken_before = F.coalesce(F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))
-    need = F.lit(n) - before1 - before2
-    edge = edge.select(*cols, F.least(F.col("_copies"), need - taken_before).alias("_take"))
-    picked = whole.unionByName(edge.filter(F.col("_take") > 0))
-    return picked.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_take").cast("int")))
-                         .alias("_copy")).drop("_copy")
+    # at most 2^20 small rows, read twice to find the cut
+    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    high = F.shiftright("bucket", _DIGIT)
+    coarse = _cut(counts.groupBy(high.alias("bucket")).agg(F.sum("rows").alias("rows")), n)
+    if coarse is None:  # the table has fewer rows than asked for
+        return df
+    cut, before = _cut(counts.where(high == coarse[0]), n - coarse[1])
+    need = n - coarse[1] - before
+
+    edge = df.where(bucket == cut).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    order = Window.orderBy(hashed, *columns).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum("_copies").over(order), F.lit(0))
+    edge = edge.withColumn("_take", F.least(F.col("_copies"), F.lit(need) - taken)).where("_take > 0")
+    edge = edge.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_take").cast("int"))).alias("_copy"))
+    return df.where(bucket < cut).unionByName(edge.drop("_copy"))
 
 
 def inject_defects(tx: DataFrame, orphan_rate: float = 0.02, duplicate_rate: float = 0.01,

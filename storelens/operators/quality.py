@@ -50,7 +50,7 @@ def till_profile(tx: DataFrame, max_line: int = MAX_LINE) -> DataFrame:
         F.count_if(F.col("unit_price").isNull()).alias("null_price"),
         F.count_if(F.col("unit_price") <= 0).alias("bad_price"),
         F.count_if(F.col("quantity") <= 0).alias("bad_qty"),
-        F.count_if(line_cents() > F.lit(max_line * 100)).alias("big"),
+        F.count_if(line_cents() > F.lit(max_line * 100)).alias(f"above_{max_line}"),
         F.sum(line_cents()).alias("cents"))
 
 
@@ -142,6 +142,7 @@ def impossible_values(tx: DataFrame, labour: DataFrame, dim_date: DataFrame, as_
     ``as_of`` defaults to today.  The rules are counted per store and day in
     one scan (the till profile), and only those counts meet the calendar to
     judge future dates, so keys missing from the calendar never count as future.
+    A ready ``profile`` must have been taken with the same ``max_line``.
     """
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     days = dim_date.select("date_id", "full_date").distinct()
@@ -149,7 +150,7 @@ def impossible_values(tx: DataFrame, labour: DataFrame, dim_date: DataFrame, as_
     profile = till_profile(tx, max_line) if profile is None else profile
     counts = profile.join(days, "date_id", "left").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
-          for name, c in (("price", "bad_price"), ("qty", "bad_qty"), ("big", "big"))],
+          for name, c in (("price", "bad_price"), ("qty", "bad_qty"), ("big", f"above_{max_line}"))],
         F.coalesce(F.sum(F.when(F.col("full_date") > today, F.col("rows"))), F.lit(0))
         .cast("bigint").alias("future")).withColumn("neg", negative_cost)
     return _rows(counts, list(zip(VALUE_ISSUES, ["price", "qty", "neg", "future", "big"])),

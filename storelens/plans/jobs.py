@@ -16,6 +16,7 @@ from storelens.functions import calendar as cal
 from storelens.functions import derive
 from storelens.operators import (asof, baskets, cube, dedupe, drift, faults, kpi, promotions, quality, shrinkage, stock,
                                  trends)
+from storelens.session import work_root
 from storelens.sources import conform
 from storelens.sources.tables import read_table
 
@@ -178,15 +179,15 @@ def quality_summary(spark, folder):
                                        "fact_labour"))
 
 
-def _validation_checks(spark, folder):
+def quality_gate(spark, folder):
+    """One verdict per check.  Four checks share one profile of the till lines, computed and kept once."""
     tx, labour, shrink, dim_date, dim_store, dim_product = _t(
         spark, folder, "fact_transactions", "fact_labour", "fact_shrinkage", "dim_date",
         "dim_store", "dim_product")
-    return quality.run_checks(tx, labour, shrink, dim_date, dim_store, dim_product, as_of=CHECK_AS_OF)
-
-
-def quality_gate(spark, folder):
-    return quality.quality_gate(_validation_checks(spark, folder))
+    work_root(spark)
+    profile = quality.till_profile(tx).checkpoint()
+    return quality.quality_gate(quality.run_checks(tx, labour, shrink, dim_date, dim_store, dim_product,
+                                                   as_of=CHECK_AS_OF, profile=profile))
 
 
 # sales and labour KPIs ------------------------------------------------------------

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import forecast, prices, storedays
-from storelens.plans.runs import run_folder
-from storelens.session import work_root
+from storelens.plans.runs import catalog_location, run_folder
 from storelens.schemas import ALL_TABLES, BRONZE_FEEDS, DIM_STORE, STAR_TABLES
 from storelens.sources import catalog, conform, files
 from storelens.sources.tables import read_table, table_path
@@ -21,11 +20,6 @@ FEED_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 FORECAST_TEST = "store_id bigint, year int, fiscal_week int, actual_sales double, forecast_sales double"
 
 
-def catalog_location(spark: SparkSession) -> str:
-    """Where the layer databases keep their tables (stable across runs)."""
-    return f"{work_root(spark)}/storelens/catalog"
-
-
 def load_star_schema(spark: SparkSession, folder: str, layer: str = "silver") -> DataFrame:
     """Load the six star-schema tables with their declared types; rows per table and in total."""
     catalog.create_layers(spark, catalog_location(spark))
@@ -109,9 +103,9 @@ def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return prices.weekly_price_quantiles(spark.table("gold.daily_price_summaries"))
 
 
-def load_manifest(spark: SparkSession, entries: list[tuple[str, str]], layer: str = "bronze") -> DataFrame:
-    """Load named Parquet sources into ``layer``, skipping missing ones with a warning."""
-    catalog.create_layers(spark, catalog_location(spark))
+def load_manifest(spark: SparkSession, entries: list[tuple[str, str]], layer: str = "landing") -> DataFrame:
+    """Load named Parquet sources as they are into ``layer``, skipping missing ones with a warning."""
+    catalog.create_layers(spark, catalog_location(spark), layers=(*catalog.LAYERS, layer))
     return catalog.load_manifest(spark, entries, layer=layer, schemas=ALL_TABLES)
 
 

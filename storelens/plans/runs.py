@@ -1,8 +1,8 @@
-"""End-to-end runs that write their results as tables in the shared work folder.
+"""End-to-end runs that write their results as named catalog tables.
 
-Each run reads the star schema once per report, writes every intermediate
-result the run promises as Parquet under a new ``<work root>/storelens/<run name>/<id>/``, and
-returns its headline result read back from what it wrote.  Writing the
+Each run writes every result it promises to a table of its own, ``gold.<report>``
+or ``silver.<table>``, where dashboards and later queries find it, and returns its
+headline result read back.  A rerun replaces the tables' contents.  Writing the
 intermediates also cuts lineage, so a lost executor costs at most the stage
 being written.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storelens.operators import dedupe, kpi, quality, shrinkage
 from storelens.plans.jobs import CHECK_AS_OF
 from storelens.session import work_root
-from storelens.sources.catalog import write_files
+from storelens.sources import catalog
 from storelens.sources.tables import read_table
 from storelens.sources.versioned import VersionedTable
 
@@ -27,6 +27,19 @@ def run_folder(spark: SparkSession, run: str) -> str:
     return f"{work_root(spark)}/storelens/{run}/{uuid.uuid4().hex}"
 
 
+def catalog_location(spark: SparkSession) -> str:
+    """Where the layer databases keep their tables (stable across runs)."""
+    return f"{work_root(spark)}/storelens/catalog"
+
+
+def written(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the catalog table ``<layer>.<name>``, replacing its contents, and read it back."""
+    spark = df.sparkSession
+    catalog.create_layers(spark, catalog_location(spark))
+    catalog.write_table(df, table)
+    return spark.table(table)
+
+
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     names = ("fact_transactions", "fact_labour", "fact_shrinkage", "dim_date", "dim_store",
              "dim_product")
@@ -41,60 +54,56 @@ def data_quality_run(spark: SparkSession, folder: str, as_of=CHECK_AS_OF,
     checks that need only it, so the till lines are read three times in all.
     """
     t = _star(spark, folder)
-    out = run_folder(spark, "data_quality_run")
-    profile = write_files(quality.till_profile(t["fact_transactions"]), f"{out}/till_profile")
+    profile = written(quality.till_profile(t["fact_transactions"]), "silver.till_profile")
     checks = quality.run_checks(t["fact_transactions"], t["fact_labour"], t["fact_shrinkage"],
                                 t["dim_date"], t["dim_store"], t["dim_product"], as_of=as_of,
                                 profile=profile)
-    written = {name: write_files(df, f"{out}/{name}") for name, df in checks.items()}
-    write_files(quality.quality_summary(t["fact_transactions"], t["fact_shrinkage"], t["fact_labour"]),
-                f"{out}/quality_summary")
-    return write_files(quality.quality_gate(written, min_coverage), f"{out}/quality_gate")
+    results = {name: written(df, f"gold.{name}") for name, df in checks.items()}
+    written(quality.quality_summary(t["fact_transactions"], t["fact_shrinkage"], t["fact_labour"]),
+            "gold.quality_summary")
+    return written(quality.quality_gate(results, min_coverage), "gold.quality_gate")
 
 
 def labour_kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the weekly sales, week-on-week, category-region and top-product reports;
     return the labour cost share report."""
     t = _star(spark, folder)
-    out = run_folder(spark, "labour_kpi_report_run")
     tx, labour, dim_date, dim_store = (t["fact_transactions"], t["fact_labour"], t["dim_date"],
                                        t["dim_store"])
-    write_files(kpi.weekly_store_sales(tx, dim_date, dim_store), f"{out}/weekly_store_sales")
-    write_files(kpi.week_on_week_sales(tx, dim_date, dim_store), f"{out}/week_on_week_sales")
-    write_files(kpi.category_region_sales(tx, dim_date, dim_store, t["dim_product"]),
-                f"{out}/category_region_sales")
-    write_files(kpi.top_products(tx, t["dim_product"], n=20), f"{out}/top_products")
-    return write_files(kpi.labour_cost_pct(tx, labour, dim_date, dim_store), f"{out}/labour_cost_pct")
+    written(kpi.weekly_store_sales(tx, dim_date, dim_store), "gold.weekly_store_sales")
+    written(kpi.week_on_week_sales(tx, dim_date, dim_store), "gold.week_on_week_sales")
+    written(kpi.category_region_sales(tx, dim_date, dim_store, t["dim_product"]),
+            "gold.category_region_sales")
+    written(kpi.top_products(tx, t["dim_product"], n=20), "gold.top_products")
+    return written(kpi.labour_cost_pct(tx, labour, dim_date, dim_store), "gold.labour_cost_pct")
 
 
 def shrinkage_detection_run(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly loss, rolling scores and alerts, plus loss by cause and loss rate, all kept."""
     t = _star(spark, folder)
-    out = run_folder(spark, "shrinkage_detection_run")
     shrink, dim_date, dim_store = t["fact_shrinkage"], t["dim_date"], t["dim_store"]
-    weekly = write_files(shrinkage.weekly_shrinkage(shrink, dim_date, dim_store), f"{out}/weekly_shrinkage")
-    scored = write_files(shrinkage.rolling_zscores(shrinkage.rolling_baseline(weekly, 12), 4),
-                         f"{out}/scored_weeks")
-    write_files(shrinkage.shrinkage_by_cause(shrink, dim_date, dim_store), f"{out}/shrinkage_by_cause")
-    write_files(shrinkage.shrinkage_rate(t["fact_transactions"], shrink, dim_date, dim_store, 0.015),
-                f"{out}/shrinkage_rate")
-    return write_files(shrinkage.shrinkage_alerts(scored), f"{out}/shrinkage_alerts")
+    weekly = written(shrinkage.weekly_shrinkage(shrink, dim_date, dim_store), "gold.weekly_shrinkage")
+    scored = written(shrinkage.rolling_zscores(shrinkage.rolling_baseline(weekly, 12), 4),
+            "gold.scored_weeks")
+    written(shrinkage.shrinkage_by_cause(shrink, dim_date, dim_store), "gold.shrinkage_by_cause")
+    written(shrinkage.shrinkage_rate(t["fact_transactions"], shrink, dim_date, dim_store, 0.015),
+            "gold.shrinkage_rate")
+    return written(shrinkage.shrinkage_alerts(scored), "gold.shrinkage_alerts")
 
 
 def notebook_kpi_run(spark: SparkSession, folder: str) -> DataFrame:
     """The analyst's overview pack: load overview, price profile, sales totals, early-year labour
     watchlist, and whole-history stock-loss alerts with their counts."""
     t = _star(spark, folder)
-    out = run_folder(spark, "notebook_kpi_run")
     tx = t["fact_transactions"]
-    write_files(kpi.transaction_overview(tx), f"{out}/transaction_overview")
-    write_files(kpi.price_quantity_profile(tx), f"{out}/price_quantity_profile")
-    write_files(kpi.sales_totals(tx), f"{out}/sales_totals")
-    write_files(kpi.labour_watchlist(tx, t["fact_labour"], t["dim_date"], t["dim_store"], 2024, 8),
-                f"{out}/labour_watchlist")
+    written(kpi.transaction_overview(tx), "gold.transaction_overview")
+    written(kpi.price_quantity_profile(tx), "gold.price_quantity_profile")
+    written(kpi.sales_totals(tx), "gold.sales_totals")
+    written(kpi.labour_watchlist(tx, t["fact_labour"], t["dim_date"], t["dim_store"], 2024, 8),
+            "gold.labour_watchlist")
     weekly = shrinkage.weekly_shrinkage(t["fact_shrinkage"], t["dim_date"], t["dim_store"])
-    alerts = write_files(shrinkage.history_zscore_alerts(weekly), f"{out}/history_zscore_alerts")
-    write_files(shrinkage.alert_counts(alerts), f"{out}/alert_counts")
+    alerts = written(shrinkage.history_zscore_alerts(weekly), "gold.history_zscore_alerts")
+    written(shrinkage.alert_counts(alerts), "gold.alert_counts")
     return alerts
 
 
@@ -103,23 +112,22 @@ def store_week_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = _star(spark, folder)
     card = shrinkage.store_week_scorecard(t["fact_transactions"], t["fact_labour"], t["fact_shrinkage"],
                                           t["dim_date"], t["dim_store"])
-    return write_files(card, f"{run_folder(spark, 'store_week_scorecard')}/gold/store_week_scorecard")
+    return written(card, "gold.store_week_scorecard")
 
 
 def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Split distinct till lines into a silver table and a quarantine table with reasons.
+    """Split distinct till lines into ``silver.transactions`` and ``silver.transactions_quarantine``.
 
-    One write, partitioned by destination, produces both tables:
-    ``<run>/transactions/table=silver`` and ``<run>/transactions/table=quarantine``.
-    Returns both read back.
+    Lines are judged once; rejected ones carry the first rule they break.
+    Returns both tables' rows, with a null ``reason`` for clean lines.
     """
     t = _star(spark, folder)
-    root = f"{run_folder(spark, 'clean_transactions_silver')}/transactions"
-    classified = dedupe.classify_transactions(t["fact_transactions"], t["dim_date"], t["dim_store"],
-                                              t["dim_product"])
-    destination = F.when(F.col("reason").isNull(), "silver").otherwise("quarantine")
-    classified.withColumn("table", destination).write.mode("errorifexists").partitionBy("table").parquet(root)
-    return spark.read.schema(classified.schema).parquet(root).select(*classified.columns)
+    checked = catalog.write_files(dedupe.classify_transactions(
+        t["fact_transactions"], t["dim_date"], t["dim_store"], t["dim_product"]),
+        f"{run_folder(spark, 'clean_transactions_silver')}/checked")
+    clean = written(checked.where("reason is null").drop("reason"), "silver.transactions")
+    rejected = written(checked.where("reason is not null"), "silver.transactions_quarantine")
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
 
 
 def labour_day_upsert(spark: SparkSession, folder: str, batch: DataFrame | None = None,
