@@ -62,3 +62,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """A 64-bit key of a document row: its id together with its text."""
     return F.xxhash64(F.col(id_column), F.col(text_column))
+
+
+def matched_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` that are among ``keys (doc_id, doc_key)`` (``left_semi``) or not (``left_anti``).
+
+    The columns of ``docs`` are kept as they are, whatever their names.
+    """
+    keys = keys.select(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"))
+    packed = docs.select(F.struct("*").alias("_row"), row_key().alias("_own"))
+    same = (F.col("_own") == F.col("_key")) & F.col("_row.doc_id").eqNullSafe(F.col("_id"))
+    return packed.join(keys, same, how).select("_row.*")

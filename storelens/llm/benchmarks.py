@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import bounded, row_key, slices, staged
+from storelens.llm.batches import bounded, matched_rows, row_key, slices, staged
 from storelens.sources.tables import read_table
 
 #: One edit is allowed for so many characters of an item.
@@ -150,11 +150,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item of ``min_chars`` or more occurs, with their columns unchanged."""
-    items = benchmark.where(F.length("text") >= min_chars)
-    leaks = staged(find_items(docs, items).where(F.col("item_chars") >= min_chars).select(F.col("doc_key").alias("_key")).distinct(), "benchmark_leaks")
-    return docs.join(leaks, row_key() == F.col("_key"), "left_anti")
+def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item occurs, with their columns unchanged."""
+    leaks = staged(find_items(docs, benchmark).select("doc_id", "doc_key").distinct(), "benchmark_leaks")
+    return matched_rows(docs, leaks, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,12 @@ word starts.  Each distinct word of a batch is segmented once, many words at a
 time in numpy, together with its second-best score.  A whole text's N best
 segmentations change only the N - 1 words that lose least by it, and only those
 are searched by A*.
+
+A piece's score is its log-probability.  BPE models store the rank of each merge
+instead and always have one segmentation, the one their merges lead to.  There,
+pieces on that path cost nothing, so the best segmentation has exactly the ids that
+the model itself gives; other pieces cost a log-probability estimated from their rank, so the
+next best segmentations are those that need the likeliest other pieces.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ SPACE = "▁"
 N_BEST = 3
 #: Longer words are segmented one at a time.
 _WIDE = 32
+#: Added to a BPE merge's rank before its logarithm is taken as the piece's log-probability.
+_RANK_SHIFT = 100
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 20
 
@@ -61,16 +69,26 @@ class Vocabulary:
         self.bytes = {int(m.id_to_piece(i)[3:5], 16): i for i in ids if m.is_byte(i)}
         special = {i for i in ids if m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i)}
         self.pieces = {m.id_to_piece(i): (i, m.get_score(i)) for i in ids if i not in special}
+        self.merges = all(s <= 0 and s == int(s) for _, s in self.pieces.values())
+        if self.merges:
+            self.pieces = {p: (i, -np.log(_RANK_SHIFT - s)) for p, (i, s) in self.pieces.items()}
         self.text = [b"" if i in special else m.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
+        self.chars = np.array([sum(b & 0xC0 != 0x80 for b in t) for t in self.text])
         self.unknown_id = m.unk_id()
         self.unknown = min(s for _, s in self.pieces.values() if s > -1e8) - 10
+        self.id_scores = np.full(size, self.unknown)
+        for i, score in self.pieces.values():
+            self.id_scores[i] = score
         self.longest = max(map(len, self.pieces))
         joined = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         alone = not any("\n" in p and len(p) > 1 for p in self.pieces)
         self.words = re.compile(r"(?s).+" if joined else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if alone
                                 else rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.line_break = m.encode("\n")
+        if self.merges and not (alone and not joined and len(self.line_break) == len(m.encode("\na")) - 1):
+            raise ValueError("BPE models must keep words and line breaks apart")
         self._index()
 
     def _index(self) -> None:
@@ -95,9 +113,28 @@ class Vocabulary:
         """Ids of a character that has no piece."""
         return [self.bytes[b] for b in char.encode()] if len(self.bytes) == 256 else [self.unknown_id]
 
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece of the words' BPE segmentations ends, at the place where it starts; and where words begin.
+
+        All words' places stand in a row.  Words whose pieces do not spell them have none.
+        """
+        begins = np.cumsum([0, *map(len, words)])
+        ends = np.zeros(begins[-1], np.int64)
+        if self.merges:
+            # after a line break a word stands as it does inside a text, without a space put before it
+            ids = [x[len(self.line_break):] for x in self.model.encode(["\n" + w for w in words], num_threads=1)]
+            counts = np.array([len(x) for x in ids], np.int64)
+            sizes = self.chars[np.fromiter((i for x in ids for i in x), np.int64, counts.sum())]
+            owner = np.repeat(np.arange(len(words)), counts)
+            spelled = np.bincount(owner, sizes, len(words)) == np.diff(begins)
+            sizes, owner = sizes[spelled[owner] & (sizes > 0)], owner[spelled[owner] & (sizes > 0)]
+            until = np.cumsum(sizes) - np.concatenate([[0], np.cumsum(np.diff(begins) * spelled)])[owner]
+            ends[begins[owner] + until - sizes] = until
+        return ends, begins
+
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of ``word`` as (score, ids), best first, by backward A*."""
-        size = len(word)
+        size, merged = len(word), self.merged([word])[0]
         best = [0.0] + [-np.inf] * size
         arriving: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(size + 1)]
         for end in range(1, size + 1):
@@ -106,6 +143,7 @@ class Vocabulary:
                     arriving[end].append((start, piece[1], [piece[0]]))
             if not any(start == end - 1 for start, _, _ in arriving[end]):
                 arriving[end].append((end - 1, self.unknown, self._spelled(word[end - 1])))
+            arriving[end] = [(start, 0.0 if merged[start] == end else score, ids) for start, score, ids in arriving[end]]
             best[end] = max(best[start] + score for start, score, _ in arriving[end])
         found, order = [], count(0, -1)
         queue = [(-best[size], 0, size, 0.0, None)]
@@ -128,12 +166,14 @@ class Vocabulary:
         counts, parts = np.zeros(len(words), np.int64), []
         score, loss = np.zeros(len(words)), np.full(len(words), np.inf)
         lengths = np.array([len(w) for w in words], np.int64)
+        merged, begins = self.merged(words)
         single = np.flatnonzero(lengths > _WIDE).tolist()
         for size in range(1, _WIDE + 1):
             same = np.flatnonzero(lengths == size)
             for i in range(0, len(same), 2048):
                 rows = same[i:i + 2048]
-                slow, ids, counts[rows], score[rows], loss[rows] = self._many([words[i] for i in rows], size)
+                slow, ids, counts[rows], score[rows], loss[rows] = self._many(
+                    [words[i] for i in rows], merged[begins[rows] + np.arange(size)[:, None]])
                 parts.append((rows[~slow], ids))
                 single += rows[slow].tolist()
         for i in single:
@@ -147,12 +187,13 @@ class Vocabulary:
             out[_ranges(starts[rows], counts[rows])] = ids
         return out, counts, score, loss
 
-    def _many(self, words: list[str], size: int) -> tuple[np.ndarray, ...]:
-        """Viterbi over words of one length.
+    def _many(self, words: list[str], merged: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Viterbi over words of one length, given where the BPE piece from each place ends in each word.
 
         Returns which words need the slower way, and for the others all ids in
         a row, ids per word, score and the score lost by the second best.
         """
+        size = len(merged)
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size)
         codes = np.ascontiguousarray(codes.T).astype(np.uint64) + np.uint64(1)
         n, reach = len(words), min(size, self.longest)
@@ -176,6 +217,7 @@ class Vocabulary:
                 if end == start + 1 and len(at) < n:
                     slow |= ~np.isin(np.arange(n), at)
                 scores, ids = self.scores[slot[at]], self.ids[slot[at]]
+                scores[merged[start, at] == end] = 0
                 edges.append((start, end, at, scores))
                 total = forward[start, at] + scores
                 better = total > forward[end, at]
@@ -208,7 +250,8 @@ class Vocabulary:
     def encode(self, texts: list[str | None], n: int = N_BEST) -> list[tuple[np.ndarray, float, list]]:
         """For each text its best ids, their score, and up to ``n - 1`` next best segmentations.
 
-        An alternative is (score, changes), where changes has (word number, ids) of each word that differs.
+        The score is the sum of its pieces' log-probabilities; an alternative's is less by what it loses.  An
+        alternative is (score, changes), where changes has (word number, ids) of each word that differs.
         """
         numbers: dict[str, int] = defaultdict(count().__next__)
         split = []
@@ -222,7 +265,8 @@ class Vocabulary:
         out = []
         for words in split:
             sizes = counts[words]
-            total = float(score[words].sum())
+            places = _ranges(starts[words], sizes)
+            total = float(self.id_scores[ids[places]].sum())
             least = np.argsort(loss[words], kind="stable")[:n - 1] if len(words) < 4 * n else \
                 np.sort(np.argpartition(loss[words], n - 1)[:n - 1])
             plans = [(0.0, ())]
@@ -234,7 +278,7 @@ class Vocabulary:
                 plans = heapq.nsmallest(n, [*plans, *((lost + more, (*done, (at, x)))
                                                       for lost, done in plans for more, x in ranked[w])],
                                         key=lambda p: p[0])
-            out.append((ids[_ranges(starts[words], sizes)], total,
+            out.append((ids[places], total,
                         [(total - lost, changes) for lost, changes in plans if changes]))
         return out
 
@@ -254,7 +298,7 @@ def encode_documents(docs: DataFrame, model_file: str, n_best: int = N_BEST) ->
     """Encode every text with the SentencePiece model at ``model_file`` (read by the driver).
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens``, the best
-    ``token_ids`` and their ``score``, whether decoding them ``restored`` the
+    ``token_ids``, which are those that the model itself gives, and their ``score``, whether decoding them ``restored`` the
     text, and the next best ``alternatives``: each has its score and the words
     (numbered from 0) whose ids differ from the best.  A null text has no
     tokens, like an empty one.

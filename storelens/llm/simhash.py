@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import bounded, row_key, slices, staged, text_bytes
+from storelens.llm.batches import bounded, matched_rows, row_key, slices, staged, text_bytes
 from storelens.llm.components import components
 from storelens.sources.tables import read_table
 
@@ -228,13 +228,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     Of rows that repeat the same id and text one stays too.  Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    keys = staged(groups.groupBy("doc_key").agg(
+    keys = staged(groups.groupBy("doc_id", "doc_key").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_key") != F.col("component_key")).alias("extra"))
         .where("extra or rows > 1"), "group_extras")
-    own = row_key()
-    single = docs.join(keys.select(F.col("doc_key").alias("_key")), own == F.col("_key"), "left_anti")
-    repeated = docs.join(keys.where("not extra").select(F.col("doc_key").alias("_key")), own == F.col("_key"), "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    repeated = matched_rows(docs, keys.where("not extra"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched_rows(docs, keys, "left_anti").unionByName(repeated)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

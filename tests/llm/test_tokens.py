@@ -15,32 +15,39 @@ def words():
 
 
 def every_way(words, text):
-    """All segmentations of a text whose characters all have pieces, best first."""
-    ways = []
+    """All segmentations of a text whose characters all have pieces, best first; the model's own pieces cost nothing."""
+    own, ways = words.merged([text])[0], []
     for cuts in product([False, True], repeat=len(text) - 1):
-        parts, start = [], 0
-        for i, cut in enumerate([*cuts, True], 1):
-            if cut:
-                parts.append(text[start:i])
-                start = i
-        if all(p in words.pieces for p in parts):
-            ways.append((sum(words.pieces[p][1] for p in parts), [words.pieces[p][0] for p in parts]))
+        ends = [i for i, cut in enumerate([*cuts, True], 1) if cut]
+        parts = [(start, end, text[start:end]) for start, end in zip([0, *ends], ends)]
+        if all(p in words.pieces for *_, p in parts):
+            ways.append((sum(0.0 if own[a] == b else words.pieces[p][1] for a, b, p in parts),
+                         [words.pieces[p][0] for *_, p in parts]))
     return sorted(ways, key=lambda w: -w[0])
 
 
-@pytest.mark.parametrize("word", ["▁the", "▁thenon", "▁banana", "▁a", "ing"])
+@pytest.mark.parametrize("word", ["▁the", "▁thenon", "▁banana", "▁a", "ing", "▁unrelatedness"])
 def test_n_best_matches_enumeration(words, word):
     expected = every_way(words, word)[:5]
-    assert [s for s, _ in words.n_best(word, 5)] == [s for s, _ in expected]
-    _, _, score, loss = words.best([word])
-    assert score[0] == expected[0][0]
-    assert len(expected) < 2 or loss[0] == expected[0][0] - expected[1][0]
+    found = words.n_best(word, 5)
+    assert [s for s, _ in found] == pytest.approx([s for s, _ in expected]) and found[0] == expected[0]
+    ids, _, score, loss = words.best([word])
+    assert score[0] == 0 and ids.tolist() == expected[0][1]
+    assert len(expected) < 2 or loss[0] == pytest.approx(-expected[1][0])
 
 
 def test_whole_text_alternatives_match_enumeration(words):
     (ids, score, others), = words.encode(["the cat"], 4)
     expected = every_way(words, "▁the▁cat")[:4]
-    assert [score, *(s for s, _ in others)] == [s for s, _ in expected]
+    assert ids.tolist() == expected[0][1]
+    assert [s - score for s, _ in others] == pytest.approx([s for s, _ in expected[1:]])
+
+
+def test_ids_are_those_of_the_model(words, spark, data_dir):
+    texts = [r.text for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("text").collect()]
+    texts += ["", " ", "▁", "a▁b", "\n\n x", "é中𝟘\x00", "x" * 5000, "\ttab", "end\n"]
+    for text, (ids, *_) in zip(texts, words.encode(texts, 1)):
+        assert ids.tolist() == words.model.encode(text or ""), text
 
 
 def test_texts_come_back(spark, words):
