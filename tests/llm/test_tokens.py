@@ -83,15 +83,19 @@ def test_escaping_is_reversible(text):
 
 
 @pytest.mark.parametrize("block", [1, 2, 100])
-def test_documents_run_over_block_ends(spark, monkeypatch, block):
-    monkeypatch.setattr(tokenfiles, "BLOCK_TOKENS", block)
-    files = {"a": [2, 2, 5], "b": [7], "c": [7, 8, 9, 2, 1, 2]}
-    rows = [(p, b"".join(i.to_bytes(2, "little") for i in ids)) for p, ids in files.items()]
-    counted = tokenfiles.count_tokens(spark.createDataFrame(rows, "path string, content binary"), 2)
-    got = sorted((r.path, r.document, r.first_token, r.n_tokens) for r in counted.collect())
+def test_documents_run_over_block_ends(spark, scratch, block):
+    for name, ids in {"a": [2, 2, 5], "b": [7], "c": [7, 8, 9, 2, 1, 2], "d": []}.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(b"".join(i.to_bytes(2, "little") for i in ids))
+    counted = tokenfiles.count_tokens(tokenfiles.token_files(spark, scratch), 2, block_tokens=block)
+    got = sorted((r.path[-1], r.document, r.first_token, r.n_tokens) for r in counted.collect())
     assert got == [("a", 0, 0, 0), ("a", 1, 1, 0), ("a", 2, 2, 1), ("b", 0, 0, 1), ("c", 0, 0, 3), ("c", 1, 4, 1)]
 
 
+def test_no_token_files_give_no_rows(spark):
+    assert tokenfiles.count_tokens(spark.createDataFrame([], "path string, length bigint"), 2).count() == 0
+
+
 def test_article_without_furniture(spark):
     page = ('<html><body><header>Site</header><nav><a>Menu</a></nav><article><header><h1>A &amp; B</h1></header><p>One\n two<br>x'
             '<p><b>T</b>wo<div class="ad">buy</div><script>"</p>"</script><ul><li>i<li>j</ul></article>'
