@@ -26,7 +26,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +122,12 @@ class Vocabulary:
         ends = np.zeros(begins[-1], np.int64)
         if self.merges:
             # after a line break a word stands as it does inside a text, without a space put before it
-            ids = [x[len(self.line_break):] for x in self.model.encode(["\n" + w for w in words], num_threads=1)]
-            counts = np.array([len(x) for x in ids], np.int64)
-            sizes = self.chars[np.fromiter((i for x in ids for i in x), np.int64, counts.sum())]
+            ids = self.model.encode(["\n" + w for w in words], num_threads=1)
+            before, counts = len(self.line_break), np.fromiter(map(len, ids), np.int64, len(ids))
+            sizes = self.chars[np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())]
+            starts = np.cumsum(counts) - counts
+            counts -= before
+            sizes = sizes[_ranges(starts + before, counts)]
             owner = np.repeat(np.arange(len(words)), counts)
             spelled = np.bincount(owner, sizes, len(words)) == np.diff(begins)
             sizes, owner = sizes[spelled[owner] & (sizes > 0)], owner[spelled[owner] & (sizes > 0)]
@@ -132,9 +135,9 @@ class Vocabulary:
             ends[begins[owner] + until - sizes] = until
         return ends, begins
 
-    def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of ``word`` as (score, ids), best first, by backward A*."""
-        size, merged = len(word), self.merged([word])[0]
+    def n_best(self, word: str, n: int, merged: np.ndarray) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of ``word`` as (score, ids), best first, by backward A*; see ``merged``."""
+        size = len(word)
         best = [0.0] + [-np.inf] * size
         arriving: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(size + 1)]
         for end in range(1, size + 1):
@@ -161,12 +164,11 @@ class Vocabulary:
                 heapq.heappush(queue, (-(total + best[start]), next(order), start, total, (ids, path)))
         return found
 
-    def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def best(self, words: list[str], merged: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
         """Best segmentation of every word: all ids in a row, ids per word, score, and score lost by the second best."""
         counts, parts = np.zeros(len(words), np.int64), []
         score, loss = np.zeros(len(words)), np.full(len(words), np.inf)
         lengths = np.array([len(w) for w in words], np.int64)
-        merged, begins = self.merged(words)
         single = np.flatnonzero(lengths > _WIDE).tolist()
         for size in range(1, _WIDE + 1):
             same = np.flatnonzero(lengths == size)
@@ -177,7 +179,7 @@ class Vocabulary:
                 parts.append((rows[~slow], ids))
                 single += rows[slow].tolist()
         for i in single:
-            ranked = self.n_best(words[i], 2)
+            ranked = self.n_best(words[i], 2, merged[begins[i]:begins[i + 1]])
             counts[i], score[i] = len(ranked[0][1]), ranked[0][0]
             loss[i] = ranked[0][0] - ranked[1][0] if len(ranked) > 1 else np.inf
             parts.append((np.array([i]), np.array(ranked[0][1], np.int32)))
@@ -259,7 +261,8 @@ class Vocabulary:
             words = self.words.findall(self.model.normalize(text)) if text else []
             split.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
         known = list(numbers)
-        ids, counts, score, loss = self.best(known)
+        merged, begins = self.merged(known)
+        ids, counts, score, loss = self.best(known, merged, begins)
         starts = np.cumsum(counts) - counts
         ranked: dict[int, list] = {}
         out = []
@@ -274,7 +277,8 @@ class Vocabulary:
                 w = int(words[at])
                 if w not in ranked:
                     own = ids[starts[w]:starts[w] + counts[w]].tolist()
-                    ranked[w] = [(score[w] - s, x) for s, x in self.n_best(known[w], n) if x != own][:n - 1]
+                    found = self.n_best(known[w], n, merged[begins[w]:begins[w + 1]])
+                    ranked[w] = [(score[w] - s, x) for s, x in found if x != own][:n - 1]
                 plans = heapq.nsmallest(n, [*plans, *((lost + more, (*done, (at, x)))
                                                       for lost, done in plans for more, x in ranked[w])],
                                         key=lambda p: p[0])

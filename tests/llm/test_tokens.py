@@ -29,9 +29,10 @@ def every_way(words, text):
 @pytest.mark.parametrize("word", ["▁the", "▁thenon", "▁banana", "▁a", "ing", "▁unrelatedness"])
 def test_n_best_matches_enumeration(words, word):
     expected = every_way(words, word)[:5]
-    found = words.n_best(word, 5)
+    merged = words.merged([word])
+    found = words.n_best(word, 5, merged[0])
     assert [s for s, _ in found] == pytest.approx([s for s, _ in expected]) and found[0] == expected[0]
-    ids, _, score, loss = words.best([word])
+    ids, _, score, loss = words.best([word], *merged)
     assert score[0] == 0 and ids.tolist() == expected[0][1]
     assert len(expected) < 2 or loss[0] == pytest.approx(-expected[1][0])
 
