@@ -18,8 +18,8 @@ from storelens.operators import dedupe, kpi, quality, shrinkage
 from storelens.plans.jobs import CHECK_AS_OF
 from storelens.session import work_root
 from storelens.sources import catalog
+from storelens.sources.changelog import ChangeLogTable
 from storelens.sources.tables import read_table
-from storelens.sources.versioned import VersionedTable
 
 
 def run_folder(spark: SparkSession, run: str) -> str:
@@ -131,18 +131,19 @@ def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labour_day_upsert(spark: SparkSession, folder: str, batch: DataFrame | None = None,
-                      target: VersionedTable | None = None) -> DataFrame:
+                      target: ChangeLogTable | None = None) -> DataFrame:
     """Merge labour rows into the store-day labour table (one row per store and day).
 
     With no ``target`` a new table is started under the work folder and the
-    whole ``fact_labour`` table is merged into it.  Each merge commits a new
-    version of the target, so a stopped merge leaves the last committed table
-    in force.
+    whole ``fact_labour`` table is merged into it.  Each merge rewrites only the
+    store-days that its rows touch.
     """
     batch = read_table(spark, folder, "fact_labour") if batch is None else batch
     if target is None:
-        target = VersionedTable(spark, f"{run_folder(spark, 'labour_day_upsert')}/labour_days")
-    current = target.latest()
-    merged = (dedupe.labour_day_upsert(batch) if current is None
-              else dedupe.merge_labour_days(target.read(current), batch))
-    return target.commit(merged, 0 if current is None else current + 1)
+        target = ChangeLogTable(spark, f"{run_folder(spark, 'labour_day_upsert')}/labour_days",
+                                ["store_id", "date_id"], batch.schema)
+    days = batch.select(F.col("store_id").alias("_store"), F.col("date_id").alias("_date")).distinct()
+    touched = target.read().join(days, F.col("store_id").eqNullSafe(F.col("_store"))
+                                 & F.col("date_id").eqNullSafe(F.col("_date")), "left_semi")
+    target.append(dedupe.merge_labour_days(touched.select(batch.columns), batch))
+    return target.read().select(batch.columns)

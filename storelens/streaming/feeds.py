@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.functions.calendar import calendar_days
 from storelens.numeric import cents, from_cents
@@ -11,22 +13,62 @@ from storelens.operators import shrinkage
 from storelens.schemas import FACT_SHRINKAGE, POS_FEED
 from storelens.sources.changelog import ChangeLogTable
 from storelens.sources.conform import date_key, transaction_number
+from storelens.sources.tables import is_missing
 from storelens.streaming.runner import file_stream, run_available
 
 
+def _unseen(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
+    """The distinct feed lines of ``batch`` that no earlier batch has put into one of ``tables``.
+
+    Equal lines were loaded, or if that is unknown sold, in the same month, so
+    only those partitions of the tables are read.  Adds ``line_key`` and ``arrival_month``.
+    """
+    month = F.trunc(F.coalesce(F.to_date("load_timestamp"), F.col("transaction_date"), F.lit("1970-01-01")), "month")
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    fresh = batch.select("*", F.sha2(line, 256).alias("line_key"), month.alias("arrival_month")).dropDuplicates(["line_key"])
+    months = [row[0] for row in fresh.select("arrival_month").distinct().collect()]
+    for table in tables:
+        try:
+            known = batch.sparkSession.read.schema("line_key string, batch_id int, arrival_month date").parquet(table)
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            continue  # nothing has been written yet
+        earlier = known.where((F.col("batch_id") < batch_id) & F.col("arrival_month").isin(months))
+        fresh = fresh.join(earlier.select("line_key"), "line_key", "left_anti")
+    return fresh
+
+
+def _write_batch(lines: DataFrame, batch_id: int, table: str) -> None:
+    """Write a batch's lines to its own folder, overwriting an earlier attempt, in files by month of arrival."""
+    (lines.hint("rebalance", "arrival_month").write.mode("overwrite").partitionBy("arrival_month")
+     .parquet(f"{table}/batch_id={batch_id}"))
+
+
+def _written(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(table).select(schema.names)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)  # nothing has landed yet
+
+
 def incremental_pos_load(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
         files_per_batch: int | None = None) -> DataFrame:
     """Append newly landed legacy till lines to the bronze table, each distinct line once.
 
-    Repeated deliveries are dropped by streaming de-duplication on every
-    column (its state is checkpointed), and the Parquet file sink commits
-    each micro-batch exactly once, so a stopped load resumes without losing
-    or doubling a line.  Values are stored unchanged.
+    New lines are compared with those that arrived in the same months, so a batch
+    costs what it brings, however long the feed has run.  Each micro-batch
+    writes its own folder, so a stopped load resumes without losing or
+    doubling a line.  Values are stored unchanged.
     """
-    feed = file_stream(spark, landing, POS_FEED, files_per_batch).dropDuplicates()
-    run_available(feed.writeStream.format("parquet").option("path", bronze), checkpoint,
-                  "incremental_pos_load")
-    return spark.read.schema(POS_FEED).parquet(bronze)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_unseen(batch, batch_id, bronze), batch_id, bronze)
+
+    feed = file_stream(spark, landing, POS_FEED, files_per_batch)
+    run_available(feed.writeStream.foreachBatch(write), checkpoint, "incremental_pos_load")
+    return _written(spark, bronze, POS_FEED)
 
 
 def pos_ingest_stream(spark: SparkSession, landing: str, canonical: str, quarantine: str,
@@ -34,29 +76,29 @@ def pos_ingest_stream(spark: SparkSession, landing: str, canonical: str, quarant
         files_per_batch: int | None = None) -> DataFrame:
     """Conform the legacy till feed continuously, quarantining lines whose id cannot be read.
 
-    Each distinct feed row is kept once (streaming de-duplication); every
+    Each distinct feed line is kept once, as in ``incremental_pos_load``; every
     micro-batch writes its own ``batch_id`` folder in both tables, so a
     replayed batch overwrites its earlier attempt.  Returns the canonical table.
     """
-    feed = file_stream(spark, landing, POS_FEED, files_per_batch).dropDuplicates()
-    conformed = feed.select(
-        transaction_number(F.col("transaction_id")).alias("transaction_id"),
-        date_key(F.col("transaction_date")).alias("date_id"),
-        F.col("store_id").cast("bigint").alias("store_id"),
-        F.col("product_id").cast("bigint").alias("product_id"),
-        "quantity", "unit_price", "transaction_hour", "load_timestamp",
-        F.col("transaction_id").alias("feed_transaction_id"))
+    def conformed(lines: DataFrame) -> DataFrame:
+        return lines.select(
+            transaction_number(F.col("transaction_id")).alias("transaction_id"),
+            date_key(F.col("transaction_date")).alias("date_id"),
+            F.col("store_id").cast("bigint").alias("store_id"),
+            F.col("product_id").cast("bigint").alias("product_id"),
+            "quantity", "unit_price", "transaction_hour", "load_timestamp",
+            F.col("transaction_id").alias("feed_transaction_id"),
+            *[c for c in ("line_key", "arrival_month") if c in lines.columns])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # both tables are written from one pass over the stream's state
-        good = batch.filter(F.col("transaction_id").isNotNull()).drop("feed_transaction_id")
-        bad = batch.filter(F.col("transaction_id").isNull())
-        good.write.mode("overwrite").parquet(f"{canonical}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        batch.unpersist()
-
-    run_available(conformed.writeStream.foreachBatch(write), checkpoint, "pos_ingest")
-    return spark.read.parquet(canonical).drop("batch_id")
+        lines = conformed(_unseen(batch, batch_id, canonical, quarantine)).persist()  # written to both tables
+        _write_batch(lines.filter(F.col("transaction_id").isNotNull()).drop("feed_transaction_id"), batch_id, canonical)
+        _write_batch(lines.filter(F.col("transaction_id").isNull()), batch_id, quarantine)
+        lines.unpersist()
+
+    feed = file_stream(spark, landing, POS_FEED, files_per_batch)
+    run_available(feed.writeStream.foreachBatch(write), checkpoint, "pos_ingest")
+    return _written(spark, canonical, conformed(spark.createDataFrame([], POS_FEED)).drop("feed_transaction_id").schema)
 
 
 def shrinkage_alerts_stream(spark: SparkSession, landing: str, dim_date: DataFrame,

@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from storelens.plans import loads
-from storelens.schemas import DIM_STORE
+from storelens.plans import loads, runs
+from storelens.schemas import DIM_STORE, FACT_LABOUR
 from storelens.sources import catalog, files
+from storelens.sources.changelog import ChangeLogTable
 from storelens.sources.versioned import VersionedTable
+from tests import builders
 from tests.oracle import rows_of_spark
 
 
@@ -80,3 +82,26 @@ def test_csv_reads_every_iso_time_and_rejects_bad_fields(spark, scratch):
         out.write("\nmany,2024-01-02")  # made up to be malformed
     with pytest.raises(Exception, match="MALFORMED|malformed"):
         files.csv_scan(spark, path, schema).collect()
+
+
+def test_a_folded_change_log_reads_the_latest_row_per_key(spark, scratch):
+    table = ChangeLogTable(spark, f"{scratch}/log", ["k"], fold_every=3)
+    expected = {}
+    for batch in range(8):
+        changes = [(None if k == 0 else k, f"{batch}") for k in (batch % 4, 7, batch + 10)]
+        expected |= dict(changes)
+        for _ in range(1 + (batch in (2, 5))):  # batches that fold are replayed
+            table.write(spark.createDataFrame(changes, "k int, v string"), batch)
+    assert dict(map(tuple, table.read().collect())) == expected
+    table.append(spark.createDataFrame([(7, None)], "k int, v string"))
+    assert dict(map(tuple, table.read().collect())) == expected | {7: None}
+
+
+def test_a_labour_merge_writes_only_the_days_it_touches(spark, scratch):
+    table = ChangeLogTable(spark, f"{scratch}/labour", ["store_id", "date_id"], FACT_LABOUR)
+    first = builders.labour(spark, [(i, 20240101 + i, 1, "10.00") for i in range(20)])
+    runs.labour_day_upsert(spark, "", first, table)
+    later = builders.labour(spark, [(30, 20240103, 1, "99.00"), (1, 20240104, 1, "5.00"), (31, 20240140, 1, "7.00")])
+    merged = {r.date_id: (r.labour_id, float(r.total_labour_cost)) for r in runs.labour_day_upsert(spark, "", later, table).collect()}
+    assert len(merged) == 21 and merged[20240103] == (30, 99.0) and merged[20240104] == (3, 10.0) and merged[20240140] == (31, 7.0)
+    assert spark.read.parquet(f"{scratch}/labour/changes").where("batch = 1").count() == 3
