@@ -57,3 +57,26 @@ def classify_transactions(tx: DataFrame, dim_date: DataFrame, dim_store: DataFra
               .when(price <= 0, "BAD_PRICE")
               .when(qty <= 0, "BAD_QUANTITY"))
     return rows.select(*tx.columns, reason.alias("reason"))
+
+
+#: Key of the row that stands for unknown dates, stores and products in the gold dimensions.
+UNKNOWN = -1
+
+
+def with_unknown(dimension: DataFrame, key: str, **values) -> DataFrame:
+    """The dimension, each key once, and a row with the key ``UNKNOWN`` whose other columns are ``values`` or null."""
+    row = dimension.sparkSession.range(1).select(*[
+        F.lit(UNKNOWN if f.name == key else values.get(f.name)).cast(f.dataType).alias(f.name) for f in dimension.schema])
+    return dimension.where(F.col(key).isNotNull() & (F.col(key) != UNKNOWN)).dropDuplicates([key]).unionByName(row)
+
+
+def with_known_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``fact`` with every key that its dimension does not hold, null included, replaced by ``UNKNOWN``.
+
+    ``dimensions`` maps key columns to dimensions with each key once, so no row is lost or doubled.
+    """
+    for key, dimension in dimensions.items():
+        known = dimension.select(F.col(key).alias("_known"))
+        fact = fact.join(known, F.col(key) == F.col("_known"), "left").withColumn(
+            key, F.coalesce("_known", F.lit(UNKNOWN)).cast(fact.schema[key].dataType)).drop("_known")
+    return fact

@@ -23,3 +23,14 @@ SELECT t.*,
             WHEN t.quantity <= 0 THEN 'BAD_QUANTITY' END AS reason
 FROM (SELECT DISTINCT * FROM fact_transactions) t
 """
+
+GOLD_SALES_SQL = """
+WITH calendar AS (SELECT CAST(strftime(unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY)), '%Y%m%d') AS INTEGER)
+                         AS date_id FROM dim_date),
+lines AS (SELECT DISTINCT * EXCLUDE load_timestamp FROM fact_transactions)
+SELECT t.transaction_id, coalesce(d.date_id, -1) AS date_id, coalesce(s.store_id, -1) AS store_id,
+       coalesce(p.product_id, -1) AS product_id, t.quantity, t.unit_price, t.transaction_hour, t.is_promotion,
+       t.quantity * t.unit_price AS net_sales
+FROM lines t LEFT JOIN calendar d ON d.date_id = t.date_id LEFT JOIN dim_store s ON s.store_id = t.store_id
+LEFT JOIN dim_product p ON p.product_id = t.product_id
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.numeric import cents, mean_of, money, ratio, round_double, rounded, sum_money
 from storelens.numeric import from_cents, line_cents, sum_line_values
-from storelens.operators.sales import (daily_store_loss, daily_store_sales, store_names,
+from storelens.operators.sales import (daily_store_loss, daily_store_sales, fiscal_weeks, store_names,
                                        weekly_totals)
 
 ALERT_BANDS = (2.0, 2.5, 3.0)
@@ -308,3 +308,29 @@ def shrinkage_by_detection(shrink: DataFrame, dim_date: DataFrame, dim_store: Da
         "region", "year", "month_number", "detected_by", "incident_count",
         rounded(F.col("K")).alias("shrinkage_gbp"),
         rounded(ratio(F.col("K"), month_total, 100)).alias("share_of_month_pct"))
+
+
+def shrinkage_alert_causes(alerts: DataFrame, weekly: DataFrame, shrink: DataFrame, dim_date: DataFrame,
+                           dim_product: DataFrame, window: int = 12) -> DataFrame:
+    """Every alert broken down by cause and product category, against the same group's normal week.
+
+    ``weekly`` is the weekly loss that ``alerts`` were raised on, with the same ``window``.  A
+    group's ``excess_gbp`` is its loss in the alert's week less its mean over the
+    baseline weeks, so an alert's groups add up to its distance from the baseline.  Each
+    alert meets only the weeks of its own store and window.
+    """
+    keys = ["store_id", "year", "fiscal_week"]
+    numbered = weekly.select(*keys, F.row_number().over(
+        Window.partitionBy("store_id").orderBy("year", "fiscal_week")).alias("number"))
+    cause = F.upper(F.trim("cause_code")).alias("cause_code")
+    groups = (shrink.join(fiscal_weeks(dim_date), "date_id").join(dim_product.select("product_id", "category"), "product_id", "left")
+              .groupBy(*keys, cause, "category").agg(F.sum(cents(F.col("shrinkage_value"))).alias("pence"))
+              .where("pence is not null").join(numbered, keys).select("store_id", "number", "cause_code", "category", "pence"))
+    spread = (alerts.select(*keys, "baseline_weeks").join(numbered, keys)
+              .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(window))))
+              .withColumn("number", F.col("number") - F.col("back")))
+    this_week = F.coalesce(F.sum(F.when(F.col("back") == 0, F.col("pence"))), F.lit(0)) / 100
+    normal = F.coalesce(F.sum(F.when(F.col("back") > 0, F.col("pence"))), F.lit(0)) / 100 / F.col("baseline_weeks")
+    return (spread.join(groups, ["store_id", "number"]).groupBy(*keys, "baseline_weeks", "cause_code", "category")
+            .agg(this_week.alias("this_week_gbp"), normal.alias("normal_gbp")).drop("baseline_weeks")
+            .withColumn("excess_gbp", F.col("this_week_gbp") - F.col("normal_gbp")))

@@ -172,3 +172,23 @@ FROM g
 # The same alerts from the legacy stock-loss feed.
 BRONZE_SHRINKAGE_ALERTS_SQL = SHRINKAGE_ALERTS_SQL.replace(
     "FROM fact_shrinkage f", f"FROM ({CONFORM_LOSS_LOG_SQL}) f")
+
+SHRINKAGE_ALERT_CAUSES_SQL = f"""
+WITH alerts AS ({SHRINKAGE_ALERTS_SQL}),
+incidents AS (SELECT f.store_id, w.year, w.fiscal_week, upper(trim(f.cause_code)) AS cause_code, p.category, f.shrinkage_value AS v
+              FROM fact_shrinkage f JOIN ({CALENDAR_WEEKS}) w ON w.date_id = f.date_id JOIN dim_store s ON s.store_id = f.store_id
+              LEFT JOIN dim_product p ON p.product_id = f.product_id),
+weeks AS (SELECT store_id, year, fiscal_week, count(v) > 0 AS valued,
+                 row_number() OVER (PARTITION BY store_id ORDER BY year, fiscal_week) AS i
+          FROM incidents GROUP BY store_id, year, fiscal_week),
+spans AS (SELECT a.store_id, a.year, a.fiscal_week, b.year AS y, b.fiscal_week AS w, b.i = n.i AS this_week,
+                 count(*) FILTER (b.valued AND b.i < n.i) OVER (PARTITION BY a.store_id, a.year, a.fiscal_week) AS base
+          FROM alerts a JOIN weeks n USING (store_id, year, fiscal_week)
+          JOIN weeks b ON b.store_id = a.store_id AND b.i BETWEEN n.i - 12 AND n.i),
+groups AS (SELECT s.store_id, s.year, s.fiscal_week, x.cause_code, x.category,
+                  CAST(coalesce(sum(x.v) FILTER (s.this_week), 0) AS DOUBLE) AS this_week_gbp,
+                  CAST(coalesce(sum(x.v) FILTER (NOT s.this_week), 0) AS DOUBLE) / max(s.base) AS normal_gbp
+           FROM spans s JOIN incidents x ON x.store_id = s.store_id AND x.year = s.y AND x.fiscal_week = s.w
+           WHERE x.v IS NOT NULL GROUP BY ALL)
+SELECT *, this_week_gbp - normal_gbp AS excess_gbp FROM groups
+"""

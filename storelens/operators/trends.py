@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.calendar import week_start
+from storelens.functions.calendar import fiscal_week_of, fiscal_year_of, week_start
 from storelens.numeric import from_cents, line_cents
 
 
@@ -37,6 +37,33 @@ def rolling_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame, days
         F.count(F.when(on_day, F.col("sold"))).over(span).alias("sale_days"))
 
 
+def full_week_sales(tx: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """``store_id, week, pence`` for weeks (by their Sunday) with all seven days in the calendar, where sales have a value."""
+    days = dim_date.select("date_id", "full_date", week_start(F.col("full_date")).alias("week")).distinct()
+    full = days.groupBy("week").agg(F.count_distinct("full_date").alias("days")).where("days = 7").select("week")
+    return (tx.join(F.broadcast(days.join(full, "week").select("date_id", "week")), "date_id")
+            .groupBy("store_id", "week").agg(F.sum(line_cents()).alias("pence")).where("pence is not null"))
+
+
+def like_for_like_sales(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Weekly sales per region against the week a year before, over stores that traded in both.
+
+    A week is compared with the one 52 weeks earlier, and a store must have been open
+    by then, so openings and closures do not look like growth.  Region spellings are merged.
+    """
+    weekly = full_week_sales(tx, dim_date)
+    earlier = weekly.select("store_id", F.date_add("week", 7 * 52).alias("week"), F.col("pence").alias("before"))
+    stores = dim_store.select("store_id", "open_date", F.upper(F.trim("region")).alias("region"))
+    week = F.col("week")
+    totals = (weekly.join(earlier, ["store_id", "week"]).join(stores, "store_id")
+              .where("open_date is null or open_date <= date_sub(week, 364)")
+              .groupBy("region", fiscal_year_of(week).alias("year"), fiscal_week_of(week).alias("fiscal_week"))
+              .agg(F.count(F.lit(1)).alias("stores"), F.sum("pence").alias("now"), F.sum("before").alias("before")))
+    growth = F.try_divide((F.col("now") - F.col("before")) * 100.0, F.col("before"))
+    return totals.select("region", "year", "fiscal_week", "stores", from_cents(F.col("now")).alias("sales"),
+                         from_cents(F.col("before")).alias("sales_year_before"), growth.alias("growth_pct"))
+
+
 def _median_slope(weeks: pa.Table) -> pa.Table:
     """One store's typical weekly sales, and the median change per week over all pairs of its weeks."""
     week = weeks.column("week").cast(pa.int32()).to_numpy() // 7
@@ -54,12 +81,7 @@ def store_trends(tx: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> Da
     fewer than a quarter of the weeks are freaks.  One store's weeks are
     handled together: one row per calendar week, however many lines it sells.
     """
-    day = F.col("full_date")
-    days = dim_date.select("date_id", day, week_start(day).alias("week")).distinct()
-    full = days.groupBy("week").agg(F.count_distinct("full_date").alias("days")).where("days = 7").select("week")
-    weekly = (tx.join(F.broadcast(days.join(full, "week").select("date_id", "week")), "date_id")
-              .groupBy("store_id", "week").agg(F.sum(line_cents()).alias("pence")).where("pence is not null")
-              .join(dim_store.select("store_id"), "store_id", "left_semi"))
+    weekly = full_week_sales(tx, dim_date).join(dim_store.select("store_id"), "store_id", "left_semi")
     many = F.count(F.lit(1)).over(Window.partitionBy("store_id"))
     return (weekly.withColumn("many", many).where("many > 1").select("store_id", "week", "pence").groupBy("store_id")
             .applyInArrow(_median_slope, "store_id bigint, weeks bigint, typical_sales double, weekly_trend double"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import calendar as cal
 from storelens.functions import derive
-from storelens.operators import (asof, baskets, cube, dedupe, drift, faults, kpi, promotions, quality, shrinkage, stock,
+from storelens.operators import (asof, baskets, cube, dedupe, drift, faults, kpi, profit, promotions, quality, shrinkage, stock,
                                  trends)
 from storelens.session import work_root
 from storelens.sources import conform
@@ -353,3 +353,18 @@ def store_trends(spark, folder):
 
 def sales_cube(spark, folder):
     return cube.sales_cube(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store", "dim_product"))
+
+
+def like_for_like_sales(spark, folder):
+    return trends.like_for_like_sales(*_t(spark, folder, "fact_transactions", "dim_date", "dim_store"))
+
+
+def store_month_profit(spark, folder):
+    return profit.store_month_profit(*_t(spark, folder, "fact_transactions", "fact_labour", "fact_shrinkage", "dim_date",
+                                         "dim_store", "dim_product"))
+
+
+def shrinkage_alert_causes(spark, folder):
+    weekly = weekly_shrinkage(spark, folder)
+    alerts = shrinkage.shrinkage_alerts(shrinkage.rolling_zscores(shrinkage.rolling_baseline(weekly)))
+    return shrinkage.shrinkage_alert_causes(alerts, weekly, *_t(spark, folder, "fact_shrinkage", "dim_date", "dim_product"))

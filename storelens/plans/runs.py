@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.calendar import calendar_rebuild
+from storelens.numeric import from_cents, line_cents
 from storelens.operators import dedupe, kpi, quality, shrinkage
 from storelens.plans.jobs import CHECK_AS_OF
 from storelens.session import work_root
@@ -115,6 +117,25 @@ def store_week_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return written(card, "gold.store_week_scorecard")
 
 
+def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the gold star schema, in which every fact row finds exactly one row in each dimension.
+
+    Writes ``gold.dim_date`` (every day of the calendar's span), ``gold.dim_store`` and ``gold.dim_product``,
+    each with an Unknown row, and ``gold.sales`` (each till line once), ``gold.labour`` (the latest submission
+    per store and day) and ``gold.stock_loss``, whose unknown keys lead to those rows.  Returns the sales.
+    """
+    t = _star(spark, folder)
+    dates = written(dedupe.with_unknown(calendar_rebuild(t["dim_date"]), "date_id"), "gold.dim_date")
+    stores = written(dedupe.with_unknown(t["dim_store"], "store_id", store_name="Unknown"), "gold.dim_store")
+    products = written(dedupe.with_unknown(t["dim_product"], "product_id", product_name="Unknown"), "gold.dim_product")
+    places = {"date_id": dates, "store_id": stores}
+    written(dedupe.with_known_keys(dedupe.labour_day_upsert(t["fact_labour"]), places), "gold.labour")
+    written(dedupe.with_known_keys(t["fact_shrinkage"], places | {"product_id": products}), "gold.stock_loss")
+    lines = dedupe.dedupe_transactions(t["fact_transactions"]).drop("load_timestamp")
+    return written(dedupe.with_known_keys(lines, places | {"product_id": products})
+                   .withColumn("net_sales", from_cents(line_cents())), "gold.sales")
+
+
 def clean_transactions_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Split distinct till lines into ``silver.transactions`` and ``silver.transactions_quarantine``.
 

@@ -3,8 +3,8 @@
 import pytest
 
 from storelens.functions import calendar_sql, derive_sql
-from storelens.operators import (asof_sql, baskets_sql, cube_sql, dedupe_sql, drift_sql, faults_sql, kpi_sql, promotions_sql,
-                                 quality_sql, shrinkage_sql, stock_sql, storedays_sql, trends_sql)
+from storelens.operators import (asof_sql, baskets_sql, cube_sql, dedupe_sql, drift_sql, faults_sql, kpi_sql, profit_sql,
+                                 promotions_sql, quality_sql, shrinkage_sql, stock_sql, storedays_sql, trends_sql)
 from storelens.plans import jobs, loads, loads_sql, runs
 from storelens.sources import conform_sql
 from tests.oracle import differences, duckdb_tables, rows_of_duckdb, rows_of_spark
@@ -89,6 +89,10 @@ CASES = {
     "promotion_overlap": (jobs.promotion_overlap, promotions_sql.PROMOTION_OVERLAP_SQL),
     "rolling_28_day_sales": (jobs.rolling_28_day_sales, trends_sql.ROLLING_28_DAY_SALES_SQL),
     "store_trends": (jobs.store_trends, trends_sql.STORE_TRENDS_SQL),
+    "like_for_like_sales": (jobs.like_for_like_sales, trends_sql.LIKE_FOR_LIKE_SALES_SQL),
+    "store_month_profit": (jobs.store_month_profit, profit_sql.STORE_MONTH_PROFIT_SQL),
+    "shrinkage_alert_causes": (jobs.shrinkage_alert_causes, shrinkage_sql.SHRINKAGE_ALERT_CAUSES_SQL),
+    "gold_star_schema": (runs.gold_star_schema, dedupe_sql.GOLD_SALES_SQL),
     "sales_cube": (jobs.sales_cube, cube_sql.SALES_CUBE_SQL),
     "load_bronze_dimensions": (loads.load_bronze_dimensions, loads_sql.LOAD_BRONZE_DIMENSIONS_SQL),
     "refresh_gold_store_days": (loads.refresh_gold_store_days, storedays_sql.STORE_DAYS_SQL),

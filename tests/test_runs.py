@@ -42,6 +42,22 @@ def test_clean_and_rejected_lines_have_their_own_tables(spark, data_dir):
         spark, folder, "fact_transactions").distinct().count()
 
 
+def test_gold_facts_find_one_row_in_every_dimension(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    sales = runs.gold_star_schema(spark, folder)
+    again = runs.gold_star_schema(spark, folder)
+    assert sales.count() == again.count() == spark.table("gold.sales").count()
+    shared = {"date_id": "dim_date", "store_id": "dim_store"}
+    for fact, keys in {"sales": shared | {"product_id": "dim_product"}, "labour": shared,
+                       "stock_loss": shared | {"product_id": "dim_product"}}.items():
+        rows = spark.table(f"gold.{fact}")
+        for key, name in keys.items():
+            dimension = spark.table(f"gold.{name}")
+            assert dimension.count() == dimension.select(key).distinct().count() and dimension.where(f"{key} = -1").count() == 1
+            assert rows.join(dimension, key).count() == rows.count()
+    assert spark.table("gold.stock_loss").count() == read_table(spark, folder, "fact_shrinkage").count()
+
+
 def test_scorecard_is_a_gold_table(spark, data_dir):
     card = rows_of_spark(runs.store_week_scorecard(spark, f"{data_dir}/sf0.001"))
     assert rows_of_spark(spark.table("gold.store_week_scorecard")) == card
