@@ -186,8 +186,7 @@ def test_short_benchmark_items_match_as_whole_words(spark):
     items = spark.createDataFrame([(1, "Who am I?"), (2, "今天天气怎么样"), (3, "cat"), (4, " ")], "item_id bigint, text string")
     matches = benchmarks.find_items(docs, items).select("doc_id", "item_id", "edits", "item_chars")
     assert found(matches) == [(1, 1, 0, 9), (2, 1, 0, 9), (4, 2, 0, 7)]
-    assert benchmarks.without_items(docs, items).count() == 5
-    assert {r.doc_id for r in benchmarks.without_items(docs, items, 1).collect()} == {3, 5}
+    assert {r.doc_id for r in benchmarks.without_items(docs, items).collect()} == {3, 5}
 
 
 def test_classifier_separates_unseen_documents(spark):
