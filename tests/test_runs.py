@@ -44,9 +44,8 @@ def test_clean_and_rejected_lines_have_their_own_tables(spark, data_dir):
 
 def test_gold_facts_find_one_row_in_every_dimension(spark, data_dir):
     folder = f"{data_dir}/odd"
-    sales = runs.gold_star_schema(spark, folder)
-    again = runs.gold_star_schema(spark, folder)
-    assert sales.count() == again.count() == spark.table("gold.sales").count()
+    lines = runs.gold_star_schema(spark, folder).count()
+    assert runs.gold_star_schema(spark, folder).count() == lines == spark.table("gold.sales").count()
     shared = {"date_id": "dim_date", "store_id": "dim_store"}
     for fact, keys in {"sales": shared | {"product_id": "dim_product"}, "labour": shared,
                        "stock_loss": shared | {"product_id": "dim_product"}}.items():
