@@ -10,20 +10,20 @@ twin, but nearly all suffixes have none.  So suffixes are bundled first:
    text occurs nowhere else holds nothing that repeats.
 2. A stretch that occurs again as a whole repeats entirely.
 3. What is left has its anchor in common with stretches that differ from it.
-   Each task sorts these stretches and sends them as front-coded runs (the
-   length of the prefix shared with the one before, and the rest), dealt out by
-   anchor.  The receiving task takes the runs' suffixes and merges them with a
-   loser tree that keeps each candidate's common prefix with the last output,
-   so that known prefixes are never compared again.  Neighbours in the merged
-   order with ``LENGTH`` bytes in common repeat each other.
-4. An anchor with more than ``CROWD`` differing stretches, such as one at the
-   end of a passage that many documents quote, would fill its task.  The windows
-   of these stretches are dealt out and counted by hashes of their own bytes.
+   Stretches meet by anchor, in cells of about ``CELL`` of them.  A task sorts
+   the suffixes of its cells; neighbours with ``LENGTH`` bytes in common repeat
+   each other.
+4. An anchor at the end of a passage that many documents quote fills many cells.
+   Each cell keeps one of every set of equal suffixes and sends them on as sorted,
+   front-coded runs: the length of the prefix shared with the suffix before, and
+   the rest.  The runs of all cells are combined with a loser tree, which takes
+   over the known prefixes and only compares bytes beyond them.  Equal suffixes
+   have their anchor at the same offset, so runs are dealt out by offset, and by a
+   hash of the suffix where one offset alone would fill a task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,20 +42,21 @@ LENGTH = 200
 ANCHOR = 64
 #: Longer texts are searched in pieces that overlap by ``LENGTH`` - 1 bytes.
 PIECE = 4 << 20
-#: Stretches are dealt out to so many groups, which are merged one at a time.
-GROUPS = 1 << 14
-#: Up to so many differing stretches of one anchor are merged in one task.
-CROWD = 256
-#: Bytes of stretches that a task collects before it sends a sorted run for each group.
-RUN_BYTES = 8 << 20
+#: About so many differing stretches of one anchor are sorted together.
+CELL = 512
+#: Bytes of stretches whose suffixes are sorted at once; each takes up to ``LENGTH`` times its windows.
+RUN_BYTES = 1 << 19
 
 _STRETCH = {"doc_key": pa.int64(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int64(), "content": pa.int64()}
-_RUN = {"group": pa.int32(), "shared": pa.binary(), "sizes": pa.binary(), "rest": pa.binary(), "places": pa.binary()}
-_WINDOWS = {"doc_key": pa.int64(), "start": pa.int64(), "anchor": pa.int64(), "contents": pa.list_(pa.int64())}
+_CUT = {"anchor": pa.int64(), "cell": pa.int64(), "cells": pa.int64(), "doc_key": pa.int64(), "start": pa.int64(),
+        "stretch": pa.binary()}
+_RUN = {"anchor": pa.int64(), "part": pa.int64(), "shared": pa.binary(), "rest": pa.binary(), "places": pa.binary()}
 _SPAN = {"doc_key": pa.int64(), "start": pa.int64(), "stop": pa.int64()}
 _RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
            "kept": pa.binary()}
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Windows that can share an anchor, one for each offset.
+_OFFSETS = LENGTH - ANCHOR + 1
 
 
 def _signed_hash(data: bytes) -> int:
@@ -128,10 +129,11 @@ def _common(a: bytes, b: bytes, start: int) -> int:
         start, step = start + step, 2 * step
 
 
-def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
+def merge_runs(runs: list[list[bytes]], known: list[list[int]]) -> Iterator[tuple[int, int, int]]:
     """Merge sorted runs; yields (run, place in run, bytes in common with the string before).
 
-    Each run's next string is kept with the length of the prefix it shares with
+    ``known`` has, for every string, the bytes in common with the one before it
+    in its own run.  Each run's next string is kept with the length of the prefix it shares with
     the last output.  Of two candidates the one that shares more comes first;
     bytes are compared only where both share the same, and only beyond that.
     """
@@ -164,10 +166,10 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
     while shared[best] >= 0:
         place = places[best]
         yield best, place, shared[best]
-        run, place = runs[best], place + 1
-        if place < len(run):
-            shared[best] = _common(run[place - 1], run[place], 0)
-            heads[best], places[best] = run[place], place
+        place += 1
+        if place < len(runs[best]):
+            shared[best] = known[best][place]
+            heads[best], places[best] = runs[best][place], place
         else:
             shared[best] = -1
         node = (best + size) // 2
@@ -176,109 +178,150 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
             node //= 2
 
 
-def _runs(partial: DataFrame) -> DataFrame:
-    """Cut the listed stretches out of their documents and send them as sorted, front-coded runs."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = defaultdict(list)
-        total = 0
+def _cut(listed: DataFrame) -> DataFrame:
+    """The listed stretches of each document, one row each with its bytes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            rows = []
             for key, text, places in zip(batch.column("doc_key").to_pylist(), text_bytes(batch, "text"),
                                          batch.column("places").to_pylist()):
-                for place in places:
-                    start, stop = place["start"], place["start"] + place["windows"] + LENGTH - 1
-                    held[place["anchor"] % GROUPS].append((text[start:stop], key, start))
-                    total += stop - start
-            if total > RUN_BYTES:
-                yield _front_coded(held)
-                held, total = defaultdict(list), 0
-        yield _front_coded(held)
-
-    return partial.mapInArrow(send, _schema(_RUN))
-
-
-def _front_coded(held: dict[int, list]) -> pa.RecordBatch:
-    rows = []
-    for group, items in held.items():
-        items.sort()
-        texts = [text for text, _, _ in items]
-        shared = [0, *(_common(a, b, 0) for a, b in zip(texts, texts[1:]))]
-        rows.append((group, np.array(shared, np.int32).tobytes(), np.array([len(t) for t in texts], np.int32).tobytes(),
-                     b"".join([t[n:] for t, n in zip(texts, shared)]),
-                     np.array([item[1:] for item in items], np.int64).tobytes()))
-    return _batch(_RUN, zip(*rows) if rows else [[]] * len(_RUN))
-
-
-def _decoded(shared: bytes, sizes: bytes, rest: bytes, places: bytes) -> list[tuple[bytes, int, int]]:
-    """The stretches of a front-coded run, with document key and place."""
+                for p in places:
+                    stop = p["start"] + p["windows"] + LENGTH - 1
+                    rows.append((p["anchor"], p["cell"], p["cells"], key, p["start"], text[p["start"]:stop]))
+            yield _batch(_CUT, zip(*rows) if rows else [[]] * len(_CUT))
+
+    return listed.mapInArrow(cut, _schema(_CUT))
+
+
+def _spans(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document key, start and stop of the bytes covered by these windows; windows that touch make one span."""
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    breaks = np.flatnonzero((keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + LENGTH)) + 1
+    firsts = np.concatenate([[0], breaks]).astype(np.int64)[:len(keys)]
+    lasts = np.concatenate([breaks - 1, [len(keys) - 1]]).astype(np.int64)[:len(keys)]
+    return keys[firsts], starts[firsts], starts[lasts] + LENGTH
+
+
+def _anchor_place(stretch: bytes, anchor: int) -> int:
+    """Where the stretch's anchor text stands in it: at its first occurrence."""
+    return next(i for i in range(len(stretch)) if _signed_hash(stretch[i:i + ANCHOR]) == anchor)
+
+
+def _front_coded(windows: np.ndarray, anchors: np.ndarray, parts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One run for each anchor and part, from windows (rows of bytes) in sorted order."""
+    order = np.lexsort((parts, anchors))  # keeps the order within a part
+    windows, anchors, parts, places = windows[order], anchors[order], parts[order], places[order]
+    firsts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (parts[1:] != parts[:-1])]))
+    shared = np.zeros(len(windows), np.uint8)
+    shared[1:] = (windows[1:] != windows[:-1]).argmax(axis=1)
+    shared[firsts] = 0
+    rest = windows[np.arange(LENGTH) >= shared[:, None]].tobytes()
+    ends = np.concatenate([[0], np.cumsum(LENGTH - shared.astype(np.int64))])
+    bounds = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(windows)]))
+    return _batch(_RUN, [anchors[firsts], parts[firsts], [shared[a:b].tobytes() for a, b in bounds],
+                         [rest[ends[a]:ends[b]] for a, b in bounds], [places[a:b].tobytes() for a, b in bounds]])
+
+
+def _sorted_cells(rows: list[tuple]) -> tuple[tuple, pa.RecordBatch | None]:
+    """Spans that repeat among whole cells of stretches, and runs of what may repeat in other cells."""
+    anchors, _, cells, keys, starts, texts = zip(*rows)
+    cells, keys, starts = (np.array(c, np.int64) for c in (cells, keys, starts))
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[(np.cumsum(sizes) - sizes)[owner] + within]
+    strings = windows.view(f"S{LENGTH}").ravel()
+    order = np.argsort(strings)
+    strings = strings[order]
+    same = strings[1:] == strings[:-1]
+    again, before = np.append(same, False), np.insert(same, 0, False)
+    owner, within = owner[order], within[order]
+    repeated = again | before
+    spans = _spans(keys[owner[repeated]], (starts[owner] + within)[repeated])
+    leaving = np.flatnonzero((cells[owner] > 1) & ~before)
+    if not len(leaving):
+        return spans, None
+    windows, owner, within = windows[order[leaving]], owner[leaving], within[leaving]
+    anchor_places = np.zeros(len(texts), np.int64)
+    for i in np.unique(owner).tolist():
+        anchor_places[i] = _anchor_place(texts[i], anchors[i])
+    hashes = (windows.view(np.uint64) * _BYTE_VALUES[:LENGTH // 8]).sum(axis=1) >> np.uint64(33)
+    parts = ((anchor_places[owner] - within) * np.minimum(cells[owner], _OFFSETS) // _OFFSETS
+             + _OFFSETS * (hashes.astype(np.int64) % -(-cells[owner] // _OFFSETS)))
+    # the spans above already have the places of a window that repeats in its own cell
+    places = np.stack([keys[owner], np.where(again[leaving], -1, starts[owner] + within)], axis=1)
+    return spans, _front_coded(windows, np.array(anchors, np.int64)[owner], parts, places)
+
+
+def _runs(stretches: DataFrame) -> DataFrame:
+    """Spans that repeat within cells (``doc_key, start, stop``) and, in rows of their own, runs for other cells."""
+    columns = _SPAN | _RUN
+
+    def rows_of(spans, runs: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+        yield _batch(columns, [*spans, *[pa.nulls(len(spans[0]), t) for t in _RUN.values()]])
+        if runs is not None:
+            yield _batch(columns, [*[pa.nulls(len(runs), t) for t in _SPAN.values()], *runs.columns])
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come ordered by anchor and cell."""
+        held, total = [], 0
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if total > RUN_BYTES and row[:2] != held[-1][:2]:
+                    yield from rows_of(*_sorted_cells(held))
+                    held, total = [], 0
+                held.append(row)
+                total += len(row[-1])
+        if held:
+            yield from rows_of(*_sorted_cells(held))
+
+    return (stretches.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
+            .mapInArrow(sort, _schema(columns)))
+
+
+def _decoded(shared: bytes, rest: bytes) -> list[bytes]:
+    """The windows of a front-coded run."""
     out, text, at = [], b"", 0
-    keys = np.frombuffer(places, np.int64).reshape(-1, 2).tolist()
-    for n, size, (key, start) in zip(np.frombuffer(shared, np.int32).tolist(), np.frombuffer(sizes, np.int32).tolist(), keys):
-        text = text[:n] + rest[at:at + size - n]
-        at += size - n
-        out.append((text, key, start))
+    for n in shared:
+        text = text[:n] + rest[at:at + LENGTH - n]
+        at += LENGTH - n
+        out.append(text)
     return out
 
 
-def _repeats_among(runs: list[list[tuple[bytes, int, int]]]) -> list[tuple[int, int, int]]:
-    """Spans of bytes in windows that occur more than once among the runs' stretches."""
-    suffixes = []
-    for run in runs:
-        suffixes.append(sorted((text[i:i + LENGTH], key, start + i) for text, key, start in run
-                               for i in range(len(text) - LENGTH + 1)))
+def _repeats_among(runs: list[tuple[bytes, bytes, bytes]]) -> tuple:
+    """Spans of windows that occur in more than one of the runs."""
+    places = [np.frombuffer(p, np.int64).reshape(-1, 2).tolist() for _, _, p in runs]
     found, before = [], None
-    for run, place, common in merge_runs([[s[0] for s in run] for run in suffixes]):
-        here = suffixes[run][place][1:]
-        if common >= LENGTH:
+    for run, place, common in merge_runs([_decoded(shared, rest) for shared, rest, _ in runs], [r[0] for r in runs]):
+        here = places[run][place]
+        if common == LENGTH:
             found += [before, here]
         before = here
-    spans: list[list[int]] = []
-    for key, start in sorted(set(found)):
-        if spans and spans[-1][0] == key and start <= spans[-1][2]:
-            spans[-1][2] = start + LENGTH
-        else:
-            spans.append([key, start, start + LENGTH])
-    return spans
+    found = np.array([p for p in found if p[1] >= 0], np.int64).reshape(-1, 2)
+    return _spans(found[:, 0], found[:, 1])
 
 
 def _merged(runs: DataFrame) -> DataFrame:
+    """``doc_key, start, stop`` of windows that repeat across cells."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come ordered by group."""
+        """Rows come ordered by anchor and part."""
         group, held = None, []
         for batch in batches:
-            spans = []
-            for number, *run in zip(*(c.to_pylist() for c in batch.columns)):
-                if number != group:
-                    spans += _repeats_among(held)
-                    group, held = number, []
-                held.append(_decoded(*run))
-            yield _batch(_SPAN, zip(*spans) if spans else [[]] * 3)
-        spans = _repeats_among(held)
-        yield _batch(_SPAN, zip(*spans) if spans else [[]] * 3)
-
-    return runs.repartition("group").sortWithinPartitions("group").mapInArrow(merge, _schema(_SPAN))
-
-
-def _crowded_repeats(partial: DataFrame) -> DataFrame:
-    """Spans of windows that occur more than once among the listed stretches, whose anchors are crowded."""
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            rows = []
-            for key, text, places in zip(batch.column("doc_key").to_pylist(), text_bytes(batch, "text"),
-                                         batch.column("places").to_pylist()):
-                for place in places:
-                    start = place["start"]
-                    rows.append((key, start, place["anchor"],
-                                 [_signed_hash(text[i:i + LENGTH]) for i in range(start, start + place["windows"])]))
-            yield _batch(_WINDOWS, zip(*rows) if rows else [[]] * len(_WINDOWS))
-
-    windows = staged(partial.mapInArrow(hashed, _schema(_WINDOWS)), "crowded_windows").select(
-        "doc_key", "start", "anchor", F.posexplode("contents").alias("i", "content"))
-    repeated = (windows.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("anchor", "content"))
-    repeated = staged(repeated, "crowded_repeats")
-    start = F.col("start") + F.col("i")
-    return (windows.join(repeated, ["anchor", "content"], "left_semi")
-            .select("doc_key", start.alias("start"), (start + LENGTH).alias("stop")))
+            for anchor, part, *run in zip(*(c.to_pylist() for c in batch.columns)):
+                if (anchor, part) != group:
+                    if len(held) > 1:
+                        yield _batch(_SPAN, _repeats_among(held))
+                    group, held = (anchor, part), []
+                held.append(run)
+        if len(held) > 1:
+            yield _batch(_SPAN, _repeats_among(held))
+
+    return (runs.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+            .mapInArrow(merge, _schema(_SPAN)))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -294,16 +337,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = (shared.join(counts.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("doc_key", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop")))
     kinds = staged(counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "anchor_kinds")
-    differing = staged(counts.join(kinds, "anchor").select("anchor", "place", "kinds"), "differing_stretches")
-
-    def cut_from(stretches: DataFrame) -> DataFrame:
-        places = stretches.groupBy("place.doc_key").agg(
-            F.collect_list(F.struct("anchor", "place.start", "place.windows")).alias("places"))
-        return docs.join(places.hint("shuffle_hash"), "doc_key").select("doc_key", "text", "places")
-
-    spans = whole.union(_merged(_runs(cut_from(differing.where(F.col("kinds") <= CROWD)))))
-    crowded = differing.where(F.col("kinds") > CROWD)
-    return spans if crowded.isEmpty() else spans.union(_crowded_repeats(cut_from(crowded)))
+    cells = F.ceil(F.col("kinds") / CELL)
+    places = (counts.join(kinds, "anchor").groupBy("place.doc_key").agg(F.collect_list(F.struct(
+        "anchor", F.pmod("content", cells).alias("cell"), cells.alias("cells"), "place.start", "place.windows"))
+        .alias("places")))
+    listed = docs.join(places.hint("shuffle_hash"), "doc_key").select("doc_key", "text", "places")
+    sorted_cells = staged(_runs(_cut(listed)), "suffix_runs")
+    return (whole.union(sorted_cells.where("anchor is null").select(*_SPAN))
+            .union(_merged(sorted_cells.where("anchor is not null").select(*_RUN))))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Document operators against brute-force versions, on small rows with nulls, copies and odd texts."""
 
+import os
 import re
 from collections import Counter
 from hashlib import sha256
@@ -57,24 +58,24 @@ def test_repeated_bytes_match_every_window(spark):
     assert kept_bytes(frame(spark)) == every_window(TEXTS)
 
 
-def test_a_passage_in_many_surroundings_does_not_fill_one_task(spark, monkeypatch):
+@pytest.mark.parametrize("cell", [1, 60])
+def test_a_passage_in_many_surroundings_is_dealt_out(spark, monkeypatch, cell):
+    monkeypatch.setattr(substrings, "CELL", cell)
     rng = np.random.default_rng(4)
     around = lambda: " ".join(f"w{n}" for n in rng.integers(0, 10**6, 40))
-    texts = [(i, f"{around()} {PROSE[:600]} {around()}") for i in range(400)]
-    merged, runs = [], substrings._runs
-    monkeypatch.setattr(substrings, "_runs", lambda partial: merged.append(partial) or runs(partial))
+    texts = [(i, f"{around()} {PROSE[:600]} {around()}") for i in range(200)]
+    texts += [(1000 + i, text[:700] + around()) for i, text in texts[:100]]
     assert kept_bytes(frame(spark, texts)) == every_window(texts)
-    sizes = merged[0].select(F.explode("places.anchor").alias("anchor")).groupBy("anchor").count()
-    assert all(r["count"] < 400 for r in sizes.collect())
 
 
 def test_loser_tree_merges_and_knows_common_prefixes():
+    common_prefix = lambda a, b: len(os.path.commonprefix([a, b]))
     rng = np.random.default_rng(3)
     runs = [sorted(bytes(rng.integers(97, 99, rng.integers(1, 9)).tolist()) for _ in range(n)) for n in (5, 0, 9, 1, 7)]
-    merged = [(runs[r][p], common) for r, p, common in substrings.merge_runs(runs)]
+    known = [[0, *map(common_prefix, run, run[1:])] for run in runs]
+    merged = [(runs[r][p], common) for r, p, common in substrings.merge_runs(runs, known)]
     assert [t for t, _ in merged] == sorted(t for run in runs for t in run)
-    for (a, _), (b, common) in zip(merged, merged[1:]):
-        assert a[:common] == b[:common] and (a == b or a[common:common + 1] != b[common:common + 1])
+    assert [common for _, common in merged[1:]] == [common_prefix(a, b) for (a, _), (b, _) in zip(merged, merged[1:])]
 
 
 def brute_fingerprint(text):
