@@ -1,16 +1,18 @@
 """Main text of web pages, by wrappers induced from pages of the same host.
 
-Every page becomes a tree of its block elements, in which neighbours of the
-same kind (paragraphs, list items) count as one repeating node.  The trees of a
-host's pages are aligned by simple tree matching and merged into a template
-that knows, for each node, on how many pages it stands and whether its text is
-always the same.  Constant nodes are the host's furniture; the varying ones are
-slots for content.  A page is then aligned with its host's template.
-
-What the markup itself declares is a hint.  Menus, forms, adverts and the like
-are left out wherever they stand.  Text in an ``article`` or ``main`` element
-counts as furniture only if most of the host's pages have it, so a story that
-stands at a few addresses stays; text outside of them can be the story as well.
+Every page becomes a tree of all its block elements, menus and footers included,
+in which neighbours of the same kind (paragraphs, list items) count as one
+repeating node.  The trees of a host's pages are aligned by simple tree matching
+and merged into a template that knows, for each node, on how many pages it stands
+and which of its texts all of these pages share.  Shared texts are the host's
+furniture, whatever their elements are called; the rest are slots for content.
+A page is then aligned with its host's template.
+
+What the markup itself declares is a hint for texts that vary from page to page:
+menus, forms, adverts, reader comments and the like are no content either.  Text
+in an ``article`` or ``main`` element counts as furniture only if most of the
+host's pages have it, so a story that stands at a few addresses stays.  A heading
+that many pages share, such as "Conclusion", stays with the text below it.
 """
 
 from __future__ import annotations
@@ -75,23 +77,37 @@ def _named_apart(name: str, names: list[tuple[str, str]], inside: bool) -> bool:
 class Node:
     """A block element, or several neighbouring ones of the same kind."""
 
-    __slots__ = ("label", "children", "texts", "constant", "inside")
+    __slots__ = ("label", "parent", "children", "texts", "constant", "inside")
 
-    def __init__(self, label: str):
-        self.label, self.children, self.texts, self.constant, self.inside = label, [], [], False, False
+    def __init__(self, label: str, parent: Node | None = None):
+        self.label, self.parent, self.children, self.texts = label, parent, [], []
+        self.constant, self.inside = frozenset(), False
 
     def child(self, label: str) -> Node:
         again = "." in label or label in _REPEATING
         if not (again and self.children and self.children[-1].label == label):
-            self.children.append(Node(label))
+            self.children.append(Node(label, self))
         return self.children[-1]
 
+    def is_heading(self) -> bool:
+        return re.match(r"h[1-6]\b", self.label) is not None
 
-def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
-    """The page's tree, and its text blocks in page order with their nodes."""
+    def is_below(self, other: Node) -> bool:
+        node = self.parent
+        while node and node is not other:
+            node = node.parent
+        return node is other
+
+
+def _digest(text: str) -> str:
+    return xxhash.xxh3_64_hexdigest(text)
+
+
+def parse(html: str) -> tuple[Node, list[tuple[str, Node, bool]]]:
+    """The page's tree, and its text blocks in page order: text, node, and whether the markup sets it apart."""
     root = Node("")
-    blocks: list[tuple[str, Node]] = []
-    # open elements: name, node, whether left out, whether inside an article
+    blocks: list[tuple[str, Node, bool]] = []
+    # open elements: name, node, whether set apart, whether inside an article
     stack = [("", root, False, False)]
     held: list[str] = []
 
@@ -100,15 +116,15 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
             text = _SPACE.sub(" ", unescape("".join(held))).strip()
             held.clear()
             if text:
-                _, node, _, inside = stack[-1]
-                node.texts.append(text)
+                _, node, apart, inside = stack[-1]
+                node.texts.append(_digest(text))
                 node.inside = inside
-                blocks.append((text, node))
+                blocks.append((text, node, apart))
 
     def close(names, limits) -> None:
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in names:
-                if any(s[0] not in _INLINE for s in stack[i:]):
+                if any(s[0] not in _INLINE or s[2] for s in stack[i:]):
                     close_block()
                 del stack[i:]
                 return
@@ -117,7 +133,7 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
 
     at = 0
     for token in _TOKEN.finditer(html):
-        if token.start() > at and not stack[-1][2]:
+        if token.start() > at:
             held.append(html[at:token.start()])
         at = token.end()
         name = token[3]
@@ -127,8 +143,10 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
         if token[2]:
             close({name}, ())
             continue
-        if name == "br" or name == "hr":
+        if name == "br":
             held.append(" ")
+        elif name == "hr":
+            close_block()
         if name in _VOID:
             continue
         inline = name in _INLINE
@@ -137,19 +155,18 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
             if name in _CLOSES:
                 close(*_CLOSES[name])
         _, node, apart, inside = stack[-1]
-        attributes, names = token[4], []
-        if attributes and not apart:
-            names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _NAMES.finditer(attributes)]
-        kind = " ".join(value for _, value in names)
-        inside = inside or name in ("article", "main") or kind == "main"
-        left_out = apart or name in _APART or name == "header" and not inside or (
+        names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _NAMES.finditer(token[4] or "")]
+        inside = inside or name in ("article", "main") or any(value == "main" for _, value in names)
+        set_apart = apart or name in _APART or name == "header" and not inside or (
             name not in ("html", "body", "article", "main") and _named_apart(name, names, inside))
-        if not inline or left_out and not apart:
-            if not apart:
-                close_block()
-            node = node if left_out else node.child(f"{name}.{kind}" if kind else name)
-        stack.append((name, node, left_out, inside))
-    if at < len(html) and not stack[-1][2]:
+        if not inline or set_apart and not apart:
+            close_block()
+            # ids, and classes with numbers, mostly name one page's part and would keep pages from aligning
+            kind = " ".join(c for attribute, value in names if attribute != "id" for c in value.split()
+                            if not re.search(r"\d", c))
+            node = node.child(f"{name}.{kind}" if kind else name)
+        stack.append((name, node, set_apart, inside))
+    if at < len(html):
         held.append(html[at:])
     close_block()
     return root, blocks
@@ -186,16 +203,15 @@ def align(a: list, b: list, label_a, label_b, children_a, children_b) -> list[tu
 
 
 def as_template(node: Node) -> list:
-    """A page's tree as a template of one page: [label, pages, text digest or None if it varies, children]."""
-    digest = xxhash.xxh3_64_hexdigest("\n".join(node.texts)) if node.texts else ""
-    return [node.label, 1, digest, [as_template(c) for c in node.children]]
+    """A page's tree as a template of one page: [label, pages, digests of texts that all pages share, children]."""
+    return [node.label, 1, list(dict.fromkeys(node.texts)), [as_template(c) for c in node.children]]
 
 
 def merge(a: list, b: list) -> list:
     """Merge template ``b`` into ``a``: aligned nodes become one, others are added in their place."""
     a[1] += b[1]
-    if a[2] != b[2]:
-        a[2] = None
+    common = set(b[2])
+    a[2] = [digest for digest in a[2] if digest in common]
     pairs = dict((j, i) for i, j in align(a[3], b[3], *[lambda t: t[0]] * 2, *[lambda t: t[3]] * 2))
     merged, done = [], 0
     for j, child in enumerate(b[3]):
@@ -210,9 +226,10 @@ def merge(a: list, b: list) -> list:
 
 
 def mark_constant(node: Node, template: list, pages: int) -> None:
-    """Align a page with its host's template, merged from ``pages``, and mark nodes whose text never varies."""
+    """Align a page with its host's template, merged from ``pages``, and note each node's texts that never vary."""
     least = max(TEMPLATE_PAGES, pages // 2 + 1) if node.inside else TEMPLATE_PAGES
-    node.constant = bool(template[2]) and template[1] >= least
+    if template[1] >= least:
+        node.constant = frozenset(template[2])
     for i, j in align(node.children, template[3], lambda n: n.label, lambda t: t[0],
                       lambda n: n.children, lambda t: t[3]):
         mark_constant(node.children[i], template[3][j], pages)
@@ -223,8 +240,17 @@ def main_text(html: str, template: list | None) -> str:
     root, blocks = parse(html)
     if template:
         mark_constant(root, template, template[1])
-    varying = [text for text, node in blocks if not node.constant]
-    return "\n\n".join(varying or [text for text, _ in blocks])
+    kept = [not apart and _digest(text) not in node.constant for text, node, apart in blocks]
+    if not any(kept):
+        return "\n\n".join(text for text, _, apart in blocks if not apart)
+    first, below = kept.index(True), None
+    for i in range(len(blocks) - 1, -1, -1):
+        _, node, apart = blocks[i]
+        if not node.is_heading():
+            below = node if kept[i] else None
+        elif not kept[i] and not apart and below and below.is_below(node.parent):
+            kept[i] = node.inside or i > first
+    return "\n\n".join(text for (text, _, _), stays in zip(blocks, kept) if stays)
 
 
 def _host() -> Column:
