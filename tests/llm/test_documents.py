@@ -141,6 +141,14 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
     assert got[4] == (None, None) and got[5][0] == "keep us" and got[6][0].startswith("1 2")
 
 
+def test_every_line_taken_out_has_a_near_one_that_stays(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    chain = [" ".join(["new"] * n + words[n:]) for n in range(7)]
+    texts = [(i, line) for i, line in enumerate(chain)] + [(9, chain[1]), (10, chain[2])]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert {i for i, text in got.items() if text} == {0, 2, 4, 6}
+
+
 def test_short_lines_repeat_up_to_one_character(spark):
     texts = [(1, "Read our terms of use"), (2, "Read our term of use"), (3, "Réad our terms of use"),
              (4, "Read all terms of use"), (5, "a b c d e f g h i j"), (6, "abcdefghij"), (7, "今天天气怎么样我们去吧"),
