@@ -2,13 +2,15 @@
 
 Two lines are the same when their words are the same.  Lines of at least
 ``FUZZY_WORDS`` words are also repeats when one word was added, dropped or
-replaced, and shorter lines when one character was.  What follows says words,
-but holds for the characters of short lines too.  Candidates come from deletion neighbourhoods: every line is emitted
+replaced, and shorter lines when one character was; the longer of two lines
+decides which holds.  What follows says words, but holds for the characters of
+short lines too.  Candidates come from deletion neighbourhoods: every line is emitted
 once whole and once per word left out, as hashed keys, and lines within one
-word edit share a key.  Each line is paired with the earliest line it shares a
-key with, never with all of them, and the pair's word edit distance is verified.
-A line only goes if a line that stays is that near: where each of a chain of
-lines differs a little from the one before, text is not lost bit by bit.
+word edit share a key.  Lines that differ in the same word form one group, so
+none is compared with all others: one comparison with the group's earliest
+line verifies the word edit distance.
+A line goes exactly if an earlier line that stays is that near: where each of a
+chain of lines differs a little from the one before, text is not lost bit by bit.
 
 Only lines that could have such a partner emit their neighbourhood: with one
 edit, either the first or the last half of the words is untouched, so a line
@@ -17,7 +19,7 @@ that shares neither half with any other line has no partner.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -37,7 +39,7 @@ FUZZY_CHARS = range(10, 1001)
 
 _PLACE = {"doc_id": pa.int64(), "doc_key": pa.int64(), "line": pa.int32()}
 _OCCURRENCE = _PLACE | {"line_hash": pa.int64(), "halves": pa.list_(pa.int64())}
-_CANDIDATE = _PLACE | {"words": pa.binary(), "whole": pa.int64(), "shorter": pa.list_(pa.int64()),
+_CANDIDATE = _PLACE | {"words": pa.binary(), "whole": pa.list_(pa.int64()), "shorter": pa.list_(pa.int64()),
                        "replaced": pa.list_(pa.int64())}
 
 
@@ -52,15 +54,19 @@ def _hash(data: bytes, seed: int = 0) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _units(words: list[bytes]) -> list[bytes]:
-    """What edits of a line are counted in: its words, its characters, or nothing if it allows none.
+def _spellings(words: list[bytes]) -> list[tuple[list[bytes], bool]]:
+    """The line in words, in characters or in both: whatever its edits are counted in.
 
+    The longer of two lines decides what that is.  So a line just too short to
+    be edited itself is spelled too, with a false flag, for lines one longer.
     Characters are marked with a byte that no text has, so they never equal words.
     """
-    if len(words) >= FUZZY_WORDS:
-        return words
-    text = b" ".join(words).decode()
-    return [b"\xff" + c.encode().strip() for c in text] if len(text) in FUZZY_CHARS else []
+    spellings = [(words, len(words) >= FUZZY_WORDS)] if len(words) >= FUZZY_WORDS - 1 else []
+    if len(words) < FUZZY_WORDS:
+        text = b" ".join(words).decode()
+        if len(text) in FUZZY_CHARS or len(text) + 1 in FUZZY_CHARS:
+            spellings.append(([b"\xff" + c.encode().strip() for c in text], len(text) in FUZZY_CHARS))
+    return spellings
 
 
 def _halves(words: list[bytes]) -> list[int]:
@@ -76,7 +82,7 @@ def _halves(words: list[bytes]) -> list[int]:
     return keys
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
+def within_one_edit(a: Sequence, b: Sequence) -> bool:
     """Whether one added, dropped or replaced word turns ``a`` into ``b`` (or they are equal)."""
     if abs(len(a) - len(b)) > 1:
         return False
@@ -86,6 +92,15 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[start + 1:] == b[start:] if len(a) > len(b) else a[start:] == b[start + 1:]
 
 
+def near_lines(a: bytes, b: bytes) -> bool:
+    """Whether two lines are at most one edit apart, counted as the longer of them asks for."""
+    words = a.split(), b.split()
+    if max(map(len, words)) >= FUZZY_WORDS:
+        return within_one_edit(*words)
+    texts = [b" ".join(w).decode() for w in words]
+    return texts[0] == texts[1] or max(map(len, texts)) in FUZZY_CHARS and within_one_edit(*texts)
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """One row per line with words: where it stands, its hash and its half keys."""
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +111,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 for number, line in enumerate(text.split(b"\n")):
                     words = line.split()
                     if words:
-                        units = _units(words)
-                        values = (doc_id, key, number, _hash(b" ".join(words)),
-                                  _halves(units) if units else [])
+                        halves = [half for units, _ in _spellings(words) for half in _halves(units)]
+                        values = (doc_id, key, number, _hash(b" ".join(words)), halves)
                         for column, value in zip(out, values):
                             column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, _OCCURRENCE.values())],
@@ -110,10 +124,10 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _neighbourhoods(marked: DataFrame) -> DataFrame:
     """For each chosen line of each document: its words, and the keys it shares with near lines.
 
-    ``whole`` is the key of the line itself, ``shorter`` has the keys of the
+    ``whole`` has the keys of the line itself, ``shorter`` has the keys of the
     line with one word left out, and ``replaced`` has those keys made specific
     to the place of that word.  Lines with a common ``replaced`` key differ in
-    that one word; a line whose ``whole`` key is among another's ``shorter``
+    that one word; a line with a ``whole`` key among another's ``shorter``
     keys lacks one of its words.
     """
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +138,18 @@ def _neighbourhoods(marked: DataFrame) -> DataFrame:
                                                  batch.column("chosen").to_pylist()):
                 lines = text.split(b"\n")
                 for number in chosen:
-                    words = _units(lines[number].split())
-                    whole = b" ".join(words) + b" "
-                    shorter, replaced, start = [], [], 0
-                    for place, word in enumerate(words):
-                        end = start + len(word) + 1
-                        rest = whole[:start] + whole[end:]
-                        shorter.append(_hash(rest))
-                        replaced.append(_hash(rest, place + 1))
-                        start = end
-                    values = (doc_id, key, number, whole, _hash(whole), list(set(shorter)), replaced)
+                    words = lines[number].split()
+                    wholes, shorter, replaced = [], [], []
+                    for units, edited in _spellings(words):
+                        whole, start = b" ".join(units) + b" ", 0
+                        wholes.append(_hash(whole))
+                        for place, unit in enumerate(units if edited else []):
+                            end = start + len(unit) + 1
+                            rest = whole[:start] + whole[end:]
+                            shorter.append(_hash(rest))
+                            replaced.append(_hash(rest, place + 1))
+                            start = end
+                    values = (doc_id, key, number, b" ".join(words), wholes, list(set(shorter)), replaced)
                     for column, value in zip(out, values):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, _CANDIDATE.values())],
@@ -157,35 +173,44 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
     rows = candidates.select(place.alias("place"), "whole", "shorter", "replaced")
     emitted = (rows.select("place", F.lit("r").alias("kind"), F.explode("replaced").alias("key"))
                .union(rows.select("place", F.lit("s"), F.explode("shorter")))
-               .union(rows.select("place", F.lit("w"), F.col("whole"))))
+               .union(rows.select("place", F.lit("w"), F.explode("whole"))))
     # most keys belong to one line: counting them first leaves few places to compare
     shared = staged(emitted.groupBy("key").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in "rsw"])
                     .where("r > 1 or (s > 0 and w > 0)").select("key"), "line_shared_keys")
     meeting = staged(emitted.join(shared, "key", "left_semi"), "line_meetings")
     first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(kind)
-    heads = meeting.groupBy("key").agg(first("r"), first("s"), first("w"))
-    partner = F.when(F.col("kind") == "r", F.col("r")).when(F.col("kind") == "s", F.col("w")).otherwise(F.col("s"))
-    pairs = (meeting.join(heads, "key").select("place", partner.alias("earlier"))
-             .where("earlier < place").distinct())
+    heads = meeting.groupBy("key").agg(first("r"), first("w"))
+    # lines that differ in one word are all near each other; lines that lack a word are near the whole one only
+    lacks = F.col("kind") == "s"
+    pairs = (meeting.where("kind <> 'w'").join(heads, "key")
+             .select("place", F.when(lacks, F.col("w")).otherwise(F.col("r")).alias("other"),
+                     F.struct("key", F.when(lacks, F.col("place")).alias("shorter")).alias("group"))
+             .where("place <> other"))
     words = rows_words(candidates)
-    near = (pairs.join(words.toDF("place", "a"), "place").join(words.toDF("earlier", "b"), "earlier")
-            .where(_verified("a", "b")).select("place", "earlier"))
+    near = (pairs.join(words.toDF("place", "a"), "place").join(words.toDF("other", "b"), "other")
+            .where(_verified("a", "b")).select("group", F.explode(F.array("place", "other")).alias("place")))
     return _near_kept_lines(near).select("place.doc_key", "place.line")
 
 
-def _near_kept_lines(pairs: DataFrame) -> DataFrame:
-    """The ``place`` of every line that is paired with an ``earlier`` line that stays.
+def _near_kept_lines(members: DataFrame) -> DataFrame:
+    """The ``place`` of every line that shares a ``group`` with an earlier line that stays.
 
-    Lines without an earlier partner stay, so their partners go.  Pairs with a
-    line that goes count no more, which may leave other lines without a partner.
-    That repeats until no pair is left; few lines need more than one turn.
+    All lines of a group are near each other.  A line that is the earliest in
+    all its groups stays, so the others in them go.  Lines that go leave their
+    other groups too, which may make another line the earliest there.  That
+    repeats until no group is left; few lines need more than one turn.
     """
-    pairs, gone = staged(pairs, "line_pairs"), []
-    while not gone or not pairs.isEmpty():
-        paired = pairs.select(F.col("place").alias("earlier")).distinct()
-        gone.append(staged(pairs.join(paired, "earlier", "left_anti").select("place").distinct(), "lines_near_kept"))
-        pairs = staged(pairs.join(gone[-1], "place", "left_anti")
-                       .join(gone[-1].toDF("earlier"), "earlier", "left_anti").select("place", "earlier"), "line_pairs")
+    members, gone = staged(members, "line_groups"), []
+    while not gone or not members.isEmpty():
+        heads = (members.groupBy("group").agg(F.min("place").alias("head"), F.max("place").alias("last"))
+                 .where("head <> last").select("group", "head"))
+        led = staged(members.join(heads, "group"), "line_group_heads")
+        stay = led.groupBy("place").agg(F.bool_and(F.expr("place = head")).alias("stays")).where("stays").select("place")
+        stay = staged(stay.toDF("head"), "lines_kept")
+        gone.append(staged(led.where("place <> head").join(stay, "head", "left_semi").select("place").distinct(),
+                           "lines_near_kept"))
+        members = staged(led.join(stay, "head", "left_anti").join(gone[-1], "place", "left_anti")
+                         .select("group", "place"), "line_groups")
     return reduce(DataFrame.union, gone)
 
 
@@ -196,8 +221,7 @@ def rows_words(candidates: DataFrame) -> DataFrame:
 
 @F.arrow_udf(BooleanType())
 def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([within_one_edit(x.split(), y.split()) for x, y in zip(a.to_pylist(), b.to_pylist())],
-                    pa.bool_())
+    return pa.array([near_lines(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:

@@ -157,6 +157,40 @@ def test_short_lines_repeat_up_to_one_character(spark):
     assert {i for i, text in got.items() if not text} == {2, 3, 8}
 
 
+def lines_that_stay(texts):
+    """Each line against all earlier ones that stay, one by one."""
+    kept = []
+    for i, text in texts:
+        if not any(lines.near_lines(text.encode(), other.encode()) for _, other in kept):
+            kept.append((i, text))
+    return {i for i, _ in kept}
+
+
+def test_repeated_lines_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    few, many = list("abcdefgh ") + ["é"], [f"w{i}" for i in range(40)]
+    found = []
+    for _ in range(12):  # made-up lines around the lengths at which characters or words count
+        roots = ["".join(rng.choice(few, rng.integers(8, 13))), " ".join(rng.choice(many, rng.integers(6, 11)))]
+        for root, units, joint in zip(roots, (few, many), ("", " ")):
+            for _ in range(15):
+                line = list(root) if joint == "" else root.split()
+                for _ in range(rng.integers(1, 3)):
+                    at = rng.integers(len(line))
+                    line[at:at + rng.integers(2)] = rng.choice(units, rng.integers(2)).tolist()
+                found.append(joint.join(line))
+    texts = [(i, found[at]) for i, at in enumerate(rng.permutation(len(found))) if found[at].strip()]
+    got = {r.doc_id for r in lines.remove_repeated_lines(frame(spark, texts)).collect() if r.text.strip()}
+    assert got == lines_that_stay(texts)
+
+
+def test_lines_across_the_limits_repeat(spark):
+    seven = "one two three four five six seven"
+    texts = [(1, f"{seven} eight"), (2, seven), (3, "123456789"), (4, "1234567890"), (5, "12345678"), (6, "12345679")]
+    got = {r.doc_id for r in lines.remove_repeated_lines(frame(spark, texts)).collect() if not r.text}
+    assert got == {2, 4}
+
+
 @pytest.mark.parametrize("a, b, near", [
     ("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a b", True), ("a c", "a b c", True),
     ("a b c", "x b y", False), ("a b c d", "b c d e", False), ("", "a", True)])
