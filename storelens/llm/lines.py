@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,16 @@ from storelens.sources.tables import read_table
 
 #: Edits are counted in words from so many words on, and in characters below.
 FUZZY_WORDS = 8
-#: Lines of fewer words are repeats only when all their words are equal, unless they have so many characters.
-FUZZY_CHARS = range(10, 1001)
+#: Lines of fewer words and characters repeat only when equal: one character is more than a tenth of them.
+FUZZY_CHARS = 10
+#: So many keys of a line go into one row, however long the line is.
+ROW_KEYS = 1 << 16
+#: So many keys go into one Arrow batch, give or take a line.
+BATCH_KEYS = 1 << 19
+
+#: Base of the keys of edited lines, and its inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
 _PLACE = {"doc_id": pa.int64(), "doc_key": pa.int64(), "line": pa.int32()}
 _OCCURRENCE = _PLACE | {"line_hash": pa.int64(), "halves": pa.list_(pa.int64())}
@@ -54,34 +63,55 @@ def _hash(data: bytes, seed: int = 0) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _spellings(words: list[bytes]) -> list[tuple[list[bytes], bool]]:
+def _spellings(words: list[bytes]) -> list[tuple[list[bytes] | str, bool]]:
     """The line in words, in characters or in both: whatever its edits are counted in.
 
     The longer of two lines decides what that is.  So a line just too short to
     be edited itself is spelled too, with a false flag, for lines one longer.
-    Characters are marked with a byte that no text has, so they never equal words.
     """
     spellings = [(words, len(words) >= FUZZY_WORDS)] if len(words) >= FUZZY_WORDS - 1 else []
     if len(words) < FUZZY_WORDS:
         text = b" ".join(words).decode()
-        if len(text) in FUZZY_CHARS or len(text) + 1 in FUZZY_CHARS:
-            spellings.append(([b"\xff" + c.encode().strip() for c in text], len(text) in FUZZY_CHARS))
+        if len(text) >= FUZZY_CHARS - 1:
+            spellings.append((text, len(text) >= FUZZY_CHARS))
     return spellings
 
 
-def _halves(words: list[bytes]) -> list[int]:
+def _halves(words: list[bytes] | str) -> list[int]:
     """Keys of the untouched half that this line would share with one a word apart.
 
     The half's length follows the shorter of two lines, so a line also emits
     the keys it would share with a line one word shorter.
     """
     n = len(words)
+    joined = str.encode if isinstance(words, str) else b" ".join
     keys = []
     for size in {n // 2, (n - 1) // 2}:
-        keys += [_hash(b" ".join(words[:size]), 2 * size), _hash(b" ".join(words[n - size:]), 2 * size + 1)]
+        keys += [_hash(joined(words[:size]), 2 * size), _hash(joined(words[n - size:]), 2 * size + 1)]
     return keys
 
 
+def _edit_keys(words: list[bytes] | str) -> tuple[int, np.ndarray, np.ndarray]:
+    """The key of the line, its keys with each word left out, and the latter made specific to the place.
+
+    A key is the sum of the words' hashes, each times a power of the base, so
+    leaving a word out takes one step and the whole line as many as it has words.
+    """
+    if isinstance(words, str):
+        hashes = np.frombuffer(words.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            hashes *= np.uint64(factor)
+            hashes ^= hashes >> np.uint64(31)
+    else:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    terms = hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64))
+    ends = np.cumsum(terms)
+    shorter = ends - terms + (ends[-1] - ends) * _INVERSE
+    places = np.arange(1, len(hashes) + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    replaced = (shorter ^ places) * np.uint64(0xA0761D6478BD642F)
+    return int(ends.view(np.int64)[-1]), shorter.view(np.int64), replaced.view(np.int64)
+
+
 def within_one_edit(a: Sequence, b: Sequence) -> bool:
     """Whether one added, dropped or replaced word turns ``a`` into ``b`` (or they are equal)."""
     if abs(len(a) - len(b)) > 1:
@@ -98,7 +128,7 @@ def near_lines(a: bytes, b: bytes) -> bool:
     if max(map(len, words)) >= FUZZY_WORDS:
         return within_one_edit(*words)
     texts = [b" ".join(w).decode() for w in words]
-    return texts[0] == texts[1] or max(map(len, texts)) in FUZZY_CHARS and within_one_edit(*texts)
+    return texts[0] == texts[1] or max(map(len, texts)) >= FUZZY_CHARS and within_one_edit(*texts)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -128,32 +158,38 @@ def _neighbourhoods(marked: DataFrame) -> DataFrame:
     line with one word left out, and ``replaced`` has those keys made specific
     to the place of that word.  Lines with a common ``replaced`` key differ in
     that one word; a line with a ``whole`` key among another's ``shorter``
-    keys lacks one of its words.
+    keys lacks one of its words.  Long lines take several rows, of which only
+    the first has the words.
     """
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(_CANDIDATE)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CANDIDATE.values())],
+                                          names=list(_CANDIDATE))
+
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            out = tuple([] for _ in _CANDIDATE)
+            rows, size = [], 0
             ids, keys = batch.column("doc_id").to_pylist(), batch.column("doc_key").to_pylist()
             for doc_id, key, text, chosen in zip(ids, keys, text_bytes(batch, "text"),
                                                  batch.column("chosen").to_pylist()):
                 lines = text.split(b"\n")
                 for number in chosen:
                     words = lines[number].split()
-                    wholes, shorter, replaced = [], [], []
+                    wholes, shorter, replaced = [], np.empty(0, np.int64), np.empty(0, np.int64)
                     for units, edited in _spellings(words):
-                        whole, start = b" ".join(units) + b" ", 0
-                        wholes.append(_hash(whole))
-                        for place, unit in enumerate(units if edited else []):
-                            end = start + len(unit) + 1
-                            rest = whole[:start] + whole[end:]
-                            shorter.append(_hash(rest))
-                            replaced.append(_hash(rest, place + 1))
-                            start = end
-                    values = (doc_id, key, number, b" ".join(words), wholes, list(set(shorter)), replaced)
-                    for column, value in zip(out, values):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, _CANDIDATE.values())],
-                                             names=list(_CANDIDATE))
+                        whole, *edits = _edit_keys(units)
+                        wholes.append(whole)
+                        if edited:
+                            shorter, replaced = np.unique(edits[0]), edits[1]
+                    rows.append((doc_id, key, number, b" ".join(words), wholes, shorter[:ROW_KEYS], replaced[:ROW_KEYS]))
+                    for start in range(ROW_KEYS, len(replaced), ROW_KEYS):
+                        rows.append((doc_id, key, number, None, [], shorter[start:start + ROW_KEYS],
+                                     replaced[start:start + ROW_KEYS]))
+                    size += len(replaced)
+                    if size > BATCH_KEYS:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+            yield batch_of(rows)
 
     return marked.select("doc_id", "doc_key", "text", "chosen").mapInArrow(variants, _ddl(_CANDIDATE))
 
@@ -216,7 +252,7 @@ def _near_kept_lines(members: DataFrame) -> DataFrame:
 
 def rows_words(candidates: DataFrame) -> DataFrame:
     """Place and words of each candidate line."""
-    return candidates.select(F.struct("doc_id", "doc_key", "line").alias("place"), "words")
+    return candidates.where("words IS NOT NULL").select(F.struct("doc_id", "doc_key", "line").alias("place"), "words")
 
 
 @F.arrow_udf(BooleanType())

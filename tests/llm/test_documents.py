@@ -184,6 +184,15 @@ def test_repeated_lines_match_all_pairs(spark):
     assert got == lines_that_stay(texts)
 
 
+def test_long_lines_of_few_words_repeat_up_to_one_character(spark):
+    rng = np.random.default_rng(4)
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 150_000)))  # made-up text without spaces
+    texts = [(1, text[:1500]), (2, text[:700] + text[701:1500]), (3, text[:700] + "xy" + text[702:1500]), (4, text),
+             (5, text[:-2] + "x" + text[-1]), (6, "x" + text), (7, text[:9] + "xy" + text[11:])]
+    got = {r.doc_id for r in lines.remove_repeated_lines(frame(spark, texts)).collect() if not r.text}
+    assert got == {2, 5, 6}
+
+
 def test_lines_across_the_limits_repeat(spark):
     seven = "one two three four five six seven"
     texts = [(1, f"{seven} eight"), (2, seven), (3, "123456789"), (4, "1234567890"), (5, "12345678"), (6, "12345679")]
