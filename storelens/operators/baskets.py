@@ -13,6 +13,17 @@ from storelens.operators.sales import fiscal_weeks
 
 BASKET = ("store_id", "date_id", "receipt_id")
 
+#: About so many receipt lines go to one task, which keeps its memory the same however many there are in all.
+TASK_LINES = 250_000
+
+
+def whole_baskets(receipts: DataFrame) -> DataFrame:
+    """``receipts`` dealt out by basket to as many partitions as their number of lines asks for.
+
+    Counting the lines of stored tables reads file footers only.
+    """
+    return receipts.repartition(receipts.count() // TASK_LINES + 1, *BASKET)
+
 
 def store_basket_mix(receipts: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
                      dim_product: DataFrame) -> DataFrame:
@@ -21,7 +32,7 @@ def store_basket_mix(receipts: DataFrame, dim_date: DataFrame, dim_store: DataFr
     Receipts are shuffled once, by basket: removing copies and counting each
     basket's lines and categories then happen where its lines are.
     """
-    lines = receipts.repartition(*BASKET).distinct()
+    lines = whole_baskets(receipts).distinct()
     categories = dim_product.select("product_id", "category")
     per_basket = (lines.join(fiscal_weeks(dim_date), "date_id").join(categories, "product_id", "left")
                   .groupBy(*BASKET, "year", "fiscal_week", "category").agg(F.count(F.lit(1)).alias("n")))

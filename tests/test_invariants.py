@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.calendar import calendar_days
 from storelens.functions.draws import uniform
-from storelens.operators import faults, kpi, quality, shrinkage
+from storelens.operators import baskets, faults, kpi, quality, shrinkage
 from storelens.schemas import BRONZE_DIM_DATE, BRONZE_DIM_PRODUCT, BRONZE_DIM_STORE, DIM_DATE
 from storelens.sources.conform import conform_bronze
 from storelens.sources.tables import read_table
@@ -101,3 +101,12 @@ def test_bronze_dimensions_convert(spark):
     assert tuple(out["dim_store"].first()) == (3, "Kelstead", "North", "Metro", 4200, None, dt.date(2020, 5, 1))
     assert tuple(out["dim_product"].first()) == (7, "Oats 1kg", "Grocery", "Cereal", Decimal("1.20"),
                                                  Decimal("1.99"), None)
+
+
+def test_lines_of_a_task_are_bounded(spark):
+    lines = spark.range(9 * baskets.TASK_LINES).select(
+        (F.col("id") % 7).alias("store_id"), F.lit(1).alias("date_id"), (F.col("id") / 4).cast("bigint").alias("receipt_id"))
+    dealt = baskets.whole_baskets(lines).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct(*baskets.BASKET).alias("baskets"))
+    most, held = dealt.agg(F.max("lines"), F.sum("baskets")).first()
+    assert most < 1.1 * baskets.TASK_LINES and held == lines.distinct().count()
