@@ -42,6 +42,8 @@ SPACE = "▁"
 N_BEST = 3
 #: Longer words are segmented one at a time.
 _WIDE = 32
+#: The model segments so many words at a time, as its lists of ids take many times the words' memory.
+_TOGETHER = 8192
 #: Added to a BPE merge's rank before its logarithm is taken as the piece's log-probability.
 _RANK_SHIFT = 100
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -120,21 +122,28 @@ class Vocabulary:
         """
         begins = np.cumsum([0, *map(len, words)])
         ends = np.zeros(begins[-1], np.int64)
-        if self.merges:
-            # after a line break a word stands as it does inside a text, without a space put before it
-            ids = self.model.encode(["\n" + w for w in words], num_threads=1)
-            before, counts = len(self.line_break), np.fromiter(map(len, ids), np.int64, len(ids))
-            sizes = self.chars[np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())]
-            starts = np.cumsum(counts) - counts
-            counts -= before
-            sizes = sizes[_ranges(starts + before, counts)]
-            owner = np.repeat(np.arange(len(words)), counts)
-            spelled = np.bincount(owner, sizes, len(words)) == np.diff(begins)
-            sizes, owner = sizes[spelled[owner] & (sizes > 0)], owner[spelled[owner] & (sizes > 0)]
-            until = np.cumsum(sizes) - np.concatenate([[0], np.cumsum(np.diff(begins) * spelled)])[owner]
-            ends[begins[owner] + until - sizes] = until
+        for first in range(0, len(words) if self.merges else 0, _TOGETHER):
+            some = words[first:first + _TOGETHER]
+            ends[begins[first]:begins[first + len(some)]] = self._merged(some)
         return ends, begins
 
+    def _merged(self, words: list[str]) -> np.ndarray:
+        begins = np.cumsum([0, *map(len, words)])
+        ends = np.zeros(begins[-1], np.int64)
+        # after a line break a word stands as it does inside a text, without a space put before it
+        ids = self.model.encode(["\n" + w for w in words], num_threads=1)
+        before, counts = len(self.line_break), np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = self.chars[np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())]
+        starts = np.cumsum(counts) - counts
+        counts -= before
+        sizes = sizes[_ranges(starts + before, counts)]
+        owner = np.repeat(np.arange(len(words)), counts)
+        spelled = np.bincount(owner, sizes, len(words)) == np.diff(begins)
+        sizes, owner = sizes[spelled[owner] & (sizes > 0)], owner[spelled[owner] & (sizes > 0)]
+        until = np.cumsum(sizes) - np.concatenate([[0], np.cumsum(np.diff(begins) * spelled)])[owner]
+        ends[begins[owner] + until - sizes] = until
+        return ends
+
     def n_best(self, word: str, n: int, merged: np.ndarray) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of ``word`` as (score, ids), best first, by backward A*; see ``merged``."""
         size = len(word)

@@ -137,7 +137,12 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
 
 
 def _log_odds_udf(spark: SparkSession, model: Classifier):
-    """The classifier as a column function of a text."""
+    """The classifier as a column function of a text.
+
+    Declared as not deterministic, so that filters on its result use the column
+    that holds it; Spark would otherwise score every text again for them, in a
+    second Python worker beside the first.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -147,7 +152,7 @@ def _log_odds_udf(spark: SparkSession, model: Classifier):
                      for i in range(0, len(texts), 256)]
             yield pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return log_odds
+    return log_odds.asNondeterministic()
 
 
 def _shares(groups: DataFrame, prior: str, share: str) -> DataFrame:

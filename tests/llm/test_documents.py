@@ -256,6 +256,13 @@ def test_classifier_separates_unseen_documents(spark):
     assert quality.keep_fit_documents(docs, labels.limit(0)).count() == 302
 
 
+def test_a_text_is_scored_once_to_keep_or_drop_it(spark):
+    docs = frame(spark, [(i, f"text {i}") for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
+    plan = quality.keep_fit_documents(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_sparse_groups_lean_on_the_level_above(spark):
     scores = spark.createDataFrame([("a", "x", 4.0)] * 200 + [("b", "x", -4.0)] * 200 + [("c", "x", -4.0)],
                                    "site string, section string, log_odds double")

@@ -51,6 +51,22 @@ def test_ids_are_those_of_the_model(words, spark, data_dir):
         assert ids.tolist() == words.model.encode(text or ""), text
 
 
+def test_the_model_segments_a_bounded_number_of_words_at_a_time(words, monkeypatch):
+    some = ["▁some", "▁words", "!", "▁", "\n", "▁zażółć", "▁antidisestablishmentarianism"]
+    ends, begins = words.merged(some)
+    sizes, model = [], words.model
+
+    class Counting:
+        def encode(self, texts, **options):
+            sizes.append(len(texts))
+            return model.encode(texts, **options)
+
+    monkeypatch.setattr(words, "model", Counting())
+    monkeypatch.setattr(pieces, "_TOGETHER", 3)
+    again, same = words.merged(some)
+    assert sizes == [3, 3, 1] and again.tolist() == ends.tolist() and same.tolist() == begins.tolist()
+
+
 def test_texts_come_back(spark, words):
     texts = ["", None, "plain text", "  two  spaces ", "tab\tand\nbreaks\n\n", "é中𝟘\x00", "x" * 5000, "▁"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
